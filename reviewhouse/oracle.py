@@ -1,0 +1,13 @@
+"""DuckDB statements restating jobs, used to check them on small data.
+
+Each job's statement sits beside its code as a module constant; this module
+only gathers them by job name.
+"""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    from reviewhouse.plans import sql
+
+    return dict(sql.STATEMENTS)
