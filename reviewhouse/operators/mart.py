@@ -44,3 +44,23 @@ def facts_on_dates(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """
     days = dates.select(F.col("cdate").alias("review_date")).where(F.col("review_date").isNotNull()).distinct()
     return fact.join(F.broadcast(days), "review_date", "left_semi").select(*fact.columns)
+
+
+def rating_day_sql(fact_sql: str) -> str:
+    """DuckDB restatement of :func:`product_rating_day` over the rows of ``fact_sql``."""
+    star_counts = ",\n".join(f"CAST(count(*) FILTER (WHERE star_rating = {k}) AS BIGINT) AS star_rating_cnt_{k}"
+                             for k in range(1, 6))
+    star_votes = ",\n".join(
+        f"CAST(sum(CASE WHEN star_rating = {k} THEN helpful_votes ELSE 0 END) AS BIGINT) AS star_helpful_votes_cnt_{k}"
+        for k in range(1, 6))
+    return f"""
+SELECT review_date AS cdate, product_id, marketplace,
+{star_counts},
+{star_votes},
+CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rating_cnt,
+CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes_cnt,
+CAST(count(*) FILTER (WHERE verified_purchase = 'Y') AS BIGINT) AS verified_purchase_cnt,
+CAST(count(*) FILTER (WHERE vine = 'Y') AS BIGINT) AS is_vine_member_cnt
+FROM ({fact_sql}) WHERE review_date IS NOT NULL
+GROUP BY review_date, product_id, marketplace
+"""

@@ -158,3 +158,92 @@ def current_fact(reviews: DataFrame, keep_batch: bool = False) -> DataFrame:
     """
     kept = keep_latest_review(fact_rows(reviews, keep_batch=True), by_batch=True)
     return kept if keep_batch else kept.select(*FACT_COLUMNS)
+
+
+# ----- DuckDB restatements over the landing tables, for checking on small data -------------
+
+_TIE_BREAK_SQL = ("upper(marketplace) ASC NULLS LAST, customer_id ASC NULLS LAST, product_id ASC NULLS LAST, "
+                  "product_category ASC NULLS LAST, star_rating ASC NULLS LAST, helpful_votes ASC NULLS LAST, "
+                  "total_votes ASC NULLS LAST, vine ASC NULLS LAST, verified_purchase ASC NULLS LAST, "
+                  "review_headline ASC NULLS LAST, review_body ASC NULLS LAST")
+
+_FACT_SELECT_SQL = ("marketplace, customer_id, review_id, product_id, product_category_code, star_rating, "
+                    "helpful_votes, total_votes, vine, verified_purchase, review_headline, review_body, review_date")
+
+# The fact after applying every batch in order: per id, the kept row of the highest batch.
+CURRENT_FACT_SQL = f"""
+SELECT {_FACT_SELECT_SQL} FROM (
+  SELECT upper(marketplace) AS marketplace, customer_id, review_id, product_id,
+         product_category AS product_category_code, star_rating, helpful_votes, total_votes, vine,
+         verified_purchase, review_headline, review_body, review_date,
+         row_number() OVER (PARTITION BY review_id ORDER BY batch_id DESC, review_date DESC NULLS LAST,
+                            {_TIE_BREAK_SQL}) AS rn
+  FROM reviews WHERE review_id IS NOT NULL) WHERE rn = 1
+"""
+
+# All landed rows taken as one batch: per id, the newest row, then the fixed column order.
+REVIEW_FACTS_SQL = f"""
+SELECT {_FACT_SELECT_SQL} FROM (
+  SELECT upper(marketplace) AS marketplace, customer_id, review_id, product_id,
+         product_category AS product_category_code, star_rating, helpful_votes, total_votes, vine,
+         verified_purchase, review_headline, review_body, review_date,
+         row_number() OVER (PARTITION BY review_id ORDER BY review_date DESC NULLS LAST, {_TIE_BREAK_SQL}) AS rn
+  FROM reviews WHERE review_id IS NOT NULL) WHERE rn = 1
+"""
+
+DISTINCT_CUSTOMERS_SQL = "SELECT DISTINCT customer_id FROM reviews WHERE customer_id IS NOT NULL"
+
+DISTINCT_MARKETPLACES_SQL = "SELECT DISTINCT upper(marketplace) AS marketplace_code FROM reviews"
+
+PRODUCT_CATEGORIES_SQL = """
+SELECT category_code, replace(category_code, '_', ' ') AS category_name
+FROM (SELECT DISTINCT product_category AS category_code FROM reviews)
+"""
+
+CLEAN_COUNTRIES_SQL = """
+SELECT country_code, country_name, continent_code, continent_name FROM (
+  SELECT upper(Two_Letter_Country_Code) AS country_code, Country_Name AS country_name,
+         Continent_Code AS continent_code, Continent_Name AS continent_name,
+         row_number() OVER (PARTITION BY upper(Two_Letter_Country_Code)
+                            ORDER BY Country_Name ASC NULLS LAST, Continent_Code ASC NULLS LAST,
+                                     Continent_Name ASC NULLS LAST) AS rn
+  FROM countries WHERE Two_Letter_Country_Code IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_PRODUCTS_SQL = """
+SELECT product_id, product_parent, product_title, category_code FROM (
+  SELECT product_id, product_parent, product_title, product_category AS category_code,
+         row_number() OVER (PARTITION BY product_id ORDER BY review_date DESC NULLS LAST,
+                            product_parent ASC NULLS LAST, product_title ASC NULLS LAST,
+                            product_category ASC NULLS LAST) AS rn
+  FROM reviews WHERE product_id IS NOT NULL) WHERE rn = 1
+"""
+
+# Product dimension after all batches: the newest row within the highest batch of each product.
+CURRENT_PRODUCTS_SQL = """
+SELECT product_id, product_parent, product_title, category_code FROM (
+  SELECT product_id, product_parent, product_title, product_category AS category_code,
+         row_number() OVER (PARTITION BY product_id ORDER BY batch_id DESC, review_date DESC NULLS LAST,
+                            product_parent ASC NULLS LAST, product_title ASC NULLS LAST,
+                            product_category ASC NULLS LAST) AS rn
+  FROM reviews WHERE product_id IS NOT NULL) WHERE rn = 1
+"""
+
+UNKNOWN_MARKETPLACES_SQL = f"""
+SELECT DISTINCT upper(marketplace) AS marketplace_code FROM reviews
+WHERE marketplace IS NOT NULL
+  AND upper(marketplace) NOT IN (SELECT country_code FROM ({CLEAN_COUNTRIES_SQL}))
+"""
+
+COUNTRIES_WITH_PLACEHOLDERS_SQL = f"""
+SELECT * FROM ({CLEAN_COUNTRIES_SQL})
+UNION ALL
+SELECT marketplace_code AS country_code, 'None' AS country_name, CAST(NULL AS VARCHAR) AS continent_code,
+       CAST(NULL AS VARCHAR) AS continent_name
+FROM ({UNKNOWN_MARKETPLACES_SQL})
+"""
+
+CATEGORY_DIMENSION_SQL = """
+SELECT category_code, replace(category_code, '_', ' ') AS category_name
+FROM (SELECT DISTINCT product_category AS category_code FROM reviews WHERE product_category IS NOT NULL)
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions.columns import count_where, is_yes, mean_of_rated, rated, safe_ratio, star_sum_over
 from reviewhouse.operators.generated import CALENDAR_END, CALENDAR_START
+from reviewhouse.operators.mart import rating_day_sql
+from reviewhouse.operators.staging import CURRENT_FACT_SQL
 
 
 def rating_breakdown(fact: DataFrame) -> DataFrame:
@@ -316,3 +318,177 @@ def helpful_vote_ratio_histogram(fact: DataFrame) -> DataFrame:
     w = Window.partitionBy("star_rating")
     return per.select("star_rating", "bucket", "reviews",
                       (F.col("reviews") / F.sum("reviews").over(w)).alias("share"))
+
+
+# ----- DuckDB restatements over the landing tables, for checking on small data -------------
+
+_FACT = f"({CURRENT_FACT_SQL})"
+_MART = f"({rating_day_sql(CURRENT_FACT_SQL)})"
+_STAR_SUM = " + ".join(f"{k} * star_rating_cnt_{k}" for k in range(1, 6))
+
+RATING_BREAKDOWN_SQL = f"""
+WITH f AS {_FACT},
+g AS (
+  SELECT 'verified_purchase' AS dimension, CAST(verified_purchase AS VARCHAR) AS value, star_rating FROM f
+  UNION ALL SELECT 'marketplace', CAST(marketplace AS VARCHAR), star_rating FROM f
+  UNION ALL SELECT 'product_category', CAST(product_category_code AS VARCHAR), star_rating FROM f)
+SELECT dimension, value,
+  CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated_cnt,
+  avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars,
+  CAST(count(*) FILTER (WHERE star_rating = 1) AS BIGINT) AS star_1,
+  CAST(count(*) FILTER (WHERE star_rating = 2) AS BIGINT) AS star_2,
+  CAST(count(*) FILTER (WHERE star_rating = 3) AS BIGINT) AS star_3,
+  CAST(count(*) FILTER (WHERE star_rating = 4) AS BIGINT) AS star_4,
+  CAST(count(*) FILTER (WHERE star_rating = 5) AS BIGINT) AS star_5
+FROM g GROUP BY dimension, value
+"""
+
+
+def _trend_sql(unit: str) -> str:
+    period = f"date_trunc('{unit}', cdate)"
+    return f"""
+WITH m AS {_MART},
+d AS (SELECT CAST({period} AS DATE) AS p, sum(rating_cnt) AS r, sum({_STAR_SUM}) AS s
+      FROM m WHERE cdate BETWEEN DATE '1995-01-01' AND DATE '2024-12-31' GROUP BY 1),
+b AS (SELECT min(p) AS lo, max(p) AS hi FROM d WHERE r > 0),
+s AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 {unit.upper()})) AS DATE) AS p FROM b WHERE lo IS NOT NULL),
+j AS (SELECT s.p, CAST(coalesce(d.r, 0) AS BIGINT) AS rating_cnt, CAST(coalesce(d.s, 0) AS BIGINT) AS star_sum
+      FROM s LEFT JOIN d ON s.p = d.p)
+SELECT {{period}}, rating_cnt,
+       CASE WHEN rating_cnt = 0 THEN NULL ELSE star_sum / rating_cnt END AS avg_stars,
+       CAST(rating_cnt - lag(rating_cnt) OVER (ORDER BY p) AS BIGINT) AS rating_cnt_change
+FROM j
+"""
+
+
+RATING_TREND_SQL = _trend_sql("month").replace("{period}", "p AS month_start")
+YEARLY_RATING_TREND_SQL = _trend_sql("year").replace("{period}", "CAST(year(p) AS SMALLINT) AS year")
+
+RATING_HELPFULNESS_SQL = f"""
+SELECT star_rating,
+  CASE star_rating WHEN 1 THEN 'Very bad' WHEN 2 THEN 'Bad' WHEN 3 THEN 'Not good' WHEN 4 THEN 'Good'
+                   WHEN 5 THEN 'VeryExcellent' END AS rating_title,
+  CAST(count(*) AS BIGINT) AS reviews, CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes,
+  CAST(sum(total_votes) AS BIGINT) AS total_votes,
+  CASE WHEN sum(total_votes) = 0 THEN NULL ELSE sum(helpful_votes) / sum(total_votes) END AS helpful_ratio
+FROM {_FACT} WHERE star_rating BETWEEN 1 AND 5 AND helpful_votes IS NOT NULL AND total_votes IS NOT NULL
+GROUP BY star_rating
+"""
+
+REVIEWER_BEHAVIOUR_SQL = f"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS reviews, CAST(count(DISTINCT product_id) AS BIGINT) AS distinct_products,
+  CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated_reviews,
+  avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars,
+  count(*) FILTER (WHERE verified_purchase = 'Y') / count(*) AS verified_share,
+  min(review_date) AS first_review_date, max(review_date) AS last_review_date
+FROM {_FACT} WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CATEGORY_MONTHLY_RATINGS_SQL = f"""
+SELECT product_category_code, CAST(date_trunc('month', review_date) AS DATE) AS month_start,
+  CAST(count(*) AS BIGINT) AS reviews,
+  CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated_cnt,
+  avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars,
+  count(*) FILTER (WHERE verified_purchase = 'Y') / count(*) AS verified_share
+FROM {_FACT} WHERE review_date IS NOT NULL GROUP BY 1, 2
+"""
+
+DAY_OF_WEEK_RATINGS_SQL = f"""
+SELECT CAST(isodow(review_date) AS SMALLINT) AS day_of_week, dayname(review_date) AS day_of_week_name,
+  CAST(count(*) AS BIGINT) AS reviews,
+  CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated_cnt,
+  avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars
+FROM {_FACT} WHERE review_date BETWEEN DATE '1995-01-01' AND DATE '2024-12-31' GROUP BY 1, 2
+"""
+
+
+def _gap_sql(flag: str, yes: str, no: str) -> str:
+    return f"""
+SELECT product_category_code,
+  CAST(count(*) FILTER (WHERE {flag} = 'Y') AS BIGINT) AS {yes}_cnt,
+  CAST(count(*) FILTER (WHERE {flag} = 'N') AS BIGINT) AS {no}_cnt,
+  avg(star_rating) FILTER (WHERE {flag} = 'Y') AS {yes}_avg,
+  avg(star_rating) FILTER (WHERE {flag} = 'N') AS {no}_avg,
+  avg(star_rating) FILTER (WHERE {flag} = 'Y') - avg(star_rating) FILTER (WHERE {flag} = 'N') AS gap
+FROM {_FACT} WHERE star_rating BETWEEN 1 AND 5 GROUP BY product_category_code
+"""
+
+
+VERIFIED_RATING_GAP_SQL = _gap_sql("verified_purchase", "verified", "unverified")
+VINE_RATING_GAP_SQL = _gap_sql("vine", "vine", "other")
+
+_PRODUCT_DAYS = f"""
+(SELECT product_id, cdate, sum(rating_cnt) AS rated, sum({_STAR_SUM}) AS star_sum
+ FROM {_MART} WHERE product_id IS NOT NULL GROUP BY product_id, cdate)
+"""
+
+PRODUCT_CUMULATIVE_RATINGS_SQL = f"""
+SELECT product_id, cdate, CAST(rated AS BIGINT) AS day_rated,
+  CAST(sum(rated) OVER w AS BIGINT) AS cum_rated,
+  CASE WHEN sum(rated) OVER w = 0 THEN NULL ELSE sum(star_sum) OVER w / sum(rated) OVER w END AS cum_avg_stars
+FROM {_PRODUCT_DAYS}
+WINDOW w AS (PARTITION BY product_id ORDER BY cdate ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PRODUCT_ROLLING_30_DAY_RATINGS_SQL = f"""
+SELECT a.product_id, a.cdate, CAST(sum(b.rated) AS BIGINT) AS rated_30d,
+  CASE WHEN sum(b.rated) = 0 THEN NULL ELSE sum(b.star_sum) / sum(b.rated) END AS avg_stars_30d
+FROM {_PRODUCT_DAYS} a JOIN {_PRODUCT_DAYS} b
+  ON a.product_id = b.product_id AND b.cdate BETWEEN a.cdate - INTERVAL 29 DAY AND a.cdate
+GROUP BY a.product_id, a.cdate
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT product_category_code, CAST(rank AS INT) AS rank, product_id, rated_cnt, avg_stars FROM (
+  SELECT product_category_code, product_id, rated_cnt, avg_stars,
+         row_number() OVER (PARTITION BY product_category_code ORDER BY rated_cnt DESC, product_id ASC) AS rank
+  FROM (SELECT product_category_code, product_id,
+               CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated_cnt,
+               avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars
+        FROM {_FACT} WHERE product_id IS NOT NULL GROUP BY 1, 2) WHERE rated_cnt > 0)
+WHERE rank <= 10
+"""
+
+TOP_REVIEWERS_SQL = f"""
+SELECT CAST(rank AS INT) AS rank, customer_id, reviews, avg_stars FROM (
+  SELECT customer_id, reviews, avg_stars, row_number() OVER (ORDER BY reviews DESC, customer_id ASC) AS rank
+  FROM (SELECT customer_id, CAST(count(*) AS BIGINT) AS reviews,
+               avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars
+        FROM {_FACT} WHERE customer_id IS NOT NULL GROUP BY customer_id))
+WHERE rank <= 100
+"""
+
+PRODUCT_RATING_VOLATILITY_SQL = f"""
+SELECT product_id, CAST(count(*) AS BIGINT) AS rated_cnt, avg(star_rating) AS avg_stars,
+  stddev_pop(star_rating) AS stddev_stars,
+  count(*) FILTER (WHERE star_rating = 1) / count(*) AS share_1_star,
+  count(*) FILTER (WHERE star_rating = 5) / count(*) AS share_5_star
+FROM {_FACT} WHERE product_id IS NOT NULL AND star_rating BETWEEN 1 AND 5
+GROUP BY product_id HAVING count(*) >= 20
+"""
+
+REVIEW_BURST_DAYS_SQL = f"""
+WITH d AS (SELECT product_id, review_date AS cdate, count(*) AS reviews,
+                  count(*) FILTER (WHERE star_rating = 1) AS one
+           FROM {_FACT} WHERE product_id IS NOT NULL AND review_date IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT product_id, count(*) AS days, avg(reviews) AS mean_daily, stddev_pop(reviews) AS sd_daily
+      FROM d GROUP BY product_id HAVING count(*) >= 30)
+SELECT d.product_id, d.cdate, CAST(d.reviews AS BIGINT) AS reviews, s.mean_daily, s.sd_daily,
+       d.one / d.reviews AS one_star_share
+FROM d JOIN s USING (product_id) WHERE d.reviews > s.mean_daily + 3 * s.sd_daily
+"""
+
+MARKETPLACE_DAILY_VOLUME_SQL = f"""
+SELECT marketplace, cdate, CAST(count(*) AS BIGINT) AS products, CAST(sum(rating_cnt) AS BIGINT) AS rated_cnt,
+  CASE WHEN sum(rating_cnt) = 0 THEN NULL ELSE sum({_STAR_SUM}) / sum(rating_cnt) END AS avg_stars,
+  CAST(sum(verified_purchase_cnt) AS BIGINT) AS verified_cnt
+FROM {_MART} GROUP BY marketplace, cdate
+"""
+
+HELPFUL_VOTE_RATIO_HISTOGRAM_SQL = f"""
+WITH b AS (SELECT star_rating, CAST(least(floor(helpful_votes * 10 / total_votes), 10) AS INT) AS bucket
+           FROM {_FACT} WHERE star_rating BETWEEN 1 AND 5 AND helpful_votes IS NOT NULL AND total_votes >= 1)
+SELECT star_rating, bucket, CAST(count(*) AS BIGINT) AS reviews,
+       count(*) / sum(count(*)) OVER (PARTITION BY star_rating) AS share
+FROM b GROUP BY star_rating, bucket
+"""

@@ -249,3 +249,150 @@ def staged_sizes(staged: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----- DuckDB restatements over the landing tables, for checking on small data -------------
+
+_KEPT_PER_BATCH_SQL = """
+SELECT * FROM (
+  SELECT review_id, batch_id, star_rating, review_date, helpful_votes, review_body,
+         row_number() OVER (PARTITION BY review_id, batch_id ORDER BY review_date DESC NULLS LAST,
+           upper(marketplace) ASC NULLS LAST, customer_id ASC NULLS LAST, product_id ASC NULLS LAST,
+           product_category ASC NULLS LAST, star_rating ASC NULLS LAST, helpful_votes ASC NULLS LAST,
+           total_votes ASC NULLS LAST, vine ASC NULLS LAST, verified_purchase ASC NULLS LAST,
+           review_headline ASC NULLS LAST, review_body ASC NULLS LAST) AS rn
+  FROM reviews WHERE review_id IS NOT NULL) WHERE rn = 1
+"""
+
+_WITH_PREVIOUS_SQL = f"""
+SELECT *, lag(batch_id) OVER w AS prev_batch, lag(star_rating) OVER w AS prev_star_rating,
+       lag(review_date) OVER w AS prev_review_date, lag(helpful_votes) OVER w AS prev_helpful_votes,
+       lag(review_body) OVER w AS prev_review_body
+FROM ({_KEPT_PER_BATCH_SQL}) WINDOW w AS (PARTITION BY review_id ORDER BY batch_id)
+"""
+
+BATCH_TOUCHED_DATES_SQL = f"""
+SELECT DISTINCT batch_id, cdate FROM (
+  SELECT batch_id, review_date AS cdate FROM ({_WITH_PREVIOUS_SQL})
+  UNION ALL SELECT batch_id, prev_review_date FROM ({_WITH_PREVIOUS_SQL})) WHERE cdate IS NOT NULL
+"""
+
+REPLACED_REVIEW_CHANGES_SQL = f"""
+SELECT batch_id, review_id, prev_star_rating AS old_star_rating, star_rating AS new_star_rating,
+       prev_review_date AS old_review_date, review_date AS new_review_date,
+       prev_helpful_votes AS old_helpful_votes, helpful_votes AS new_helpful_votes,
+       review_body IS DISTINCT FROM prev_review_body AS body_changed
+FROM ({_WITH_PREVIOUS_SQL}) WHERE prev_batch IS NOT NULL
+"""
+
+BATCH_CHANGE_SUMMARY_SQL = """
+WITH raw AS (SELECT batch_id, CAST(count(*) AS BIGINT) AS rows,
+                    CAST(count(*) FILTER (WHERE review_id IS NULL) AS BIGINT) AS null_ids,
+                    min(landed_at) AS first_landed, max(landed_at) AS last_landed
+             FROM reviews GROUP BY batch_id),
+dr AS (SELECT batch_id, count(*) AS d FROM (SELECT DISTINCT * FROM reviews) GROUP BY batch_id),
+v AS (SELECT batch_id, review_id, count(*) AS versions
+      FROM (SELECT DISTINCT * FROM reviews WHERE review_id IS NOT NULL) GROUP BY batch_id, review_id),
+f AS (SELECT *, min(batch_id) OVER (PARTITION BY review_id) AS first_batch FROM v),
+ids AS (SELECT batch_id, count(*) AS distinct_ids, count(*) FILTER (WHERE versions > 1) AS ids_repeated_in_batch,
+               count(*) FILTER (WHERE batch_id = first_batch) AS new_ids,
+               count(*) FILTER (WHERE batch_id > first_batch) AS replaced_ids FROM f GROUP BY batch_id)
+SELECT raw.batch_id, rows, null_ids, CAST(rows - dr.d AS BIGINT) AS repeated_rows,
+       CAST(coalesce(distinct_ids, 0) AS BIGINT) AS distinct_ids,
+       CAST(coalesce(ids_repeated_in_batch, 0) AS BIGINT) AS ids_repeated_in_batch,
+       CAST(coalesce(new_ids, 0) AS BIGINT) AS new_ids, CAST(coalesce(replaced_ids, 0) AS BIGINT) AS replaced_ids,
+       first_landed, last_landed
+FROM raw JOIN dr USING (batch_id) LEFT JOIN ids USING (batch_id)
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT batch_id, date_diff('day', review_date, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS late
+           FROM reviews WHERE review_date IS NOT NULL)
+SELECT batch_id, CAST(count(*) AS BIGINT) AS dated_rows,
+       CAST(count(*) FILTER (WHERE late > 30) AS BIGINT) AS late_30,
+       CAST(count(*) FILTER (WHERE late > 365) AS BIGINT) AS late_365,
+       CAST(count(*) FILTER (WHERE late < 0) AS BIGINT) AS future_rows,
+       CAST(max(late) AS INT) AS max_lateness_days
+FROM r GROUP BY batch_id
+"""
+
+CUSTOMER_FIRST_BATCH_SQL = """
+WITH f AS (SELECT customer_id, min(batch_id) AS b FROM reviews WHERE customer_id IS NOT NULL GROUP BY customer_id),
+n AS (SELECT b AS batch_id, count(*) AS c FROM f GROUP BY b),
+bs AS (SELECT DISTINCT batch_id FROM reviews)
+SELECT batch_id, CAST(coalesce(c, 0) AS BIGINT) AS new_customers,
+       CAST(sum(coalesce(c, 0)) OVER (ORDER BY batch_id) AS BIGINT) AS total_customers
+FROM bs LEFT JOIN n USING (batch_id)
+"""
+
+NULL_KEY_COUNTS_SQL = """
+WITH cols AS (SELECT DISTINCT column_name FROM quality_checks WHERE check_type = 1 AND column_name IS NOT NULL),
+c AS (SELECT batch_id,
+             count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+             count(*) FILTER (WHERE marketplace IS NULL) AS marketplace,
+             count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+             count(*) FILTER (WHERE review_id IS NULL) AS review_id
+      FROM reviews GROUP BY batch_id),
+u AS (UNPIVOT c ON customer_id, marketplace, product_id, review_id INTO NAME column_name VALUE null_count)
+SELECT batch_id, column_name, CAST(null_count AS BIGINT) AS null_count FROM u
+WHERE column_name IN (SELECT column_name FROM cols)
+"""
+
+MARKETPLACE_SPELLINGS_SQL = """
+WITH codes AS (SELECT DISTINCT upper(Two_Letter_Country_Code) AS code FROM countries
+               WHERE Two_Letter_Country_Code IS NOT NULL)
+SELECT marketplace AS raw_value, upper(marketplace) AS code, CAST(count(*) AS BIGINT) AS rows,
+       upper(marketplace) IN (SELECT code FROM codes) AS known
+FROM reviews WHERE marketplace IS NOT NULL GROUP BY marketplace
+"""
+
+CATEGORY_PRESET_SIZES_SQL = """
+WITH named AS (SELECT DISTINCT preset, product_category FROM category_presets WHERE product_category IS NOT NULL),
+every AS (SELECT preset FROM category_presets GROUP BY preset HAVING count(product_category) = 0),
+cats AS (SELECT * FROM named
+         UNION ALL SELECT e.preset, c.product_category FROM every e,
+                          (SELECT DISTINCT product_category FROM reviews WHERE product_category IS NOT NULL) c),
+per AS (SELECT product_category, count(*) AS n FROM reviews GROUP BY product_category),
+l AS (SELECT preset, count(*) AS listed_categories, count(per.n) AS found_categories, sum(coalesce(per.n, 0)) AS rows
+      FROM cats LEFT JOIN per USING (product_category) GROUP BY preset),
+r AS (SELECT cats.preset, count(DISTINCT r.review_id) AS reviews FROM cats JOIN reviews r USING (product_category)
+      GROUP BY cats.preset)
+SELECT p.preset, CAST(coalesce(listed_categories, 0) AS BIGINT) AS listed_categories,
+       CAST(coalesce(found_categories, 0) AS BIGINT) AS found_categories,
+       CAST(coalesce(rows, 0) AS BIGINT) AS rows, CAST(coalesce(reviews, 0) AS BIGINT) AS reviews
+FROM (SELECT DISTINCT preset FROM category_presets) p LEFT JOIN l USING (preset) LEFT JOIN r USING (preset)
+"""
+
+INVALID_REVIEW_ROWS_SQL = """
+WITH codes AS (SELECT DISTINCT upper(Two_Letter_Country_Code) AS code FROM countries
+               WHERE Two_Letter_Country_Code IS NOT NULL),
+r AS (SELECT review_id, batch_id, landed_at, list_sort(list_filter([
+        CASE WHEN review_id IS NULL THEN 'null_review_id' END,
+        CASE WHEN customer_id IS NULL THEN 'null_customer_id' END,
+        CASE WHEN product_id IS NULL THEN 'null_product_id' END,
+        CASE WHEN marketplace IS NULL OR upper(marketplace) NOT IN (SELECT code FROM codes)
+             THEN 'unknown_marketplace' END,
+        CASE WHEN review_date IS NULL OR review_date NOT BETWEEN DATE '1995-01-01' AND DATE '2024-12-31'
+             THEN 'bad_date' END,
+        CASE WHEN star_rating IS NULL OR star_rating NOT BETWEEN 1 AND 5 THEN 'bad_stars' END,
+        CASE WHEN helpful_votes IS NULL OR total_votes IS NULL OR helpful_votes > total_votes THEN 'bad_votes' END,
+        CASE WHEN vine IS NULL OR vine NOT IN ('Y', 'N') OR verified_purchase IS NULL
+                  OR verified_purchase NOT IN ('Y', 'N') THEN 'bad_flag' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM reviews)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+PRODUCT_TITLE_VARIANTS_SQL = """
+WITH v AS (SELECT product_id, count(DISTINCT product_title) AS title_count, count(*) AS rows
+           FROM reviews WHERE product_id IS NOT NULL AND product_title IS NOT NULL
+           GROUP BY product_id HAVING count(DISTINCT product_title) > 1),
+cur AS (SELECT product_id, product_title FROM (
+          SELECT product_id, product_title,
+                 row_number() OVER (PARTITION BY product_id ORDER BY batch_id DESC, review_date DESC NULLS LAST,
+                                    product_parent ASC NULLS LAST, product_title ASC NULLS LAST,
+                                    product_category ASC NULLS LAST) AS rn
+          FROM reviews WHERE product_id IS NOT NULL) WHERE rn = 1)
+SELECT v.product_id, CAST(title_count AS BIGINT) AS title_count, CAST(rows AS BIGINT) AS rows,
+       cur.product_title AS current_title
+FROM v LEFT JOIN cur USING (product_id)
+"""

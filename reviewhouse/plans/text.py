@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions.columns import letter_words, rated, whitespace_words
 from reviewhouse.operators.sizing import broadcast_if_small
+from reviewhouse.operators.staging import CURRENT_FACT_SQL
 
 
 def lexicon_weights(lexicon: DataFrame) -> DataFrame:
@@ -98,3 +99,55 @@ def duplicate_review_bodies(fact: DataFrame, min_chars: int = 20) -> DataFrame:
         F.count_distinct("product_id").alias("products"))
         .where(F.col("reviews") >= 2)
         .select("body", "reviews", "customers", "products"))
+
+
+# ----- DuckDB restatements over the landing tables, for checking on small data -------------
+
+_FACT = f"({CURRENT_FACT_SQL})"
+
+REVIEW_LENGTH_BY_RATING_SQL = f"""
+SELECT star_rating, CAST(count(*) AS BIGINT) AS reviews, CAST(count(review_body) AS BIGINT) AS with_body,
+       avg(length(review_body)) AS avg_chars,
+       avg(len(regexp_extract_all(review_body, '\\S+'))) AS avg_words,
+       CAST(max(length(review_body)) AS INT) AS max_chars
+FROM {_FACT} GROUP BY star_rating
+"""
+
+DUPLICATE_REVIEW_BODIES_SQL = f"""
+WITH t AS (SELECT review_id, customer_id, product_id,
+                  regexp_replace(review_body, '^\\s+|\\s+$', '', 'g') AS body FROM {_FACT})
+SELECT body, CAST(count(DISTINCT review_id) AS BIGINT) AS reviews,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products
+FROM t WHERE length(body) >= 20 GROUP BY body HAVING count(DISTINCT review_id) >= 2
+"""
+
+HEADLINE_TOP_WORDS_SQL = f"""
+WITH w AS (SELECT star_rating, lower(unnest(regexp_extract_all(review_headline, '\\p{{L}}+'))) AS word
+           FROM {_FACT} WHERE star_rating BETWEEN 1 AND 5 AND review_headline IS NOT NULL),
+c AS (SELECT star_rating, word, count(*) AS occurrences FROM w GROUP BY 1, 2)
+SELECT star_rating, CAST(rank AS INT) AS rank, word, CAST(occurrences AS BIGINT) AS occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY star_rating ORDER BY occurrences DESC, word ASC) AS rank FROM c)
+WHERE rank <= 20
+"""
+
+_SCORES = f"""
+(WITH f AS {_FACT},
+ w AS (SELECT review_id, lower(unnest(regexp_extract_all(coalesce(review_headline, '') || ' ' ||
+                                                         coalesce(review_body, ''), '\\p{{L}}+'))) AS word FROM f),
+ lex AS (SELECT lower(word) AS word, weight FROM sentiment_lexicon WHERE weight IS NOT NULL),
+ s AS (SELECT review_id, sum(weight) AS score FROM w JOIN lex USING (word) GROUP BY review_id)
+ SELECT f.review_id, f.star_rating, f.product_id, coalesce(s.score, 0.0) AS score FROM f LEFT JOIN s USING (review_id))
+"""
+
+REVIEW_SENTIMENT_SQL = f"""
+SELECT star_rating, CAST(count(*) AS BIGINT) AS reviews, avg(score) AS avg_score,
+       avg(CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END) AS positive_share,
+       avg(CASE WHEN score < 0 THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM {_SCORES} GROUP BY star_rating
+"""
+
+SENTIMENT_STAR_DISAGREEMENT_SQL = f"""
+SELECT review_id, star_rating, score, product_id FROM {_SCORES}
+WHERE (star_rating IN (4, 5) AND score <= -3) OR (star_rating IN (1, 2) AND score >= 3)
+"""
