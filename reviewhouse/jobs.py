@@ -14,6 +14,7 @@ Run one from the command line with ``python -m reviewhouse.jobs NAME FOLDER``.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from reviewhouse.plans import batches as B
 from reviewhouse.plans import text as X
 from reviewhouse.plans.warehouse import Warehouse
 from reviewhouse.plans.warehouse import load_review_batches as load_batches
-from reviewhouse.session import apply_defaults, scratch_folder
+from reviewhouse.session import apply_defaults, checkpoint_root, scratch_folder
 from reviewhouse.sources import ingest as I
 from reviewhouse.sources import working_zone as WZ
 from reviewhouse.sources.landing import LandingArea, read_countries as read_country_list
@@ -71,11 +72,23 @@ def _country_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, folder: str) -> Warehouse:
-    """A fresh warehouse with every landing batch loaded in order."""
-    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    """The warehouse of a landing area with every landing batch loaded in order.
+
+    The warehouse lives under the application's checkpoint folder, named after
+    the landing area. Loading skips batches already marked done, so jobs of
+    one application that need the loaded warehouse build it once and later
+    ones only resume.
+    """
+    wh = Warehouse(spark, warehouse_folder(spark, folder))
     return load_batches(wh, _reviews(spark, folder), _countries(spark, folder), _checks(spark, folder))
 
 
+def warehouse_folder(spark: SparkSession, folder: str) -> str:
+    """Warehouse folder of a landing area inside this application's checkpoint folder."""
+    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/warehouse-{digest}"
+
+
 # ----- sources and staging sets -------------------------------------------------------------
 
 def read_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ finished batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,6 +80,16 @@ def stage_batch(reviews: DataFrame, countries: DataFrame | None = None) -> dict[
     }
 
 
+def run_together(writes: list) -> None:
+    """Submit independent Spark writes at once so their jobs share the cluster.
+
+    Each write is a function without arguments; the first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def _sorted_for_write(df: DataFrame, part: str, order: str) -> DataFrame:
     """Range-partition on (partition column, order column) and sort within tasks.
 
@@ -235,8 +246,9 @@ class Warehouse:
 
     def _stage(self, batch_id: int, reviews: DataFrame, countries: DataFrame | None) -> None:
         """Replace all six staging tables with this batch's sets (truncate and load)."""
-        for entity, df in stage_batch(reviews, countries).items():
-            df.write.mode("overwrite").parquet(self.path("stg", entity))
+        run_together([
+            (lambda df=df, entity=entity: df.write.mode("overwrite").parquet(self.path("stg", entity)))
+            for entity, df in stage_batch(reviews, countries).items()])
 
     def _record_touched(self, batch_id: int, batch_fact: DataFrame) -> DataFrame:
         """Save the days and years this batch touches, before the fact changes.
@@ -327,9 +339,10 @@ class Warehouse:
                                     "marketplace_code", "left_anti")
         countries = countries.unionByName(placeholder_countries(missing))
 
-        for name, df in [("dim_customer", customers), ("dim_product", products),
-                         ("dim_product_category", categories), ("dim_country", countries)]:
-            df.write.mode("overwrite").parquet(self.path("dds", name, f"batch={batch_id}"))
+        run_together([
+            (lambda df=df, name=name: df.write.mode("overwrite").parquet(self.path("dds", name, f"batch={batch_id}")))
+            for name, df in [("dim_customer", customers), ("dim_product", products),
+                             ("dim_product_category", categories), ("dim_country", countries)]])
 
     def _refresh_mart(self, batch_id: int, touched: DataFrame) -> None:
         """Recompute the touched days from the whole fact; other days stay as they are."""
