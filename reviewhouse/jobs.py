@@ -487,3 +487,52 @@ def main(argv: list[str]) -> None:
 
 if __name__ == "__main__":
     main(sys.argv)
+
+
+# ----- streams over the landing folder ------------------------------------------------------
+
+def stream_new_review_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load newly landed review files into a warehouse as a file stream; return the fact."""
+    from reviewhouse.streaming.warehouse_stream import run_warehouse_stream
+
+    area = _area(spark, folder)
+    wh = Warehouse(spark, scratch_folder(spark, "stream-warehouse"))
+    run_warehouse_stream(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"),
+                         _countries(spark, folder), _checks(spark, folder))
+    return wh.fact()
+
+
+def stream_rating_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the daily ratings mart current from the review file stream; return the mart."""
+    from reviewhouse.streaming.warehouse_stream import run_warehouse_stream
+
+    area = _area(spark, folder)
+    wh = Warehouse(spark, scratch_folder(spark, "stream-mart"))
+    run_warehouse_stream(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"))
+    return wh.mart()
+
+
+def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-category totals kept current from the review file stream."""
+    from reviewhouse.streaming.warehouse_stream import run_category_totals_stream
+
+    area = _area(spark, folder)
+    wh = Warehouse(spark, scratch_folder(spark, "stream-totals"))
+    return run_category_totals_stream(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"),
+                                      scratch_folder(spark, "category-totals"))
+
+
+def stream_arrivals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows per arrival hour and category, from the review file stream."""
+    from reviewhouse.streaming.monitoring import arrivals_by_hour
+
+    return arrivals_by_hour(spark, _area(spark, folder).reviews, scratch_folder(spark, "stream-checkpoint"),
+                            scratch_folder(spark, "arrivals"))
+
+
+def stream_late_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for landed reviews written over a year before they arrived."""
+    from reviewhouse.streaming.monitoring import late_review_alerts
+
+    return late_review_alerts(spark, _area(spark, folder).reviews, scratch_folder(spark, "stream-checkpoint"),
+                              scratch_folder(spark, "late-alerts"))

@@ -86,6 +86,31 @@ FROM (UNPIVOT b ON review, customer, product, product_category, marketplace, cou
 """
 
 
+STREAM_ARRIVALS_BY_HOUR_SQL = """
+SELECT CAST(time_bucket(INTERVAL 1 HOUR, CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS TIMESTAMP) AS window_start,
+       product_category, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE review_id IS NULL) AS BIGINT) AS null_id_rows,
+       CAST(count(DISTINCT review_id) AS BIGINT) AS distinct_ids
+FROM reviews GROUP BY 1, 2
+"""
+
+STREAM_LATE_REVIEW_ALERTS_SQL = """
+SELECT review_id, CAST(batch_id AS INT) AS batch_id, product_id, review_date, landed_at,
+       CAST(date_diff('day', review_date, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS INT) AS lateness_days
+FROM (SELECT DISTINCT * FROM reviews)
+WHERE review_date IS NOT NULL
+  AND date_diff('day', review_date, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) > 365
+"""
+
+STREAM_CATEGORY_TOTALS_SQL = f"""
+SELECT product_category_code, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated_cnt,
+       avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_stars,
+       CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes
+FROM ({S.CURRENT_FACT_SQL}) GROUP BY product_category_code
+"""
+
+
 def statements() -> dict[str, str]:
     """DuckDB statement per job name."""
     return {
@@ -110,6 +135,11 @@ def statements() -> dict[str, str]:
         "upsert_categories": S.CATEGORY_DIMENSION_SQL,
         "upsert_countries": S.COUNTRIES_WITH_PLACEHOLDERS_SQL,
         "refresh_rating_mart": _MART_SQL,
+        "stream_new_review_files": S.CURRENT_FACT_SQL,
+        "stream_rating_mart": _MART_SQL,
+        "stream_category_totals": STREAM_CATEGORY_TOTALS_SQL,
+        "stream_arrivals_by_hour": STREAM_ARRIVALS_BY_HOUR_SQL,
+        "stream_late_review_alerts": STREAM_LATE_REVIEW_ALERTS_SQL,
         "rebuild_warehouse": rating_day_sql(S.REVIEW_FACTS_SQL),
         "orphan_counts": ORPHAN_COUNTS_SQL,
         "row_counts": ROW_COUNTS_SQL,

@@ -4,11 +4,15 @@ Layout under a warehouse root folder::
 
     stg/<entity>/                  staged sets of the batch being loaded
     dds/fct_review/review_year=Y/  the fact, one row per review id
-    dds/dim_<name>/batch=B/        dimension snapshot written by batch B
+    dds/dim_<name>/load=L/         dimension snapshot written by load unit L
     dds/dim_rating/, dds/dim_calendar/   fixed dimensions
     dm/product_rating_day/year=Y/  the daily ratings mart
     etl/check_dq/batch_id=B/       quality-log rows of batch B
-    _work/batch=B/                 per-batch scratch: touched days, merged rows
+    _work/load=L/                  per-unit scratch: touched days, merged rows
+
+A load unit is one landing batch (or, in a stream, the part of a batch that
+arrived in one micro-batch); units are numbered in load order, by batch id
+unless the caller names them.
 
 Plain Parquet has no transactions, so each batch is made repeatable instead:
 the days a batch touches are saved before the fact changes, merged partitions
@@ -126,8 +130,8 @@ class Warehouse:
     def log_path(self) -> str:
         return self.path("etl", "check_dq")
 
-    def work(self, batch_id: int, *parts: str) -> str:
-        return self.path("_work", f"batch={batch_id}", *parts)
+    def work(self, unit: int, *parts: str) -> str:
+        return self.path("_work", f"load={unit}", *parts)
 
     # ----- creation --------------------------------------------------------------
     def create(self, calendar_start: dt.date | None = None, calendar_end: dt.date | None = None) -> None:
@@ -166,18 +170,19 @@ class Warehouse:
             return self.mart().withColumn("year", F.lit(None).cast("int"))
         return self.spark.read.parquet(self.mart_path)
 
-    def _dimension_batches(self, name: str) -> list[int]:
+    def _units(self, *parts: str) -> list[int]:
+        """Load units with a complete ``load=<unit>`` folder under ``parts``."""
         found = []
-        for sub in storage.list_subfolders(self.spark, self.path("dds", name)):
-            if sub.startswith("batch=") and storage.is_complete(self.spark, self.path("dds", name, sub)):
+        for sub in storage.list_subfolders(self.spark, self.path(*parts)):
+            if sub.startswith("load=") and storage.is_complete(self.spark, self.path(*parts, sub)):
                 found.append(int(sub.split("=", 1)[1]))
         return sorted(found)
 
     def dimension(self, name: str, before: int | None = None) -> DataFrame:
-        """Latest snapshot of a dimension (written by a batch below ``before`` when given)."""
-        batches = [b for b in self._dimension_batches(name) if before is None or b < before]
-        if batches:
-            return self.spark.read.parquet(self.path("dds", name, f"batch={batches[-1]}"))
+        """Latest snapshot of a dimension (written by a unit below ``before`` when given)."""
+        units = [u for u in self._units("dds", name) if before is None or u < before]
+        if units:
+            return self.spark.read.parquet(self.path("dds", name, f"load={units[-1]}"))
         schemas = {
             "dim_customer": "customer_id bigint",
             "dim_product": "product_id string, product_parent bigint, product_title string, category_code string",
@@ -216,19 +221,26 @@ class Warehouse:
             t["stg.review"] = self.staged("review")
         return t
 
-    def is_loaded(self, batch_id: int) -> bool:
-        return storage.exists(self.spark, self.work(batch_id, "_DONE"))
+    def is_loaded(self, unit: int) -> bool:
+        return storage.exists(self.spark, self.work(unit, "_DONE"))
+
+    def has_countries(self, before: int) -> bool:
+        """True when a unit before ``before`` loaded the country list."""
+        return any(u < before for u in self._units("_countries"))
 
     # ----- loading ---------------------------------------------------------------
     def load_batch(self, batch_id: int, reviews: DataFrame | None = None, countries: DataFrame | None = None,
-                   checks: DataFrame | list[dict] | None = None, run_ts: dt.datetime | None = None) -> None:
+                   checks: DataFrame | list[dict] | None = None, run_ts: dt.datetime | None = None,
+                   load_id: int | None = None) -> None:
         """Load one batch: stage, upsert fact and dimensions, refresh the mart, log checks.
 
-        Either input may be absent; with neither, nothing happens. Steps that
-        already completed for this batch (per its scratch folder) are reused.
+        Either input may be absent; with neither, nothing happens. ``load_id``
+        names the load unit (the batch id by default); steps that already
+        completed for the unit (per its scratch folder) are reused.
         """
         if reviews is None and countries is None:
             return
+        unit = batch_id if load_id is None else load_id
         self.create()
         run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if reviews is None:
@@ -236,13 +248,15 @@ class Warehouse:
         self._stage(batch_id, reviews, countries)
         batch = self.staged("review")
         batch_fact = keep_latest_review(fact_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("int"))))
-        touched = self._record_touched(batch_id, batch_fact)
-        self._upsert_fact(batch_id, batch_fact, touched)
-        self._upsert_dimensions(batch_id, countries is not None)
-        self._refresh_mart(batch_id, touched)
+        touched = self._record_touched(unit, batch_fact)
+        self._upsert_fact(unit, batch_fact, touched)
+        self._upsert_dimensions(unit, countries is not None)
+        if countries is not None:
+            storage.write_marker(self.spark, self.path("_countries", f"load={unit}", "_SUCCESS"))
+        self._refresh_mart(unit, touched)
         if checks is not None:
-            self._log_checks(batch_id, checks, run_ts)
-        storage.write_marker(self.spark, self.work(batch_id, "_DONE"), str(batch_id))
+            self._log_checks(batch_id, unit, checks, run_ts)
+        storage.write_marker(self.spark, self.work(unit, "_DONE"), str(unit))
 
     def _stage(self, batch_id: int, reviews: DataFrame, countries: DataFrame | None) -> None:
         """Replace all six staging tables with this batch's sets (truncate and load)."""
@@ -250,14 +264,14 @@ class Warehouse:
             (lambda df=df, entity=entity: df.write.mode("overwrite").parquet(self.path("stg", entity)))
             for entity, df in stage_batch(reviews, countries).items()])
 
-    def _record_touched(self, batch_id: int, batch_fact: DataFrame) -> DataFrame:
+    def _record_touched(self, unit: int, batch_fact: DataFrame) -> DataFrame:
         """Save the days and years this batch touches, before the fact changes.
 
         Touched are the days of the batch's kept rows and the old days of the
         rows they replace. A retry reuses the saved list, since the old days
         cannot be recovered once the fact has been rewritten.
         """
-        out = self.work(batch_id, "touched")
+        out = self.work(unit, "touched")
         if not storage.is_complete(self.spark, out):
             old = (self._fact_with_year().select("review_id", "review_date", "review_year")
                    .join(batch_fact.select("review_id"), "review_id", "left_semi"))
@@ -297,10 +311,10 @@ class Warehouse:
                 name = "__HIVE_DEFAULT_PARTITION__" if y is None else str(y)
                 empty.write.mode("overwrite").parquet(f"{target}/{part}={name}")
 
-    def _upsert_fact(self, batch_id: int, batch_fact: DataFrame, touched: DataFrame) -> None:
+    def _upsert_fact(self, unit: int, batch_fact: DataFrame, touched: DataFrame) -> None:
         """Replace or add whole fact rows by review id, rewriting only touched years."""
         years, with_null = self._years(touched, "review_year")
-        scratch = self.work(batch_id, "fact")
+        scratch = self.work(unit, "fact")
         if not storage.is_complete(self.spark, scratch):
             current = self._fact_with_year().where(self._in_years("review_year", years, with_null))
             ids = batch_fact.select("review_id")
@@ -314,10 +328,10 @@ class Warehouse:
         self._overwrite_partitions(scratch, self.fact_path, "review_year", years, with_null,
                                    self.spark.read.parquet(scratch))
 
-    def _upsert_dimensions(self, batch_id: int, with_countries: bool) -> None:
+    def _upsert_dimensions(self, unit: int, with_countries: bool) -> None:
         """Write this batch's snapshot of the four dimensions from the previous ones."""
         staged = {e: self.staged(e) for e in STAGED_ENTITIES}
-        prev = {name: self.dimension(name, before=batch_id) for name in DIMENSIONS}
+        prev = {name: self.dimension(name, before=unit) for name in DIMENSIONS}
 
         customers = prev["dim_customer"].unionByName(staged["customer"]).distinct()
 
@@ -340,15 +354,15 @@ class Warehouse:
         countries = countries.unionByName(placeholder_countries(missing))
 
         run_together([
-            (lambda df=df, name=name: df.write.mode("overwrite").parquet(self.path("dds", name, f"batch={batch_id}")))
+            (lambda df=df, name=name: df.write.mode("overwrite").parquet(self.path("dds", name, f"load={unit}")))
             for name, df in [("dim_customer", customers), ("dim_product", products),
                              ("dim_product_category", categories), ("dim_country", countries)]])
 
-    def _refresh_mart(self, batch_id: int, touched: DataFrame) -> None:
+    def _refresh_mart(self, unit: int, touched: DataFrame) -> None:
         """Recompute the touched days from the whole fact; other days stay as they are."""
         days = touched.select("cdate").where(F.col("cdate").isNotNull()).distinct()
         years, _ = self._years(days.select(F.year("cdate").alias("y")), "y")
-        scratch = self.work(batch_id, "mart")
+        scratch = self.work(unit, "mart")
         if not storage.is_complete(self.spark, scratch):
             fact = self._fact_with_year().where(self._in_years("review_year", years, False))
             fresh = product_rating_day(facts_on_dates(fact, days))
@@ -358,7 +372,7 @@ class Warehouse:
             _sorted_for_write(merged, "year", "cdate").write.mode("overwrite").partitionBy("year").parquet(scratch)
         self._overwrite_partitions(scratch, self.mart_path, "year", years, False, self.spark.read.parquet(scratch))
 
-    def _log_checks(self, batch_id: int, checks: DataFrame | list[dict], run_ts: dt.datetime) -> None:
+    def _log_checks(self, batch_id: int, unit: int, checks: DataFrame | list[dict], run_ts: dt.datetime) -> None:
         """Append this batch's non-zero findings to the quality log (replacing a rerun's)."""
         declared = declared_checks(checks)
         tables = self.tables()
@@ -376,7 +390,7 @@ class Warehouse:
                 "check_name", "query",
                 F.to_json(F.struct("check_type", "table_name", "column_name", "ref_table", "ref_column")).alias("param"),
                 "row_number"))
-        scratch = self.work(batch_id, "check_dq")
+        scratch = self.work(unit, "check_dq")
         rows.coalesce(1).write.mode("overwrite").parquet(scratch)
         (self.spark.read.parquet(scratch).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log_path))
