@@ -536,3 +536,36 @@ def stream_late_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
     return late_review_alerts(spark, _area(spark, folder).reviews, scratch_folder(spark, "stream-checkpoint"),
                               scratch_folder(spark, "late-alerts"))
+
+
+# ----- graph and similarity -----------------------------------------------------------------
+
+def reviewer_product_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected communities of reviewers and products."""
+    from reviewhouse.plans.graph import reviewer_product_components as components
+
+    checkpoint_root(spark)
+    return components(_fact(spark, folder))
+
+
+def co_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs reviewed by the same customers."""
+    from reviewhouse.plans.graph import co_reviewed_products as pairs
+
+    return pairs(_fact(spark, folder))
+
+
+def reviewer_trust_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewer trust from iterated agreement with product consensus."""
+    from reviewhouse.plans.graph import reviewer_trust_scores as trust
+
+    checkpoint_root(spark)
+    return trust(_fact(spark, folder))
+
+
+def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reviews with nearly identical bodies."""
+    from reviewhouse.plans.similarity import near_duplicate_reviews as near
+
+    checkpoint_root(spark)
+    return near(_fact(spark, folder))
