@@ -569,3 +569,27 @@ def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
     checkpoint_root(spark)
     return near(_fact(spark, folder))
+
+
+# ----- models over review text --------------------------------------------------------------
+
+def star_rating_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars predicted from text for 2016-2024 reviews; the model is saved beside the run."""
+    from reviewhouse.plans.learning import star_rating_from_text as predict
+
+    return predict(_fact(spark, folder), scratch_folder(spark, "star-model"))
+
+
+def helpfulness_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpfulness predicted from text and stars for 2016-2024 reviews."""
+    from reviewhouse.plans.learning import helpfulness_from_text as predict
+
+    return predict(_fact(spark, folder), scratch_folder(spark, "helpfulness-model"))
+
+
+def review_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-text topics summarised per category."""
+    from reviewhouse.plans.learning import review_topic_clusters as topics
+
+    checkpoint_root(spark)
+    return topics(_fact(spark, folder))
