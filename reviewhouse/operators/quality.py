@@ -73,7 +73,8 @@ def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
 
     Returns ``check_id, check_type, check_name, table_name, column_name,
     ref_table, ref_column, query, row_number`` (the count), one row per check.
-    Type-1 checks on one table share a single aggregation pass.
+    All row counts come from one aggregation over a tagged union of the
+    tables, and NULL checks on one table share one pass.
     """
     any_df = next(iter(tables.values()))
     spark = any_df.sparkSession
@@ -86,14 +87,20 @@ def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
         cols = sorted({c["column_name"] for c in group})
         counts = null_key_counts(tables[table], cols)
         ids = spark.createDataFrame([(c["check_id"], c["column_name"]) for c in group], "check_id int, column_name string")
-        parts.append(ids.join(counts, "column_name").select("check_id", F.col("null_count").alias("row_number")))
+        parts.append(ids.join(F.broadcast(counts), "column_name").select("check_id", F.col("null_count").alias("row_number")))
     for c in checks:
         if c["check_type"] == ORPHAN_COUNT and c["table_name"] in tables and c["ref_table"] in tables:
             n = orphan_count(tables[c["table_name"]], tables[c["ref_table"]], c["column_name"], c["ref_column"])
             parts.append(n.select(F.lit(c["check_id"]).alias("check_id"), F.col("orphan_count").alias("row_number")))
-        elif c["check_type"] == ROW_COUNT and c["table_name"] in tables:
-            n = tables[c["table_name"]].agg(F.count("*").alias("row_number"))
-            parts.append(n.select(F.lit(c["check_id"]).alias("check_id"), "row_number"))
+    sized = [c for c in checks if c["check_type"] == ROW_COUNT and c["table_name"] in tables]
+    if sized:
+        names = sorted({c["table_name"] for c in sized})
+        tagged = reduce(DataFrame.unionByName, [tables[n].select(F.lit(n).alias("table_name")) for n in names])
+        counts = tagged.groupBy("table_name").agg(F.count("*").alias("row_number"))
+        ids = spark.createDataFrame([(c["check_id"], c["table_name"]) for c in sized], "check_id int, table_name string")
+        # Tables without rows have no group; they count 0.
+        parts.append(ids.join(F.broadcast(counts), "table_name", "left")
+                     .select("check_id", F.coalesce("row_number", F.lit(0)).alias("row_number")))
     meta = spark.createDataFrame(
         [(c["check_id"], c["check_type"], c["check_name"], c["table_name"], c.get("column_name"),
           c.get("ref_table"), c.get("ref_column"),
@@ -105,4 +112,4 @@ def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
     if not parts:
         return meta.withColumn("row_number", F.lit(None).cast("bigint")).limit(0)
     counts = reduce(DataFrame.unionByName, parts)
-    return meta.join(counts.withColumn("row_number", F.col("row_number").cast("bigint")), "check_id")
+    return meta.join(F.broadcast(counts.withColumn("row_number", F.col("row_number").cast("bigint"))), "check_id")

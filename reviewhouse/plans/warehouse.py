@@ -51,12 +51,16 @@ from reviewhouse.sources.schemas import (
     DIM_COUNTRY_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     FACT_COLUMNS,
+    FACT_TABLE_SCHEMA,
+    MART_TABLE_SCHEMA,
     MART_COLUMNS,
     QUALITY_LOG_SCHEMA,
     REVIEW_SCHEMA,
 )
 
 FACT_STORED = FACT_COLUMNS + ["batch_id"]
+
+
 STAGED_ENTITIES = ["review", "customer", "product", "product_category", "marketplace", "country"]
 DIMENSIONS = ["dim_customer", "dim_product", "dim_product_category", "dim_country"]
 
@@ -154,21 +158,17 @@ class Warehouse:
 
     def _fact_with_year(self) -> DataFrame:
         if not storage.has_data_files(self.spark, self.fact_path):
-            empty = self.spark.createDataFrame([], REVIEW_SCHEMA)
-            return fact_rows(empty, keep_batch=True).withColumn("review_year", F.lit(None).cast("int"))
-        return self.spark.read.parquet(self.fact_path)
+            return self.spark.createDataFrame([], FACT_TABLE_SCHEMA)
+        return self.spark.read.schema(FACT_TABLE_SCHEMA).parquet(self.fact_path)
 
     def mart(self) -> DataFrame:
         """The daily ratings mart."""
-        if not storage.has_data_files(self.spark, self.mart_path):
-            empty = self.spark.createDataFrame([], REVIEW_SCHEMA)
-            return product_rating_day(fact_rows(empty))
-        return self.spark.read.parquet(self.mart_path).select(*MART_COLUMNS)
+        return self._mart_with_year().select(*MART_COLUMNS)
 
     def _mart_with_year(self) -> DataFrame:
         if not storage.has_data_files(self.spark, self.mart_path):
-            return self.mart().withColumn("year", F.lit(None).cast("int"))
-        return self.spark.read.parquet(self.mart_path)
+            return self.spark.createDataFrame([], MART_TABLE_SCHEMA)
+        return self.spark.read.schema(MART_TABLE_SCHEMA).parquet(self.mart_path)
 
     def _units(self, *parts: str) -> list[int]:
         """Load units with a complete ``load=<unit>`` folder under ``parts``."""

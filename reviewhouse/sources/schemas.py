@@ -57,6 +57,33 @@ MART_MEASURES = (
 )
 MART_COLUMNS = MART_KEY + MART_MEASURES
 
+# Stored fact: the fact columns, the batch that loaded the row, and the year partition.
+FACT_TABLE_SCHEMA = T.StructType([
+    T.StructField("marketplace", T.StringType(), True),
+    T.StructField("customer_id", T.LongType(), True),
+    T.StructField("review_id", T.StringType(), True),
+    T.StructField("product_id", T.StringType(), True),
+    T.StructField("product_category_code", T.StringType(), True),
+    T.StructField("star_rating", T.ShortType(), True),
+    T.StructField("helpful_votes", T.IntegerType(), True),
+    T.StructField("total_votes", T.IntegerType(), True),
+    T.StructField("vine", T.StringType(), True),
+    T.StructField("verified_purchase", T.StringType(), True),
+    T.StructField("review_headline", T.StringType(), True),
+    T.StructField("review_body", T.StringType(), True),
+    T.StructField("review_date", T.DateType(), True),
+    T.StructField("batch_id", T.IntegerType(), True),
+    T.StructField("review_year", T.IntegerType(), True),
+])
+
+# Stored mart: key, measures (all bigint) and the year partition.
+MART_TABLE_SCHEMA = T.StructType(
+    [T.StructField("cdate", T.DateType(), True), T.StructField("product_id", T.StringType(), True),
+     T.StructField("marketplace", T.StringType(), True)]
+    + [T.StructField(m, T.LongType(), True) for m in MART_MEASURES]
+    + [T.StructField("year", T.IntegerType(), True)]
+)
+
 DIM_PRODUCT_COLUMNS = ["product_id", "product_parent", "product_title", "category_code"]
 DIM_COUNTRY_COLUMNS = ["country_code", "country_name", "continent_code", "continent_name"]
 DIM_CATEGORY_COLUMNS = ["category_code", "category_name"]
