@@ -44,8 +44,10 @@ def _period_trend(mart: DataFrame, calendar: DataFrame, unit: str) -> DataFrame:
     period = F.trunc("cdate", unit)
     days = (mart.groupBy("cdate").agg(F.sum("rating_cnt").alias("r"), F.sum(star_sum_over()).alias("s"))
             .join(F.broadcast(calendar.select("cdate")), "cdate"))
-    per = days.groupBy(period.alias("p")).agg(F.sum("r").cast("bigint").alias("rating_cnt"),
-                                              F.sum("s").cast("bigint").alias("star_sum"))
+    # One row per period: checkpointed so the mart is computed once for both uses below.
+    per = (days.groupBy(period.alias("p")).agg(F.sum("r").cast("bigint").alias("rating_cnt"),
+                                               F.sum("s").cast("bigint").alias("star_sum"))
+           .checkpoint())
     bounds = per.where(F.col("rating_cnt") > 0).agg(F.min("p").alias("lo"), F.max("p").alias("hi"))
     step = F.expr("interval 1 month") if unit == "month" else F.expr("interval 1 year")
     periods = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi", step)).alias("p"))
@@ -291,9 +293,10 @@ def frequent_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are combined per task before the shuffle, so even the hottest
     product costs one row per task; the shares are exact.
     """
-    rows = fact.where(F.col("product_id").isNotNull())
-    total = rows.agg(F.count("*")).scalar()
-    per = rows.groupBy("product_id").agg(F.count("*").alias("n"))
+    # One row per product, checkpointed so the fact is aggregated once for counts and total.
+    per = (fact.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("n"))
+           .checkpoint())
+    total = per.agg(F.sum("n")).scalar()
     return (per.select("product_id", (F.col("n") / total).alias("est_share"))
             .where(F.col("est_share") >= min_share))
 

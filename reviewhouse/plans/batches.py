@@ -64,26 +64,25 @@ def replaced_review_changes(reviews: DataFrame) -> DataFrame:
 def batch_change_summary(reviews: DataFrame) -> DataFrame:
     """Per batch: rows, repeats, NULL ids, new ids and corrections of earlier ones."""
     rows = reviews.select("batch_id", "review_id", "landed_at", row_digest().alias("digest"))
-    raw = rows.groupBy("batch_id").agg(
-        F.count("*").alias("rows"),
-        count_where(F.col("review_id").isNull()).alias("null_ids"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-        F.count_distinct("digest").alias("_distinct_rows"))
-    per_id = (rows.where(F.col("review_id").isNotNull())
-              .groupBy("batch_id", "review_id").agg(F.count_distinct("digest").alias("_versions"))
-              .withColumn("_first", F.min("batch_id").over(Window.partitionBy("review_id"))))
-    ids = per_id.groupBy("batch_id").agg(
-        F.count("*").alias("distinct_ids"),
-        count_where(F.col("_versions") > 1).alias("ids_repeated_in_batch"),
-        count_where(F.col("batch_id") == F.col("_first")).alias("new_ids"),
-        count_where(F.col("batch_id") > F.col("_first")).alias("replaced_ids"))
-    return (raw.join(ids, "batch_id", "left").select(
-        "batch_id", "rows", "null_ids",
-        (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["distinct_ids", "ids_repeated_in_batch", "new_ids", "replaced_ids"]],
-        "first_landed", "last_landed"))
+    # One pass: per (batch, id) the row count, distinct versions and arrival span.
+    per_id = (rows.groupBy("batch_id", "review_id").agg(
+        F.count("*").alias("_rows"), F.count_distinct("digest").alias("_versions"),
+        F.min("landed_at").alias("_first_landed"), F.max("landed_at").alias("_last_landed"))
+        .withColumn("_first", F.min("batch_id").over(Window.partitionBy("review_id"))))
+    has_id = F.col("review_id").isNotNull()
+    out = per_id.groupBy("batch_id").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~has_id, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_ids"),
+        F.sum("_versions").cast("bigint").alias("_distinct_rows"),
+        count_where(has_id).alias("distinct_ids"),
+        count_where(has_id & (F.col("_versions") > 1)).alias("ids_repeated_in_batch"),
+        count_where(has_id & (F.col("batch_id") == F.col("_first"))).alias("new_ids"),
+        count_where(has_id & (F.col("batch_id") > F.col("_first"))).alias("replaced_ids"),
+        F.min("_first_landed").alias("first_landed"),
+        F.max("_last_landed").alias("last_landed"))
+    return out.select("batch_id", "rows", "null_ids", (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),
+                      "distinct_ids", "ids_repeated_in_batch", "new_ids", "replaced_ids", "first_landed",
+                      "last_landed")
 
 
 def lateness_days() -> F.Column:

@@ -7,7 +7,7 @@ state is checkpointed to the session's checkpoint folder so the lineage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.columns import rated
@@ -63,11 +63,15 @@ def co_reviewed_products(fact: DataFrame, max_reviews: int = 500, min_shared: in
     pair and are dropped before pairs are formed. Pair counts are combined per
     task before the shuffle.
     """
-    rows = fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    bulk = rows.groupBy("customer_id").agg(F.count("*").alias("n")).where(F.col("n") > max_reviews)
-    edges = review_edges(rows).join(bulk.select("customer_id"), "customer_id", "left_anti")
-    degree = edges.groupBy("product_id").agg(F.count("*").alias("reviewers"))
-    kept = edges.join(degree.where(F.col("reviewers") >= min_shared).select("product_id"), "product_id")
+    # One pass over the fact: review counts per (reviewer, product), kept as a narrow table.
+    links = (fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+             .groupBy("customer_id", "product_id").agg(F.count("*").alias("n"))
+             .withColumn("_rows", F.sum("n").over(Window.partitionBy("customer_id")))
+             .where(F.col("_rows") <= max_reviews)
+             .select("customer_id", "product_id")
+             .checkpoint())
+    degree = links.groupBy("product_id").agg(F.count("*").alias("reviewers"))
+    kept = links.join(degree.where(F.col("reviewers") >= min_shared).select("product_id"), "product_id")
     a = kept.select("customer_id", F.col("product_id").alias("product_a"))
     b = kept.select("customer_id", F.col("product_id").alias("product_b"))
     pairs = (a.join(b, "customer_id").where(F.col("product_a") < F.col("product_b"))

@@ -28,14 +28,13 @@ def review_scores(fact: DataFrame, lexicon: DataFrame) -> DataFrame:
     ``score`` (0 when no word matches). Words are maximal runs of Unicode
     letters in headline and body, lower-cased.
     """
-    words = fact.select("review_id", F.explode(F.concat(
+    words = fact.select("review_id", "star_rating", "product_id", F.explode_outer(F.concat(
         letter_words("review_headline"), letter_words("review_body"))).alias("word"))
-    matched = words.join(broadcast_if_small(lexicon_weights(lexicon)), "word")
-    scores = matched.groupBy("review_id").agg(F.sum("weight").alias("score"))
-    return (fact.select("review_id", "star_rating", "product_id")
-            .join(scores, "review_id", "left")
-            .select("review_id", "star_rating", "product_id",
-                    F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
+    matched = words.join(broadcast_if_small(lexicon_weights(lexicon)), "word", "left")
+    # The fact arrives partitioned by review id, so this aggregation needs no further shuffle.
+    return (matched.groupBy("review_id", "star_rating", "product_id")
+            .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("score"))
+            .select("review_id", "star_rating", "product_id", "score"))
 
 
 def review_sentiment(fact: DataFrame, lexicon: DataFrame) -> DataFrame:
