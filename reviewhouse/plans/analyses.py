@@ -243,12 +243,13 @@ def review_burst_days(fact: DataFrame, min_days: int = 30, sigmas: float = 3.0)
     daily = (fact.where(F.col("product_id").isNotNull() & F.col("review_date").isNotNull())
              .groupBy("product_id", F.col("review_date").alias("cdate")).agg(
                  F.count("*").alias("reviews"), count_where(F.col("star_rating") == 1).alias("_one")))
-    stats = (daily.groupBy("product_id").agg(
-        F.count("*").alias("_days"), F.avg("reviews").alias("mean_daily"),
-        F.stddev_pop("reviews").alias("sd_daily"))
-        .where(F.col("_days") >= min_days))
-    return (daily.join(stats, "product_id")
-            .where(F.col("reviews") > F.col("mean_daily") + F.lit(sigmas) * F.col("sd_daily"))
+    # A product has at most one row per calendar day, so the per-product window stays
+    # bounded however many reviews a hot product draws.
+    w = Window.partitionBy("product_id")
+    stats = daily.select("*", F.count("*").over(w).alias("_days"), F.avg("reviews").over(w).alias("mean_daily"),
+                         F.stddev_pop("reviews").over(w).alias("sd_daily"))
+    return (stats.where((F.col("_days") >= min_days)
+                        & (F.col("reviews") > F.col("mean_daily") + F.lit(sigmas) * F.col("sd_daily")))
             .select("product_id", "cdate", "reviews", "mean_daily", "sd_daily",
                     (F.col("_one") / F.col("reviews")).alias("one_star_share")))
 

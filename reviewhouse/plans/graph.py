@@ -7,7 +7,7 @@ state is checkpointed to the session's checkpoint folder so the lineage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.columns import rated
@@ -64,12 +64,13 @@ def co_reviewed_products(fact: DataFrame, max_reviews: int = 500, min_shared: in
     task before the shuffle.
     """
     # One pass over the fact: review counts per (reviewer, product), kept as a narrow table.
-    links = (fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-             .groupBy("customer_id", "product_id").agg(F.count("*").alias("n"))
-             .withColumn("_rows", F.sum("n").over(Window.partitionBy("customer_id")))
-             .where(F.col("_rows") <= max_reviews)
-             .select("customer_id", "product_id")
-             .checkpoint())
+    counted = (fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+               .groupBy("customer_id", "product_id").agg(F.count("*").alias("n"))
+               .checkpoint())
+    # Per-reviewer totals are combined per task before the shuffle; the anti join
+    # lets adaptive execution split a hot reviewer's partition.
+    bulk = counted.groupBy("customer_id").agg(F.sum("n").alias("rows")).where(F.col("rows") > max_reviews)
+    links = counted.join(bulk.select("customer_id"), "customer_id", "left_anti").select("customer_id", "product_id")
     degree = links.groupBy("product_id").agg(F.count("*").alias("reviewers"))
     kept = links.join(degree.where(F.col("reviewers") >= min_shared).select("product_id"), "product_id")
     a = kept.select("customer_id", F.col("product_id").alias("product_a"))

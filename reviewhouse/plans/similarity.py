@@ -27,18 +27,40 @@ def shingle_hashes(fact: DataFrame, min_words: int = 10, width: int = 3) -> Data
 def near_duplicate_reviews(fact: DataFrame, threshold: float = 0.7, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of distinct reviews (``review_id_a < review_id_b``) with body Jaccard index at least ``threshold``.
 
-    With 20 bands of 5 rows a pair at similarity 0.8 becomes a candidate
-    with probability above 0.999, and at 0.7 above 0.97.
+    Reviews with identical shingle sets are first collapsed to one set each,
+    so copied bodies neither repeat the MinHash work nor crowd the band
+    buckets; their own pairs (similarity 1) are formed directly. Distinct sets
+    sharing a band key are candidates, scored exactly and expanded back to
+    their reviews. With 20 bands of 5 rows a pair at similarity 0.8 becomes a
+    candidate with probability above 0.999, and at 0.7 above 0.97.
     """
-    sets = shingle_hashes(fact).checkpoint()
-    keyed = sets.select("review_id", F.posexplode(band_keys(F.col("shingles"), bands, rows)).alias("band", "key"))
-    a = keyed.select(F.col("review_id").alias("review_id_a"), "band", "key")
-    b = keyed.select(F.col("review_id").alias("review_id_b"), "band", "key")
-    candidates = (a.join(b, ["band", "key"]).where(F.col("review_id_a") < F.col("review_id_b"))
-                  .select("review_id_a", "review_id_b").distinct())
-    sa = sets.select(F.col("review_id").alias("review_id_a"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("review_id").alias("review_id_b"), F.col("shingles").alias("sb"))
-    scored = (candidates.join(sa, "review_id_a").join(sb, "review_id_b")
-              .select("review_id_a", "review_id_b",
-                      (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
+    reviews = (shingle_hashes(fact)
+               .withColumn("set_id", F.xxhash64("shingles"))
+               .withColumn("set_check", F.hash("shingles"))
+               .checkpoint())
+    members = reviews.select("review_id", "set_id", "set_check")
+    sets = (reviews.groupBy("set_id", "set_check").agg(F.any_value("shingles").alias("shingles"))
+            .checkpoint())
+
+    keyed = sets.select("set_id", "set_check",
+                        F.posexplode(band_keys(F.col("shingles"), bands, rows)).alias("band", "key"))
+    a = keyed.select(F.struct("set_id", "set_check").alias("sa_id"), "band", "key")
+    b = keyed.select(F.struct("set_id", "set_check").alias("sb_id"), "band", "key")
+    candidates = (a.join(b, ["band", "key"]).where(F.col("sa_id") < F.col("sb_id"))
+                  .select("sa_id", "sb_id").distinct())
+    shingles_a = sets.select(F.struct("set_id", "set_check").alias("sa_id"), F.col("shingles").alias("sa"))
+    shingles_b = sets.select(F.struct("set_id", "set_check").alias("sb_id"), F.col("shingles").alias("sb"))
+    similar_sets = (candidates.join(shingles_a, "sa_id").join(shingles_b, "sb_id")
+                    .select("sa_id", "sb_id",
+                            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
+                            .alias("similarity"))
+                    .where(F.col("similarity") >= threshold))
+
+    ma = members.select(F.col("review_id").alias("review_id_a"), F.struct("set_id", "set_check").alias("sa_id"))
+    mb = members.select(F.col("review_id").alias("review_id_b"), F.struct("set_id", "set_check").alias("sb_id"))
+    across = (similar_sets.join(ma, "sa_id").join(mb, "sb_id")
+              .select(F.least("review_id_a", "review_id_b").alias("review_id_a"),
+                      F.greatest("review_id_a", "review_id_b").alias("review_id_b"), "similarity"))
+    same = (ma.join(mb, ma.sa_id == mb.sb_id).where(F.col("review_id_a") < F.col("review_id_b"))
+            .select("review_id_a", "review_id_b", F.lit(1.0).alias("similarity")))
+    return same.unionByName(across)
