@@ -3,7 +3,8 @@
 Layout under a warehouse root folder::
 
     stg/<entity>/                  staged sets of the batch being loaded
-    dds/fct_review/review_year=Y/  the fact, one row per review id
+    dds/fct_review/load=L/review_year=Y/   rows written by load unit L (a delta)
+    dds/fct_review/base=L/review_year=Y/   compacted fact as of load unit L
     dds/dim_<name>/load=L/         dimension snapshot written by load unit L
     dds/dim_rating/, dds/dim_calendar/   fixed dimensions
     dm/product_rating_day/year=Y/  the daily ratings mart
@@ -14,10 +15,15 @@ A load unit is one landing batch (or, in a stream, the part of a batch that
 arrived in one micro-batch); units are numbered in load order, by batch id
 unless the caller names them.
 
-Plain Parquet has no transactions, so each batch is made repeatable instead:
-the days a batch touches are saved before the fact changes, merged partitions
-are written to scratch first and only then swapped in with dynamic partition
-overwrite, dimensions get a new snapshot per batch, and a batch is marked done
+Plain Parquet has no transactions, so each batch is made repeatable instead.
+The fact is kept merge-on-read: a load writes only its own rows as a new
+delta, and readers resolve each review id to its row from the highest batch
+(ties by the batch's own order) by combining the latest compacted base with
+the deltas after it. Loading a batch therefore writes O(batch) data, not
+O(fact); every ``compact_every`` loads the resolved fact is written as a new
+base. The days a batch touches are saved before its delta is written, mart
+partitions are rebuilt in scratch and swapped in with dynamic partition
+overwrite, dimensions get a new snapshot per load, and a batch is marked done
 at the end. A rerun after a stop resumes from what was completed; replaying a
 finished batch changes nothing.
 """
@@ -30,10 +36,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse.operators import quality as Q
 from reviewhouse.operators.generated import calendar_dimension, rating_dimension
 from reviewhouse.operators.mart import facts_on_dates, product_rating_day
+from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.operators.staging import (
     category_name,
     clean_countries,
@@ -114,6 +122,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    compact_every: int = 6
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -156,10 +165,52 @@ class Warehouse:
         """The current review fact (13 columns, plus the loading ``batch_id`` when asked)."""
         return self._fact_with_year().select(*(FACT_STORED if with_batch else FACT_COLUMNS))
 
-    def _fact_with_year(self) -> DataFrame:
-        if not storage.has_data_files(self.spark, self.fact_path):
-            return self.spark.createDataFrame([], FACT_TABLE_SCHEMA)
-        return self.spark.read.schema(FACT_TABLE_SCHEMA).parquet(self.fact_path)
+    def _fact_layout(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The newest complete base below ``before`` and the complete deltas after it."""
+        bases, deltas = [], []
+        for sub in storage.list_subfolders(self.spark, self.fact_path):
+            kind, _, value = sub.partition("=")
+            if kind in ("base", "load") and storage.is_complete(self.spark, f"{self.fact_path}/{sub}"):
+                unit = int(value)
+                if before is None or unit < before:
+                    (bases if kind == "base" else deltas).append(unit)
+        base = max(bases) if bases else None
+        return base, sorted(u for u in deltas if base is None or u > base)
+
+    def _fact_with_year(self, before: int | None = None) -> DataFrame:
+        """The fact resolved from the latest base and later deltas (units below ``before``).
+
+        Base rows whose id has no newer delta row are final; they are found
+        with an anti join against the delta ids (broadcast when the deltas
+        since the last compaction are small), so the base is read without a
+        shuffle. Only the contested ids are resolved with a window.
+        """
+        base_unit, delta_units = self._fact_layout(before)
+        base = None
+        if base_unit is not None:
+            base = (self.spark.read.schema(FACT_TABLE_SCHEMA)
+                    .parquet(f"{self.fact_path}/base={base_unit}"))
+        if not delta_units:
+            return base if base is not None else self.spark.createDataFrame([], FACT_TABLE_SCHEMA)
+        with_load = T.StructType([*FACT_TABLE_SCHEMA.fields, T.StructField("load", T.IntegerType())])
+        deltas = (self.spark.read.schema(with_load).option("basePath", self.fact_path)
+                  .parquet(*[f"{self.fact_path}/load={u}" for u in delta_units])
+                  .select(*FACT_TABLE_SCHEMA.names))
+        if base is None:
+            return keep_latest_review(deltas)
+        ids = broadcast_if_small(deltas.select("review_id").distinct())
+        settled = base.join(ids, "review_id", "left_anti")
+        contested = base.join(ids, "review_id", "left_semi").unionByName(deltas)
+        return settled.unionByName(keep_latest_review(contested))
+
+    def compact(self, unit: int) -> None:
+        """Write the fact as of ``unit`` as a new base; later reads start from it."""
+        out = f"{self.fact_path}/base={unit}"
+        if storage.is_complete(self.spark, out):
+            return
+        resolved = self._fact_with_year(before=unit + 1)
+        (_sorted_for_write(resolved, "review_year", "review_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("review_year").parquet(out))
 
     def mart(self) -> DataFrame:
         """The daily ratings mart."""
@@ -265,16 +316,17 @@ class Warehouse:
             for entity, df in stage_batch(reviews, countries).items()])
 
     def _record_touched(self, unit: int, batch_fact: DataFrame) -> DataFrame:
-        """Save the days and years this batch touches, before the fact changes.
+        """Save the days and years this batch touches, before its rows are written.
 
-        Touched are the days of the batch's kept rows and the old days of the
-        rows they replace. A retry reuses the saved list, since the old days
-        cannot be recovered once the fact has been rewritten.
+        Touched are the days of the batch's kept rows and the current days of
+        the rows they replace. A retry reuses the saved list, since the old
+        days cannot be told apart from new ones once the batch is written.
         """
         out = self.work(unit, "touched")
         if not storage.is_complete(self.spark, out):
-            old = (self._fact_with_year().select("review_id", "review_date", "review_year")
-                   .join(batch_fact.select("review_id"), "review_id", "left_semi"))
+            ids = batch_fact.select("review_id")
+            old = (self._fact_with_year(before=unit).select("review_id", "review_date", "review_year")
+                   .join(ids, "review_id", "left_semi"))
             new = batch_fact.select("review_id", "review_date", F.year("review_date").alias("review_year"))
             touched = (old.unionByName(new).select(F.col("review_date").alias("cdate"), "review_year")
                        .distinct())
@@ -312,21 +364,17 @@ class Warehouse:
                 empty.write.mode("overwrite").parquet(f"{target}/{part}={name}")
 
     def _upsert_fact(self, unit: int, batch_fact: DataFrame, touched: DataFrame) -> None:
-        """Replace or add whole fact rows by review id, rewriting only touched years."""
-        years, with_null = self._years(touched, "review_year")
-        scratch = self.work(unit, "fact")
-        if not storage.is_complete(self.spark, scratch):
-            current = self._fact_with_year().where(self._in_years("review_year", years, with_null))
-            ids = batch_fact.select("review_id")
-            kept_old = current.join(ids, "review_id", "left_anti")
-            replaced = current.join(ids, "review_id", "left_semi").select(*FACT_STORED)
-            winners = keep_latest_review(replaced.unionByName(batch_fact.select(*FACT_STORED)))
-            merged = kept_old.select(*FACT_STORED, "review_year").unionByName(
-                winners.withColumn("review_year", F.year("review_date")))
-            (_sorted_for_write(merged, "review_year", "review_date")
-             .write.mode("overwrite").partitionBy("review_year").parquet(scratch))
-        self._overwrite_partitions(scratch, self.fact_path, "review_year", years, with_null,
-                                   self.spark.read.parquet(scratch))
+        """Write the batch's kept rows as this unit's delta; compact every few loads.
+
+        A rerun of the unit overwrites its own delta with the same rows.
+        """
+        out = f"{self.fact_path}/load={unit}"
+        rows = batch_fact.select(*FACT_STORED).withColumn("review_year", F.year("review_date"))
+        (_sorted_for_write(rows, "review_year", "review_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("review_year").parquet(out))
+        base_unit, delta_units = self._fact_layout(before=unit + 1)
+        if len(delta_units) >= self.compact_every:
+            self.compact(unit)
 
     def _upsert_dimensions(self, unit: int, with_countries: bool) -> None:
         """Write this batch's snapshot of the four dimensions from the previous ones."""
@@ -364,12 +412,13 @@ class Warehouse:
         years, _ = self._years(days.select(F.year("cdate").alias("y")), "y")
         scratch = self.work(unit, "mart")
         if not storage.is_complete(self.spark, scratch):
-            fact = self._fact_with_year().where(self._in_years("review_year", years, False))
+            fact = self._fact_with_year(before=unit + 1).where(self._in_years("review_year", years, False))
             fresh = product_rating_day(facts_on_dates(fact, days))
             old = (self._mart_with_year().where(self._in_years("year", years, False))
                    .join(F.broadcast(days), "cdate", "left_anti").select(*MART_COLUMNS))
             merged = old.unionByName(fresh).withColumn("year", F.year("cdate"))
-            _sorted_for_write(merged, "year", "cdate").write.mode("overwrite").partitionBy("year").parquet(scratch)
+            (_sorted_for_write(merged, "year", "cdate").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("year").parquet(scratch))
         self._overwrite_partitions(scratch, self.mart_path, "year", years, False, self.spark.read.parquet(scratch))
 
     def _log_checks(self, batch_id: int, unit: int, checks: DataFrame | list[dict], run_ts: dt.datetime) -> None:

@@ -7,14 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock, adaptive execution with skew
-# splitting, and dynamic partition overwrite for incremental table writes.
+# Settings every job relies on: UTC wall clock and adaptive execution with skew
+# splitting. Writes that swap single partitions ask for dynamic overwrite
+# themselves; other writes keep static overwrite, which marks finished output
+# with a _SUCCESS file.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
