@@ -73,34 +73,37 @@ def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
 
     Returns ``check_id, check_type, check_name, table_name, column_name,
     ref_table, ref_column, query, row_number`` (the count), one row per check.
-    All row counts come from one aggregation over a tagged union of the
-    tables, and NULL checks on one table share one pass.
+    All checks on one table are answered by a single aggregation pass over it:
+    NULL counts and the row count directly, and orphan counts through left
+    joins to the distinct keys of each referenced dimension (unique keys keep
+    the table's row count; a NULL key never matches, so it counts as orphan).
     """
     any_df = next(iter(tables.values()))
     spark = any_df.sparkSession
-    parts = []
     by_table: dict[str, list[dict]] = {}
     for c in checks:
-        if c["check_type"] == NULL_COUNT and c["table_name"] in tables:
+        known = c["table_name"] in tables and (c["check_type"] != ORPHAN_COUNT or c["ref_table"] in tables)
+        if known:
             by_table.setdefault(c["table_name"], []).append(c)
+    parts = []
     for table, group in by_table.items():
-        cols = sorted({c["column_name"] for c in group})
-        counts = null_key_counts(tables[table], cols)
-        ids = spark.createDataFrame([(c["check_id"], c["column_name"]) for c in group], "check_id int, column_name string")
-        parts.append(ids.join(F.broadcast(counts), "column_name").select("check_id", F.col("null_count").alias("row_number")))
-    for c in checks:
-        if c["check_type"] == ORPHAN_COUNT and c["table_name"] in tables and c["ref_table"] in tables:
-            n = orphan_count(tables[c["table_name"]], tables[c["ref_table"]], c["column_name"], c["ref_column"])
-            parts.append(n.select(F.lit(c["check_id"]).alias("check_id"), F.col("orphan_count").alias("row_number")))
-    sized = [c for c in checks if c["check_type"] == ROW_COUNT and c["table_name"] in tables]
-    if sized:
-        names = sorted({c["table_name"] for c in sized})
-        tagged = reduce(DataFrame.unionByName, [tables[n].select(F.lit(n).alias("table_name")) for n in names])
-        counts = tagged.groupBy("table_name").agg(F.count("*").alias("row_number"))
-        ids = spark.createDataFrame([(c["check_id"], c["table_name"]) for c in sized], "check_id int, table_name string")
-        # Tables without rows have no group; they count 0.
-        parts.append(ids.join(F.broadcast(counts), "table_name", "left")
-                     .select("check_id", F.coalesce("row_number", F.lit(0)).alias("row_number")))
+        df = tables[table]
+        exprs = []
+        for i, c in enumerate(group):
+            if c["check_type"] == NULL_COUNT:
+                exprs.append(F.count_if(F.col(c["column_name"]).isNull()))
+            elif c["check_type"] == ORPHAN_COUNT:
+                marker = f"_found{i}"
+                keys = (tables[c["ref_table"]].select(F.col(c["ref_column"]).alias(f"_key{i}"))
+                        .where(F.col(f"_key{i}").isNotNull()).distinct().withColumn(marker, F.lit(True)))
+                df = df.join(keys, F.col(c["column_name"]) == F.col(f"_key{i}"), "left")
+                exprs.append(F.count_if(F.col(marker).isNull()))
+            else:
+                exprs.append(F.count("*"))
+        counts = df.agg(*[e.cast("bigint").alias(f"n{i}") for i, e in enumerate(exprs)])
+        pairs = F.array(*[F.struct(F.lit(c["check_id"]).cast("int").alias("check_id"),
+                                   F.col(f"n{i}").alias("row_number")) for i, c in enumerate(group)])
+        parts.append(counts.select(F.inline(pairs)))
     meta = spark.createDataFrame(
         [(c["check_id"], c["check_type"], c["check_name"], c["table_name"], c.get("column_name"),
           c.get("ref_table"), c.get("ref_column"),
@@ -112,4 +115,4 @@ def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
     if not parts:
         return meta.withColumn("row_number", F.lit(None).cast("bigint")).limit(0)
     counts = reduce(DataFrame.unionByName, parts)
-    return meta.join(F.broadcast(counts.withColumn("row_number", F.col("row_number").cast("bigint"))), "check_id")
+    return meta.join(F.broadcast(counts), "check_id")

@@ -301,10 +301,11 @@ class Warehouse:
         batch_fact = keep_latest_review(fact_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("int"))))
         touched = self._record_touched(unit, batch_fact)
         self._upsert_fact(unit, batch_fact, touched)
-        self._upsert_dimensions(unit, countries is not None)
+        # Dimensions and the mart depend only on the staged sets and the fact: load them side by side.
+        run_together([lambda: self._upsert_dimensions(unit, countries is not None),
+                      lambda: self._refresh_mart(unit, touched)])
         if countries is not None:
             storage.write_marker(self.spark, self.path("_countries", f"load={unit}", "_SUCCESS"))
-        self._refresh_mart(unit, touched)
         if checks is not None:
             self._log_checks(batch_id, unit, checks, run_ts)
         storage.write_marker(self.spark, self.work(unit, "_DONE"), str(unit))
