@@ -3,7 +3,7 @@
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.oracle import statements
+from reviewhouse.duckdb_statements import statements
 from tests.helpers import duckdb_rows, spark_rows
 
 # Jobs that run the full batch-by-batch load are covered in test_warehouse.py.
