@@ -172,6 +172,8 @@ def statements() -> dict[str, str]:
         "review_burst_days": A.REVIEW_BURST_DAYS_SQL,
         "marketplace_daily_volume": A.MARKETPLACE_DAILY_VOLUME_SQL,
         "helpful_vote_ratio_histogram": A.HELPFUL_VOTE_RATIO_HISTOGRAM_SQL,
+        "monthly_product_ratings": A.MONTHLY_PRODUCT_RATINGS_SQL,
+        "product_rating_summary": A.PRODUCT_RATING_SUMMARY_SQL,
         "review_length_by_rating": X.REVIEW_LENGTH_BY_RATING_SQL,
         "duplicate_review_bodies": X.DUPLICATE_REVIEW_BODIES_SQL,
         "headline_top_words": X.HEADLINE_TOP_WORDS_SQL,

@@ -434,6 +434,16 @@ def marketplace_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return A.marketplace_daily_volume(_mart(spark, folder))
 
 
+def monthly_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily ratings mart rolled up to months per product and marketplace."""
+    return A.monthly_product_ratings(_mart(spark, folder))
+
+
+def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime ratings per product from the daily mart."""
+    return A.product_rating_summary(_mart(spark, folder))
+
+
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_distinct_reviewers(_fact(spark, folder))
 

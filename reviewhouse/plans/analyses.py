@@ -14,6 +14,7 @@ from reviewhouse.functions.columns import count_where, is_yes, mean_of_rated, ra
 from reviewhouse.operators.generated import CALENDAR_END, CALENDAR_START
 from reviewhouse.operators.mart import rating_day_sql
 from reviewhouse.operators.staging import CURRENT_FACT_SQL
+from reviewhouse.sources.schemas import MART_MEASURES
 
 
 def rating_breakdown(fact: DataFrame) -> DataFrame:
@@ -265,6 +266,43 @@ def marketplace_daily_volume(mart: DataFrame) -> DataFrame:
                 safe_ratio(F.col("_s"), F.col("rated_cnt")).alias("avg_stars"), "verified_cnt"))
 
 
+def monthly_product_ratings(mart: DataFrame) -> DataFrame:
+    """The daily mart rolled up to months per product and marketplace.
+
+    All fourteen measures are additive, so the month is the sum of its days
+    (sums stay NULL only when every day is NULL). One aggregation with a
+    partial step; the output is at most one row per product, marketplace and
+    month.
+    """
+    return (mart.groupBy(F.trunc("cdate", "month").alias("month_start"), "product_id", "marketplace")
+            .agg(F.count("*").alias("active_days"),
+                 *[F.sum(m).cast("bigint").alias(m) for m in MART_MEASURES]))
+
+
+def product_rating_summary(mart: DataFrame) -> DataFrame:
+    """Lifetime ratings per product from the mart, all marketplaces together.
+
+    Days rated, rated reviews, mean stars, shares of 1- and 5-star ratings,
+    helpful votes and the first and last day with a rated review.
+    """
+    rows = mart.where(F.col("product_id").isNotNull())
+    rated_day = F.when(F.col("rating_cnt") > 0, F.col("cdate"))
+    per = rows.groupBy("product_id").agg(
+        F.count_distinct(rated_day).alias("days_rated"),
+        F.sum("rating_cnt").cast("bigint").alias("rated_cnt"),
+        F.sum(star_sum_over()).alias("_s"),
+        F.sum("star_rating_cnt_1").alias("_one"),
+        F.sum("star_rating_cnt_5").alias("_five"),
+        F.sum("helpful_votes_cnt").cast("bigint").alias("helpful_votes"),
+        F.min(rated_day).alias("first_rated_day"),
+        F.max(rated_day).alias("last_rated_day"))
+    return per.select("product_id", "days_rated", "rated_cnt",
+                      safe_ratio(F.col("_s"), F.col("rated_cnt")).alias("avg_stars"),
+                      safe_ratio(F.col("_one"), F.col("rated_cnt")).alias("share_1_star"),
+                      safe_ratio(F.col("_five"), F.col("rated_cnt")).alias("share_5_star"),
+                      "helpful_votes", "first_rated_day", "last_rated_day")
+
+
 def approx_distinct_reviewers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewers per category, with exact row counts."""
     return (fact.where(F.col("customer_id").isNotNull())
@@ -489,6 +527,28 @@ SELECT marketplace, cdate, CAST(count(*) AS BIGINT) AS products, CAST(sum(rating
 FROM {_MART} GROUP BY marketplace, cdate
 """
 
+MONTHLY_PRODUCT_RATINGS_SQL = f"""
+SELECT CAST(date_trunc('month', cdate) AS DATE) AS month_start, product_id, marketplace,
+       CAST(count(*) AS BIGINT) AS active_days,
+       {", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in
+                  [f"star_rating_cnt_{k}" for k in range(1, 6)] + [f"star_helpful_votes_cnt_{k}" for k in range(1, 6)]
+                  + ["rating_cnt", "helpful_votes_cnt", "verified_purchase_cnt", "is_vine_member_cnt"])}
+FROM {_MART} GROUP BY 1, 2, 3
+"""
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+SELECT product_id,
+       CAST(count(DISTINCT cdate) FILTER (WHERE rating_cnt > 0) AS BIGINT) AS days_rated,
+       CAST(sum(rating_cnt) AS BIGINT) AS rated_cnt,
+       CASE WHEN sum(rating_cnt) = 0 THEN NULL ELSE sum({_STAR_SUM}) / sum(rating_cnt) END AS avg_stars,
+       CASE WHEN sum(rating_cnt) = 0 THEN NULL ELSE sum(star_rating_cnt_1) / sum(rating_cnt) END AS share_1_star,
+       CASE WHEN sum(rating_cnt) = 0 THEN NULL ELSE sum(star_rating_cnt_5) / sum(rating_cnt) END AS share_5_star,
+       CAST(sum(helpful_votes_cnt) AS BIGINT) AS helpful_votes,
+       min(cdate) FILTER (WHERE rating_cnt > 0) AS first_rated_day,
+       max(cdate) FILTER (WHERE rating_cnt > 0) AS last_rated_day
+FROM {_MART} WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
 HELPFUL_VOTE_RATIO_HISTOGRAM_SQL = f"""
 WITH b AS (SELECT star_rating, CAST(least(floor(helpful_votes * 10 / total_votes), 10) AS INT) AS bucket
            FROM {_FACT} WHERE star_rating BETWEEN 1 AND 5 AND helpful_votes IS NOT NULL AND total_votes >= 1)
