@@ -19,15 +19,18 @@ def review_edges(fact: DataFrame) -> DataFrame:
             .select("customer_id", "product_id").distinct())
 
 
-def reviewer_product_components(fact: DataFrame, max_rounds: int = 100) -> DataFrame:
+def reviewer_product_components(fact: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected communities of reviewers and products linked by reviews.
 
-    Labels start as each customer's own id and alternate between the two
-    sides, each product taking the smallest label of its reviewers and each
-    reviewer the smallest label of its products, until no label changes. The
-    final label is the smallest customer id of the community. Per-product
-    minima are combined inside each task before the shuffle, so a product
-    reviewed by a third of all customers costs one row per task.
+    Labels start as each customer's own id. Each round, every product takes
+    the smallest label among its reviewers and every reviewer the smallest
+    label among its products; then each reviewer jumps to its label's own
+    label (labels are customer ids), which shortens long chains so the rounds
+    grow with the logarithm of the community diameter rather than the
+    diameter. It stops when no label changes; the final label is the smallest
+    customer id of the community. Per-product minima are combined inside each
+    task before the shuffle, so a product reviewed by a third of all
+    customers costs one row per task.
     """
     edges = review_edges(fact).checkpoint()
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
@@ -36,12 +39,16 @@ def reviewer_product_components(fact: DataFrame, max_rounds: int = 100) -> DataF
                           .groupBy("product_id").agg(F.min("label").alias("label")))
         proposed = (edges.join(product_labels, "product_id")
                     .groupBy("customer_id").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "customer_id", "left")
+        stepped = (labels.join(proposed, "customer_id", "left")
                    .select("customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
+                           F.col("label").alias("_before")))
+        parents = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("_parent"))
+        updated = (stepped.join(parents, "label", "left")
+                   .select("customer_id", F.least("label", F.coalesce("_parent", "label")).alias("label"),
+                           "_before")
                    .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        changed = updated.where(F.col("label") != F.col("_before")).limit(1).count()
+        labels = updated.drop("_before")
         if changed == 0:
             break
     else:

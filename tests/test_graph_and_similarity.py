@@ -102,3 +102,21 @@ def test_trust_scores_are_bounded_and_cover_reviewers(spark, small):
     assert out
     assert all(0.0 <= r.trust_score <= 1.0 for r in out)
     assert len({r.customer_id for r in out}) == len(out)
+
+
+def test_components_of_a_long_chain(spark):
+    # Invented reviews linking customers 1..60 into one chain through products p1..p59.
+    from reviewhouse.plans.graph import reviewer_product_components
+
+    rows = []
+    for c in range(1, 61):
+        if c > 1:
+            rows.append((c, f"p{c - 1}"))
+        if c < 60:
+            rows.append((c, f"p{c}"))
+    rows.append((100, "lonely"))
+    fact = spark.createDataFrame(rows, "customer_id bigint, product_id string")
+    out = {r.customer_id: r for r in reviewer_product_components(fact).collect()}
+    assert all(out[c].component_id == 1 and out[c].component_customers == 60 and out[c].component_products == 59
+               for c in range(1, 61))
+    assert out[100].component_id == 100 and out[100].component_customers == 1
