@@ -367,70 +367,87 @@ def product_title_variants(spark: SparkSession, folder: str) -> DataFrame:
 # ----- analyses of the current fact and mart ------------------------------------------------
 
 def rating_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated count, mean stars and star histogram by verified flag, marketplace and category."""
     return A.rating_breakdown(_fact(spark, folder))
 
 
 def rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly ratings and mean stars with the change from the previous month."""
     return A.rating_trend(_mart(spark, folder), calendar_dimension(spark))
 
 
 def yearly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly ratings and mean stars with the change from the previous year."""
     return A.yearly_rating_trend(_mart(spark, folder), calendar_dimension(spark))
 
 
 def rating_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful and total votes per star rating."""
     return A.rating_helpfulness(_fact(spark, folder), rating_dimension(spark))
 
 
 def reviewer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: volume, breadth, mean stars, verified share and active period."""
     return A.reviewer_behaviour(_fact(spark, folder))
 
 
 def country_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per country and continent of the marketplace."""
     return A.country_ratings(_fact(spark, folder), _country_dimension(spark, folder))
 
 
 def category_monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly reviews, ratings and verified share per category."""
     return A.category_monthly_ratings(_fact(spark, folder))
 
 
 def day_of_week_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and ratings by ISO weekday of the review date."""
     return A.day_of_week_ratings(_fact(spark, folder), calendar_dimension(spark))
 
 
 def verified_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: verified against unverified mean stars."""
     return A.verified_rating_gap(_fact(spark, folder))
 
 
 def vine_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: paid-programme against ordinary mean stars."""
     return A.vine_rating_gap(_fact(spark, folder))
 
 
 def product_cumulative_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rated count and mean stars per product, day by day."""
     return A.product_cumulative_ratings(_mart(spark, folder))
 
 
 def product_rolling_30_day_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty-day moving rated count and mean stars per product."""
     return A.product_rolling_30_day_ratings(_mart(spark, folder))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-rated products of each category."""
     return A.top_products_per_category(_fact(spark, folder))
 
 
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most prolific reviewers."""
     return A.top_reviewers(_fact(spark, folder))
 
 
 def product_rating_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of stars for products with at least twenty ratings."""
     return A.product_rating_volatility(_fact(spark, folder))
 
 
 def review_burst_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Product days with an abnormal burst of reviews."""
     return A.review_burst_days(_fact(spark, folder))
 
 
 def marketplace_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily products, rated volume, mean stars and verified count per marketplace."""
     return A.marketplace_daily_volume(_mart(spark, folder))
 
 
@@ -445,43 +462,53 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per category."""
     return A.approx_distinct_reviewers(_fact(spark, folder))
 
 
 def approx_helpful_votes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate helpful-vote percentiles per star rating."""
     return A.approx_helpful_votes_quantiles(_fact(spark, folder))
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products drawing at least one per cent of all reviews."""
     return A.frequent_products(_fact(spark, folder))
 
 
 def sample_reviews_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one per cent sample of current reviews."""
     return A.sample_reviews_by_category(_fact(spark, folder))
 
 
 def helpful_vote_ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the helpful share of votes per star rating."""
     return A.helpful_vote_ratio_histogram(_fact(spark, folder))
 
 
 def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon sentiment scores summarised per star rating."""
     return X.review_sentiment(_fact(spark, folder), read_table(spark, _area(spark, folder).sentiment_lexicon))
 
 
 def sentiment_star_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose lexicon sentiment contradicts their stars."""
     return X.sentiment_star_disagreement(_fact(spark, folder),
                                          read_table(spark, _area(spark, folder).sentiment_lexicon))
 
 
 def review_length_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Body length in characters and words per star rating."""
     return X.review_length_by_rating(_fact(spark, folder))
 
 
 def headline_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent headline words per star rating."""
     return X.headline_top_words(_fact(spark, folder))
 
 
 def duplicate_review_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Review bodies posted verbatim under several reviews."""
     return X.duplicate_review_bodies(_fact(spark, folder))
 
 
