@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.columns import count_where
 from reviewhouse.operators.generated import CALENDAR_END, CALENDAR_START
 from reviewhouse.operators.sizing import broadcast_if_small
-from reviewhouse.operators.staging import fact_rows, keep_first, keep_latest_review, review_order
+from reviewhouse.operators.staging import fact_rows, keep_first, review_order
 from reviewhouse.sources.schemas import REVIEW_SCHEMA
 
 

@@ -39,25 +39,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewhouse.operators import quality as Q
+from reviewhouse.operators import upsert as U
 from reviewhouse.operators.generated import calendar_dimension, rating_dimension
-from reviewhouse.operators.mart import facts_on_dates, product_rating_day
 from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.operators.staging import (
-    category_name,
     clean_countries,
     distinct_customers,
     distinct_marketplaces,
     fact_rows,
     keep_latest_review,
     latest_products,
-    placeholder_countries,
     product_categories,
 )
 from reviewhouse.sources import storage
 from reviewhouse.sources.schemas import (
-    DIM_CATEGORY_COLUMNS,
     DIM_COUNTRY_COLUMNS,
-    DIM_PRODUCT_COLUMNS,
     FACT_COLUMNS,
     FACT_TABLE_SCHEMA,
     MART_TABLE_SCHEMA,
@@ -123,6 +119,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     compact_every: int = 6
+    publish_catalog: bool = False
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -309,6 +306,10 @@ class Warehouse:
         if checks is not None:
             self._log_checks(batch_id, unit, checks, run_ts)
         storage.write_marker(self.spark, self.work(unit, "_DONE"), str(unit))
+        if self.publish_catalog:
+            from reviewhouse.plans.catalog import publish
+
+            publish(self)
 
     def _stage(self, batch_id: int, reviews: DataFrame, countries: DataFrame | None) -> None:
         """Replace all six staging tables with this batch's sets (truncate and load)."""
@@ -382,25 +383,11 @@ class Warehouse:
         staged = {e: self.staged(e) for e in STAGED_ENTITIES}
         prev = {name: self.dimension(name, before=unit) for name in DIMENSIONS}
 
-        customers = prev["dim_customer"].unionByName(staged["customer"]).distinct()
-
-        products = (prev["dim_product"].join(staged["product"].select("product_id"), "product_id", "left_anti")
-                    .unionByName(staged["product"].select(*DIM_PRODUCT_COLUMNS)))
-
-        batch_cats = staged["product_category"].where(F.col("category_code").isNotNull())
-        categories = (prev["dim_product_category"].join(batch_cats.select("category_code"), "category_code",
-                                                       "left_anti")
-                      .unionByName(batch_cats.select("category_code",
-                                                     category_name("category_code").alias("category_name"))))
-
-        countries = prev["dim_country"]
-        if with_countries:
-            clean = staged["country"].select(*DIM_COUNTRY_COLUMNS)
-            countries = countries.join(clean.select("country_code"), "country_code", "left_anti").unionByName(clean)
-        marketplaces = staged["marketplace"].where(F.col("marketplace_code").isNotNull())
-        missing = marketplaces.join(countries.select(F.col("country_code").alias("marketplace_code")),
-                                    "marketplace_code", "left_anti")
-        countries = countries.unionByName(placeholder_countries(missing))
+        customers = U.upsert_customers(prev["dim_customer"], staged["customer"])
+        products = U.upsert_products(prev["dim_product"], staged["product"])
+        categories = U.upsert_categories(prev["dim_product_category"], staged["product_category"])
+        countries = U.upsert_countries(prev["dim_country"], staged["country"] if with_countries else None,
+                                       staged["marketplace"])
 
         run_together([
             (lambda df=df, name=name: df.write.mode("overwrite").parquet(self.path("dds", name, f"load={unit}")))
@@ -414,10 +401,9 @@ class Warehouse:
         scratch = self.work(unit, "mart")
         if not storage.is_complete(self.spark, scratch):
             fact = self._fact_with_year(before=unit + 1).where(self._in_years("review_year", years, False))
-            fresh = product_rating_day(facts_on_dates(fact, days))
-            old = (self._mart_with_year().where(self._in_years("year", years, False))
-                   .join(F.broadcast(days), "cdate", "left_anti").select(*MART_COLUMNS))
-            merged = old.unionByName(fresh).withColumn("year", F.year("cdate"))
+            mart = self._mart_with_year().where(self._in_years("year", years, False))
+            refreshed = U.refresh_rating_mart(mart, fact, days)
+            merged = refreshed.withColumn("year", F.year("cdate"))
             (_sorted_for_write(merged, "year", "cdate").write.mode("overwrite")
              .option("partitionOverwriteMode", "static").partitionBy("year").parquet(scratch))
         self._overwrite_partitions(scratch, self.mart_path, "year", years, False, self.spark.read.parquet(scratch))
