@@ -530,22 +530,22 @@ if __name__ == "__main__":
 
 def stream_new_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load newly landed review files into a warehouse as a file stream; return the fact."""
-    from reviewhouse.streaming.warehouse_stream import run_warehouse_stream
+    from reviewhouse.streaming.warehouse_stream import load_new_files
 
     area = _area(spark, folder)
     wh = Warehouse(spark, scratch_folder(spark, "stream-warehouse"))
-    run_warehouse_stream(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"),
+    load_new_files(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"),
                          _countries(spark, folder), _checks(spark, folder))
     return wh.fact()
 
 
 def stream_rating_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the daily ratings mart current from the review file stream; return the mart."""
-    from reviewhouse.streaming.warehouse_stream import run_warehouse_stream
+    from reviewhouse.streaming.warehouse_stream import load_new_files
 
     area = _area(spark, folder)
     wh = Warehouse(spark, scratch_folder(spark, "stream-mart"))
-    run_warehouse_stream(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"))
+    load_new_files(spark, area.reviews, wh, scratch_folder(spark, "stream-checkpoint"))
     return wh.mart()
 
 

@@ -31,7 +31,7 @@ def load_micro_batch(warehouse: Warehouse, rows: DataFrame, epoch_id: int, count
                              run_ts, load_id=unit)
 
 
-def run_warehouse_stream(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
+def load_new_files(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
                          countries: DataFrame | None = None, checks: DataFrame | None = None,
                          max_files_per_trigger: int | None = None, after_batch=None) -> Warehouse:
     """Load every file that landed since the last run, then stop.
@@ -78,5 +78,5 @@ def run_category_totals_stream(spark: SparkSession, landing: str, warehouse: War
     def refresh(wh: Warehouse, epoch_id: int) -> None:
         category_totals(wh.fact()).coalesce(1).write.mode("overwrite").parquet(totals_path)
 
-    run_warehouse_stream(spark, landing, warehouse, checkpoint, after_batch=refresh)
+    load_new_files(spark, landing, warehouse, checkpoint, after_batch=refresh)
     return spark.read.parquet(totals_path)
