@@ -20,7 +20,7 @@ The fact is kept merge-on-read: a load writes only its own rows as a new
 delta, and readers resolve each review id to its row from the highest batch
 (ties by the batch's own order) by combining the latest compacted base with
 the deltas after it. Loading a batch therefore writes O(batch) data, not
-O(fact); every few loads (or sooner when deltas grow large) the resolved fact is written as a new
+O(fact); every ``compact_every`` loads the resolved fact is written as a new
 base. The days a batch touches are saved before its delta is written, mart
 partitions are rebuilt in scratch and swapped in with dynamic partition
 overwrite, dimensions get a new snapshot per load, and a batch is marked done
@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 from reviewhouse.operators import quality as Q
 from reviewhouse.operators import upsert as U
 from reviewhouse.operators.generated import calendar_dimension, rating_dimension
-from reviewhouse.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.operators.staging import (
     clean_countries,
     distinct_customers,
@@ -203,9 +203,10 @@ class Warehouse:
     def compact(self, unit: int) -> None:
         """Write the fact as of ``unit`` as a new base; later reads start from it.
 
-        Loads compact after ``compact_every`` deltas, or sooner when the deltas
-        hold more rows than a lookup that is safe to broadcast, so that
-        resolving base and deltas never needs to shuffle the base.
+        Loads compact after ``compact_every`` deltas, so the full rewrite is
+        paid once per that many batches. Between compactions, reads resolve
+        base and deltas with a broadcast of the delta ids when they are small
+        enough, and with one shuffle on the review id otherwise.
         """
         out = f"{self.fact_path}/base={unit}"
         if storage.is_complete(self.spark, out):
@@ -380,16 +381,9 @@ class Warehouse:
         (_sorted_for_write(rows, "review_year", "review_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("review_year").parquet(out))
         base_unit, delta_units = self._fact_layout(before=unit + 1)
-        if len(delta_units) >= self.compact_every or self._delta_rows(delta_units) > BROADCAST_ROW_LIMIT // 2:
+        if len(delta_units) >= self.compact_every:
             self.compact(unit)
 
-    def _delta_rows(self, units: list[int]) -> int:
-        """Rows held by the given fact deltas (answered from Parquet footers)."""
-        if not units:
-            return 0
-        return (self.spark.read.schema(FACT_TABLE_SCHEMA).option("basePath", self.fact_path)
-                .parquet(*[f"{self.fact_path}/load={u}" for u in units]).count())
-
     def _upsert_dimensions(self, unit: int, with_countries: bool) -> None:
         """Write this batch's snapshot of the four dimensions from the previous ones."""
         staged = {e: self.staged(e) for e in STAGED_ENTITIES}
