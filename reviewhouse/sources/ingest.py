@@ -27,16 +27,15 @@ def preset_category_list(presets: DataFrame, preset: str) -> list[str] | None:
 
 
 def land_categories(reviews: DataFrame, dst: str, categories: list[str] | None) -> None:
-    """Write the rows of ``categories`` (all when ``None``) to ``dst`` in category folders.
+    """Land the rows of ``categories`` (all when ``None``) under ``dst`` in category folders.
 
-    Only the selected category partitions are replaced, so landing another
-    preset into the same folder adds to it.
+    New files are added beside whatever already landed; nothing under ``dst``
+    is replaced or removed.
     """
     rows = reviews if categories is None else reviews.where(F.col("product_category").isin(categories))
     # Range partitioning keeps a large category spread over many tasks.
     (rows.repartitionByRange("product_category", "review_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("product_category").parquet(dst))
+     .write.mode("append").partitionBy("product_category").parquet(dst))
 
 
 def read_landed_categories(spark: SparkSession, dst: str, categories: list[str] | None) -> DataFrame:

@@ -29,10 +29,15 @@ _SHARED = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as delimited text (``files`` output files when given)."""
+def write_delimited(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` to the folder ``path`` as delimited text (``files`` output files when given).
+
+    By default the folder must not exist yet, so nothing already there is
+    replaced; pass ``mode="overwrite"`` to replace a working-zone folder the
+    caller owns.
+    """
     out = df.coalesce(files) if files else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     for k, v in _SHARED.items():
         writer = writer.option(k, v)
     writer.option("quoteAll", "false").option("escapeQuotes", "true").option("lineSep", "\n").csv(path)

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.plans.batches import lateness_days, row_digest
+from reviewhouse.sources import storage
 from reviewhouse.streaming.landing_stream import review_stream
 
 
+def latest_epoch_folder(spark: SparkSession, folder: str) -> str:
+    """The ``epoch=<n>`` sub-folder of ``folder`` with the highest complete micro-batch."""
+    epochs = [int(sub.split("=", 1)[1]) for sub in storage.list_subfolders(spark, folder)
+              if sub.startswith("epoch=") and storage.is_complete(spark, f"{folder}/{sub}")]
+    if not epochs:
+        raise FileNotFoundError(f"no complete micro-batch output under {folder}")
+    return f"{folder}/epoch={max(epochs)}"
+
+
 def arrivals_by_hour(spark: SparkSession, landing: str, checkpoint: str, out: str) -> DataFrame:
     """Rows, NULL-id rows and distinct ids per UTC hour of arrival and category.
 
@@ -25,7 +35,8 @@ def arrivals_by_hour(spark: SparkSession, landing: str, checkpoint: str, out: st
                    F.count_if(F.col("review_id").isNull()).cast("bigint").alias("null_id_rows")))
 
     def replace_counts(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/counts")
+        # Complete output: each micro-batch writes the whole table to its own folder.
+        df.write.mode("overwrite").parquet(f"{out}/counts/epoch={epoch_id}")
 
     q1 = (counts.writeStream.outputMode("complete").foreachBatch(replace_counts)
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
@@ -43,7 +54,7 @@ def arrivals_by_hour(spark: SparkSession, landing: str, checkpoint: str, out: st
     q1.awaitTermination()
     q2.awaitTermination()
 
-    totals = spark.read.parquet(f"{out}/counts")
+    totals = spark.read.parquet(latest_epoch_folder(spark, f"{out}/counts"))
     distinct = (spark.read.parquet(f"{out}/ids").groupBy("window_start", "product_category")
                 .agg(F.count("*").alias("distinct_ids")))
     return (totals.join(distinct, ["window_start", "product_category"], "left")
@@ -74,8 +85,6 @@ def late_review_alerts(spark: SparkSession, landing: str, checkpoint: str, out:
     q = (alerts.writeStream.outputMode("append").foreachBatch(append)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    from reviewhouse.sources import storage
-
     if not storage.has_data_files(spark, out):
         return spark.createDataFrame([], "review_id string, batch_id int, product_id string, review_date date, "
                                          "landed_at timestamp, lateness_days int")

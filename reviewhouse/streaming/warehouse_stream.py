@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.plans.warehouse import Warehouse, batch_ids, declared_checks
 from reviewhouse.streaming.landing_stream import review_stream
+from reviewhouse.streaming.monitoring import latest_epoch_folder
 
 # Load units of one micro-batch are numbered below this stride.
 UNIT_STRIDE = 1_000_000
@@ -72,11 +73,13 @@ def run_category_totals_stream(spark: SparkSession, landing: str, warehouse: War
     """Keep per-category totals current as reviews land and are corrected.
 
     Corrections replace whole fact rows, so the totals are recomputed from the
-    fact after each micro-batch (one aggregation with a partial step) and the
-    table is replaced, which also makes a replayed micro-batch harmless.
+    fact after each micro-batch (one aggregation with a partial step) and
+    written to that micro-batch's own folder; the newest folder is current,
+    and a replayed micro-batch rewrites only its own.
     """
     def refresh(wh: Warehouse, epoch_id: int) -> None:
-        category_totals(wh.fact()).coalesce(1).write.mode("overwrite").parquet(totals_path)
+        (category_totals(wh.fact()).coalesce(1).write.mode("overwrite")
+         .parquet(f"{totals_path}/epoch={epoch_id}"))
 
     load_new_files(spark, landing, warehouse, checkpoint, after_batch=refresh)
-    return spark.read.parquet(totals_path)
+    return spark.read.parquet(latest_epoch_folder(spark, totals_path))
