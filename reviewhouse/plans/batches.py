@@ -85,9 +85,18 @@ def batch_change_summary(reviews: DataFrame) -> DataFrame:
                       "last_landed")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str | F.Column) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / MICROS_PER_DAY).cast("int"))
+
+
 def lateness_days() -> F.Column:
     """Days from the review date to the UTC date the row landed."""
-    return F.datediff(F.to_date(F.col("landed_at")), F.col("review_date"))
+    return F.datediff(utc_date("landed_at"), F.col("review_date"))
 
 
 def late_arrivals(reviews: DataFrame) -> DataFrame:
