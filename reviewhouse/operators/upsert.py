@@ -23,7 +23,8 @@ from reviewhouse.sources.schemas import DIM_COUNTRY_COLUMNS, DIM_PRODUCT_COLUMNS
 def upsert(target: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``batch``, plus all rows of ``batch``."""
     keys = [key] if isinstance(key, str) else key
-    return target.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*target.columns))
+    kept = target.join(batch.select(*keys), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(batch.select(*target.columns))
 
 
 def upsert_reviews(fact: DataFrame, batch: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def upsert_reviews(fact: DataFrame, batch: DataFrame) -> DataFrame:
     cols = FACT_COLUMNS + ["batch_id"]
     ids = broadcast_if_small(batch.select("review_id").distinct())
     contested = fact.join(ids, "review_id", "left_semi").select(*cols).unionByName(batch.select(*cols))
-    return fact.select(*cols).join(ids, "review_id", "left_anti").unionByName(keep_latest_review(contested))
+    settled = fact.join(ids, "review_id", "left_anti").select(*cols)
+    return settled.unionByName(keep_latest_review(contested))
 
 
 def upsert_customers(dim: DataFrame, batch_customers: DataFrame) -> DataFrame:
