@@ -203,8 +203,9 @@ class Warehouse:
     def compact(self, unit: int) -> None:
         """Write the fact as of ``unit`` as a new base; later reads start from it.
 
-        Loads compact after ``compact_every`` deltas, so the full rewrite is
-        paid once per that many batches. Between compactions, reads resolve
+        The first load is compacted at once; later loads compact after
+        ``compact_every`` deltas, so the full rewrite is paid once per that
+        many batches. Between compactions, reads resolve
         base and deltas with a broadcast of the delta ids when they are small
         enough, and with one shuffle on the review id otherwise.
         """
@@ -381,7 +382,9 @@ class Warehouse:
         (_sorted_for_write(rows, "review_year", "review_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("review_year").parquet(out))
         base_unit, delta_units = self._fact_layout(before=unit + 1)
-        if len(delta_units) >= self.compact_every:
+        # The first load becomes the base at once (it is usually the bulk of the data),
+        # so later loads resolve against it with small id sets.
+        if base_unit is None or len(delta_units) >= self.compact_every:
             self.compact(unit)
 
     def _upsert_dimensions(self, unit: int, with_countries: bool) -> None:
