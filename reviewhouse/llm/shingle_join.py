@@ -7,16 +7,22 @@ a threshold; a group is what links connect. Candidates come from PartEnum:
   neighbouring bands; a set takes part in its own band and in the next.
 * Within a band, linked sets differ in at most ``k`` shingles. The space of
   shingle hashes is cut into about ``k / 2`` parts, so linked sets differ in at
-  most one shingle in some part. That part is cut into three, and each pair of
-  the three is a signature: linked sets agree on at least one.
-
-Every linked pair therefore shares a signature, and the exact Jaccard index
+  most one shingle in some part. Each half of a part is a signature: linked
+  sets agree on at least one.
+* A few spare parts make sure that linked sets agree on several signatures, so
+  a set may leave out those that happen to hold none of its shingles; else all
+  such sets would be candidates for each other.
+
+Every linked pair therefore shares a signature. Sets that share one without
+being alike are mostly told apart by a 256-bit sketch, loose enough to miss a
+link with a chance of one in a thousand million; the exact Jaccard index
 decides. Sets are compared in blocks of bounded size, and a block returns only
 the links that hold its groups together, never all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.components import connected_components
+from reviewhouse.llm.tables import partitions
 from reviewhouse.llm.text_arrays import mix, text_chunks, word_hashes
 from reviewhouse.session import checkpoint_root
 
 #: Sets compared with each other in one block; two blocks meet in one task.
 BLOCK = 256
 _SEED = np.uint64(0xA0761D6478BD642F)
+_ORDERS = mix(np.arange(1, 65).astype(np.uint64)) | np.uint64(1)
+_NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
 
 
 def shingle_sets(content: np.ndarray, bounds: np.ndarray, words: int) -> list[np.ndarray]:
@@ -76,14 +85,15 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, similarity: float) -> np.
     found = []
     for band in (own, own + 1):
         apart = int((1 - similarity) / (1 + similarity) * 2 * ends[band] + 1e-9)
-        parts = 3 * ((apart + 2) // 2)
+        needed = apart // 2 + 1
+        spare = 1 + needed // 12 if needed >= 4 else 0
+        parts = 2 * (needed + spare)
         cuts = (np.arange(1, parts) * (2.0 ** 64 / parts)).astype(np.uint64)
         at = np.concatenate(([0], np.searchsorted(shingles, cuts), [len(shingles)]))
-        of_part = (sums[at[1:]] - sums[at[:-1]]).reshape(-1, 3)
-        pairs = np.stack((of_part[:, 0] + of_part[:, 1], of_part[:, 1] + of_part[:, 2],
-                          of_part[:, 0] + of_part[:, 2]), axis=1).ravel()
         places = np.arange(parts).astype(np.uint64) + np.uint64((band + 1) << 32)
-        found.append(mix(pairs + mix(places)))
+        signed = mix(sums[at[1:]] - sums[at[:-1]] + mix(places))
+        empty = at[1:] == at[:-1]
+        found.append(signed[~empty] if empty.reshape(-1, 2).any(axis=1).sum() <= spare else signed)
     return np.concatenate(found)
 
 
@@ -99,18 +109,34 @@ def _profiles(words: int):
     return profile
 
 
-def _first_of_each(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The smallest node of each key, and links from the other nodes of the key to it."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    heads = nodes[first][np.cumsum(first) - 1]
-    other = heads != nodes
-    links = np.unique(np.stack((heads[other], nodes[other]), axis=1), axis=0)
-    return keys[first], nodes[first], links[:, 0], links[:, 1]
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Four bits each of 64 random members: sets name the same member as often as their Jaccard index says."""
+    least = np.full(64, 2 ** 64 - 1, np.uint64)
+    for at in range(0, len(shingles), 4096):
+        np.minimum(least, (shingles[at:at + 4096, None] * _ORDERS).min(axis=0), out=least)
+    return ((mix(least) & np.uint64(15)).reshape(4, 16) << _NIBBLES).sum(axis=1, dtype=np.uint64)
+
+
+def unlike_members(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many of the 64 places sketches differ."""
+    differ = a ^ b
+    differ |= differ >> np.uint64(2)
+    differ |= differ >> np.uint64(1)
+    return np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=-1)
+
 
+def most_unlike(similarity: float, missed: float = 1e-9) -> int:
+    """Places in which the sketches of linked sets may differ, so that a link is missed with a chance below ``missed``."""
+    differ, chance = 1 - similarity, 0.0
+    for places in range(64, 0, -1):
+        chance += math.comb(64, places) * differ ** places * (1 - differ) ** (64 - places)
+        if chance > missed:
+            return places
+    return 0
 
-def _signature_rows(words: int, similarity: float):
+
+def _signature_rows(words: int, similarity: float, shares: int):
+    """The signatures of many sets in one row for each share of the signature space; sets are listed once a row."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = size_bands(similarity, 1 << 40)
         for batch in batches:
@@ -119,31 +145,57 @@ def _signature_rows(words: int, similarity: float):
                 if not sets:
                     continue
                 signed = [signatures(s, ends, similarity) for s in sets]
-                nodes = np.repeat([set_digest(s) for s in sets], [len(s) for s in signed])
+                owners = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(s) for s in signed])
+                keys = np.concatenate(signed)
+                share = ((keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.uint16)
+                order = np.argsort(share, kind="stable")
+                cuts = np.searchsorted(share[order], np.arange(1, shares))
+                pack = lambda values: pa.array([x.tobytes() for x in np.split(values[order], cuts)], pa.binary())
+                nodes = np.array([set_digest(s) for s in sets]).tobytes()
+                sketches = np.array([sketch(s) for s in sets]).tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(signed).view(np.int64)), pa.array(nodes)], ["signature", "node"])
+                    [pa.array(np.arange(shares, dtype=np.int32)), pack(keys.astype(np.uint32)), pack(owners),
+                     pa.array([nodes] * shares, pa.binary()), pa.array([sketches] * shares, pa.binary())],
+                    ["share", "signatures", "owners", "nodes", "sketches"])
     return sign
 
 
-def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from each signature's first set to the others; one set per signature stays in memory."""
-    keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    held, limit = 0, 1 << 20
-
-    def settle():
-        nonlocal held, limit
-        kept, heads, a, b = _first_of_each(np.concatenate(keys), np.concatenate(nodes))
-        keys[:], nodes[:] = [kept], [heads]
-        held, limit = len(kept), max(limit, 2 * len(kept))
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    for batch in batches:
-        keys.append(batch.column("signature").to_numpy())
-        nodes.append(batch.column("node").to_numpy())
-        held += batch.num_rows
-        if held > limit:
-            yield settle()
-    yield settle()
+def _alike(nodes: np.ndarray, sketches: np.ndarray, unlike: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that hold together the sets of one signature whose sketches are close."""
+    while len(nodes) > 1:
+        head, reached = nodes[0], [sketches[0]]
+        nodes, sketches = nodes[1:], sketches[1:]
+        while reached and len(nodes):
+            near = unlike_members(sketches, reached.pop()) <= unlike
+            if near.any():
+                yield np.full(near.sum(), head), nodes[near]
+                reached.extend(np.unique(sketches[near], axis=0))
+                nodes, sketches = nodes[~near], sketches[~near]
+
+
+def _shared_signatures(unlike: int):
+    """Links between sets that share a signature and have close sketches, for one share of the signatures."""
+    def share(rows: pa.Table) -> pa.Table:
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)]
+        nodes, owners = read("nodes", np.int64), read("owners", np.uint32)
+        start = np.cumsum([0, *map(len, nodes)])
+        nodes, sketches = np.concatenate(nodes), np.concatenate(read("sketches", np.uint64)).reshape(-1, 4)
+        owners = np.concatenate([x + np.uint32(at) for x, at in zip(owners, start, strict=False)])
+        keys = np.concatenate(read("signatures", np.uint32))
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], owners[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        sizes = np.diff(np.append(first, len(keys)))
+        a, b = owners[first[sizes == 2]], owners[first[sizes == 2] + 1]
+        close = unlike_members(sketches[a], sketches[b]) <= unlike
+        found = [(nodes[a[close]], nodes[b[close]])]
+        for at, size in zip(first[sizes > 2], sizes[sizes > 2], strict=True):
+            own = owners[at:at + size]
+            found.extend(_alike(nodes[own], sketches[own], unlike))
+        links = np.stack([np.concatenate(x) for x in zip(*found, strict=True)], axis=1)
+        links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+    return share
 
 
 def linked_groups(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -200,9 +252,9 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     docs = docs.select("doc_id", "text")
     profiles = docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, digest long").checkpoint()
     shared = (docs.where("doc_id IS NOT NULL")
-              .mapInArrow(_signature_rows(words, similarity), "signature long, node long")
-              .repartition("signature")
-              .mapInArrow(_shared_signatures, "a long, b long"))
+              .mapInArrow(_signature_rows(words, similarity, max(8, partitions(docs) // 4)),
+                          "share int, signatures binary, owners binary, nodes binary, sketches binary")
+              .groupBy("share").applyInArrow(_shared_signatures(most_unlike(similarity)), "a long, b long"))
     clusters = connected_components(shared)
 
     # A cluster of candidates is cut into pieces by its digests; each pair of pieces is one block.
