@@ -235,13 +235,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, largest_group:
         raise ValueError("length must be at least 32 bytes")
     spread = int(length * SPREAD)
     docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    anchors = written(docs.select("row", "text").mapInArrow(
-        _anchors(length, spread), "row long, at int, low int, high int, head long, around long"), "anchors")
-    around = anchors.groupBy("head", "around").agg(
+    anchors = docs.select("row", "text").mapInArrow(
+        _anchors(length, spread), "row long, at int, low int, high int, head long, around long")
+    # Most anchors end here; finding them again costs less than keeping them.
+    often = anchors.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
+    shared = written(anchors.join(often, "head"), "anchors")
+    around = shared.groupBy("head", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
-    heads = around.groupBy("head").agg(F.sum("copies").alias("all"), F.count("*").alias("different"))
-    shared = around.join(heads.where("all > 1"), "head")
-    marked = anchors.join(shared.drop("all"), ["head", "around"])
+    heads = around.groupBy("head").agg(F.count("*").alias("different"))
+    marked = written(shared.join(around, ["head", "around"]).join(heads, "head"), "anchors")
     counted = marked.where("copies > 1").select("row", F.col("low").alias("from"),
                                                 (F.col("high") + length).alias("to"))
     unsettled = marked.where((F.col("different") > 1) & (F.struct("row", "at") == F.col("first")))
