@@ -173,6 +173,21 @@ def _alike(nodes: np.ndarray, sketches: np.ndarray, unlike: int) -> Iterator[tup
                 nodes, sketches = nodes[~near], sketches[~near]
 
 
+def holding_together(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by fewer ones that connect the same nodes: each node to the first of its group."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    groups, before = np.arange(len(nodes)), None
+    while before is None or (groups != before).any():
+        before = groups.copy()
+        least = np.minimum(groups[a], groups[b])
+        np.minimum.at(groups, a, least)
+        np.minimum.at(groups, b, least)
+        groups = groups[groups]
+    other = groups != np.arange(len(nodes))
+    return nodes[groups[other]], nodes[other]
+
+
 def _shared_signatures(unlike: int):
     """Links between sets that share a signature and have close sketches, for one share of the signatures."""
     def share(rows: pa.Table) -> pa.Table:
@@ -192,9 +207,8 @@ def _shared_signatures(unlike: int):
         for at, size in zip(first[sizes > 2], sizes[sizes > 2], strict=True):
             own = owners[at:at + size]
             found.extend(_alike(nodes[own], sketches[own], unlike))
-        links = np.stack([np.concatenate(x) for x in zip(*found, strict=True)], axis=1)
-        links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+        heads, others = holding_together(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        return pa.table({"a": heads, "b": others})
     return share
 
 
