@@ -77,7 +77,8 @@ class _Block:
     def __init__(self, batch: pa.RecordBatch, i: int):
         read = lambda name, kind: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
         self.lengths, self.words = read("lengths", np.int32), read("words", np.uint64)
-        self.tokens, self.counts = read("tokens", np.uint32), read("counts", np.uint32)
+        self.tokens = read("tokens", np.uint32)
+        self.counts = read("counts", np.uint32) if "counts" in batch.schema.names else None
         self.held_out = batch.column("held_out")[i].values.to_numpy(zero_copy_only=False)
         end = np.searchsorted(self.words, END)
         self.before = np.append(np.uint32(end), self.tokens[:-1])
@@ -219,7 +220,7 @@ def _score(classes: np.ndarray, transitions: np.ndarray, per_class: np.ndarray):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, rounds: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, rounds: int = 2) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text)`` that are not ``held_out`` and score them all.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -259,7 +260,7 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = 3) -> DataFrame
         per_class += np.frombuffer(row["counts"]).reshape(2, CLASSES)
     totals = (counts.where("block IS NOT NULL").groupBy("block")
               .agg(F.collect_list(F.struct("part", "counts")).alias("totals")))
-    return blocks.join(totals, "block").mapInArrow(
+    return blocks.drop("counts").join(totals, "block").mapInArrow(
         _score(shared, _transitions(blocks, classes), per_class),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

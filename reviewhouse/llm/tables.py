@@ -11,7 +11,7 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` once as Parquet under the session's checkpoint folder and read them from there."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
