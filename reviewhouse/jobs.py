@@ -43,6 +43,7 @@ from reviewhouse.sources.schemas import REVIEW_SCHEMA
 
 def _area(spark: SparkSession, folder: str) -> LandingArea:
     apply_defaults(spark)
+    checkpoint_root(spark)
     return LandingArea.at(folder)
 
 
@@ -522,10 +523,6 @@ def main(argv: list[str]) -> None:
     df.show(50, truncate=60)
 
 
-if __name__ == "__main__":
-    main(sys.argv)
-
-
 # ----- streams over the landing folder ------------------------------------------------------
 
 def stream_new_review_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,3 +627,7 @@ def review_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     checkpoint_root(spark)
     return topics(_fact(spark, folder))
+
+
+if __name__ == "__main__":
+    main(sys.argv)

@@ -61,11 +61,21 @@ def check_description(check_type: int, table: str, column: str | None, ref_table
                       ref_column: str | None) -> str:
     """Readable text of what a check counts."""
     if check_type == NULL_COUNT:
-        return f"SELECT COUNT(*) FROM {table} WHERE {column} IS NULL"
+        return f"rows of {table} without {column}"
     if check_type == ORPHAN_COUNT:
-        return (f"SELECT COUNT(*) FROM {table} f LEFT JOIN {ref_table} d ON f.{column} = d.{ref_column} "
-                f"WHERE d.{ref_column} IS NULL")
-    return f"SELECT COUNT(*) FROM {table}"
+        return f"rows of {table} whose {column} is no {ref_column} of {ref_table}"
+    return f"all rows of {table}"
+
+
+def _can_run(check: dict, tables: dict[str, DataFrame]) -> bool:
+    """Whether the tables and columns that a check names exist."""
+    def has(table: str | None, column: str | None) -> bool:
+        return table in tables and column in tables[table].columns
+    if check["check_type"] == NULL_COUNT:
+        return has(check["table_name"], check["column_name"])
+    if check["check_type"] == ORPHAN_COUNT:
+        return has(check["table_name"], check["column_name"]) and has(check["ref_table"], check["ref_column"])
+    return check["table_name"] in tables
 
 
 def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
@@ -77,13 +87,13 @@ def run_checks(checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
     NULL counts and the row count directly, and orphan counts through left
     joins to the distinct keys of each referenced dimension (unique keys keep
     the table's row count; a NULL key never matches, so it counts as orphan).
+    A check that names an unknown table or column is left out.
     """
     any_df = next(iter(tables.values()))
     spark = any_df.sparkSession
     by_table: dict[str, list[dict]] = {}
     for c in checks:
-        known = c["table_name"] in tables and (c["check_type"] != ORPHAN_COUNT or c["ref_table"] in tables)
-        if known:
+        if _can_run(c, tables):
             by_table.setdefault(c["table_name"], []).append(c)
     parts = []
     for table, group in by_table.items():

@@ -189,7 +189,7 @@ class Warehouse:
                     .parquet(f"{self.fact_path}/base={base_unit}"))
         if not delta_units:
             return base if base is not None else self.spark.createDataFrame([], FACT_TABLE_SCHEMA)
-        with_load = T.StructType([*FACT_TABLE_SCHEMA.fields, T.StructField("load", T.IntegerType())])
+        with_load = T.StructType([*FACT_TABLE_SCHEMA.fields, T.StructField("load", T.LongType())])
         deltas = (self.spark.read.schema(with_load).option("basePath", self.fact_path)
                   .parquet(*[f"{self.fact_path}/load={u}" for u in delta_units])
                   .select(*FACT_TABLE_SCHEMA.names))

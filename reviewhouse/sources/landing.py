@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse.sources import storage
 from reviewhouse.sources.schemas import COUNTRY_SCHEMA, REVIEW_SCHEMA
@@ -59,31 +60,38 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read every landed review row, casting each column to its staging type.
 
     The category comes from ``product_category=<x>`` folder names when the
-    files are laid out that way. An empty or missing landing area gives an
+    files are laid out that way. Files may lack columns that others have. An empty or missing landing area gives an
     empty, correctly typed DataFrame instead of an error.
     """
     if not storage.has_data_files(spark, path):
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    raw = spark.read.option("mergeSchema", "false").parquet(path)
+    raw = spark.read.option("mergeSchema", "true").parquet(path)
+    if "product_category" in raw.columns and raw.schema["product_category"].dataType != T.StringType():
+        # A folder name such as 007 is text; only a given schema keeps Spark from reading a number.
+        fields = [T.StructField(f.name, T.StringType()) if f.name == "product_category" else f for f in raw.schema.fields]
+        raw = spark.read.schema(T.StructType(fields)).parquet(path)
     return conform_reviews(raw)
 
 
-def read_countries(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_countries(spark: SparkSession, path: str) -> DataFrame:
     """Read the country list with its six nullable fields.
 
-    JSON files are read with the fixed schema; ``multi_line`` reads records
-    (or a whole array) spread over several lines as one row each, so no
-    all-NULL rows are invented. Parquet files are cast to the same schema.
+    JSON files hold an array or records one after another, on one line each or
+    on several. Parquet files are cast to the same schema; where the named
+    Parquet file is missing, a ``.json`` file of that name is read.
     """
+    if path.rstrip("/").endswith(".parquet") and not storage.has_data_files(spark, path):
+        path = path.rstrip("/").removesuffix(".parquet") + ".json"
     if not storage.has_data_files(spark, path):
         return spark.createDataFrame([], COUNTRY_SCHEMA)
     if path.rstrip("/").endswith(".parquet"):
         raw = spark.read.parquet(path)
         return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COUNTRY_SCHEMA.fields])
-    return (spark.read.schema(COUNTRY_SCHEMA)
-            .option("multiLine", str(multi_line).lower())
-            .option("mode", "PERMISSIVE")
-            .json(path))
+    text = F.trim(F.regexp_replace("value", r"^\uFEFF|\s+$", ""))
+    records = F.when(text.startswith("["), text).otherwise(
+        F.concat(F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit("]")))
+    return (spark.read.text(path, wholetext=True)
+            .select(F.inline(F.from_json(records, T.ArrayType(COUNTRY_SCHEMA)))))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

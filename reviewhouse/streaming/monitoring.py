@@ -63,18 +63,16 @@ def arrivals_by_hour(spark: SparkSession, landing: str, checkpoint: str, out: st
 
 
 def late_review_alerts(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                       min_days: int = 365, repeat_horizon: str = "7 days") -> DataFrame:
+                       min_days: int = 365) -> DataFrame:
     """One alert per distinct landed row written more than ``min_days`` before it arrived.
 
-    Exact repeats of a row share its arrival time, so de-duplication keyed on
-    the row digest and arrival time can forget keys once the arrival
-    watermark has moved ``repeat_horizon`` past them.
+    A file may land long after newer ones, so no alert is ever too late to be
+    raised: the stream remembers the digest of every late row for good.
     """
     rows = review_stream(spark, landing)
     late = lateness_days()
     alerts = (rows.where(F.col("review_date").isNotNull() & (late > min_days))
               .withColumn("digest", row_digest())
-              .withWatermark("landed_at", repeat_horizon)
               .dropDuplicates(["digest", "landed_at"])
               .select("review_id", "batch_id", "product_id", "review_date", "landed_at",
                       late.cast("int").alias("lateness_days")))
