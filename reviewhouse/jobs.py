@@ -9,7 +9,8 @@ applying every landed batch in order, computed with one shuffle on the review
 id. Jobs about the load itself run the batch-by-batch warehouse load into a
 fresh folder under the session's checkpoint directory.
 
-Run one from the command line with ``python -m reviewhouse.jobs NAME FOLDER``.
+Run one from the command line with ``python -m reviewhouse.jobs NAME FOLDER``; the jobs
+``load_review_batches`` and ``load_unnumbered_feed`` take a warehouse folder as well.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from reviewhouse.operators.mart import product_rating_day as rating_day
 from reviewhouse.plans import analyses as A
 from reviewhouse.plans import batches as B
 from reviewhouse.plans import text as X
-from reviewhouse.plans.warehouse import Warehouse
+from reviewhouse.plans.warehouse import Warehouse, load_monthly_feed
 from reviewhouse.plans.warehouse import load_review_batches as load_batches
 from reviewhouse.session import apply_defaults, checkpoint_root, scratch_folder
 from reviewhouse.sources import ingest as I
@@ -72,15 +73,16 @@ def _country_dimension(spark: SparkSession, folder: str) -> DataFrame:
                                          S.distinct_marketplaces(_reviews(spark, folder)))
 
 
-def _loaded(spark: SparkSession, folder: str) -> Warehouse:
+def _loaded(spark: SparkSession, folder: str, warehouse: str | None = None) -> Warehouse:
     """The warehouse of a landing area with every landing batch loaded in order.
 
-    The warehouse lives under the application's checkpoint folder, named after
-    the landing area. Loading skips batches already marked done, so jobs of
+    Unless another folder is given, the warehouse lives under the application's
+    checkpoint folder, named after the landing area. Loading skips batches that
+    the warehouse holds, so jobs of
     one application that need the loaded warehouse build it once and later
     ones only resume.
     """
-    wh = Warehouse(spark, warehouse_folder(spark, folder))
+    wh = Warehouse(spark, warehouse or warehouse_folder(spark, folder))
     return load_batches(wh, _reviews(spark, folder), _countries(spark, folder), _checks(spark, folder))
 
 
@@ -158,9 +160,22 @@ def facts_on_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----- the batch-by-batch warehouse load ----------------------------------------------------
 
-def load_review_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every batch in order into a new warehouse and return its fact."""
-    return _loaded(spark, folder).fact()
+def load_review_batches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load every batch in order into the warehouse at a folder and return its fact.
+
+    Without a folder, the warehouse lasts as long as the session's checkpoint folder.
+    """
+    return _loaded(spark, folder, warehouse).fact()
+
+
+def load_unnumbered_feed(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load a feed without batch numbers, each month of arrivals as one batch; return the fact.
+
+    The warehouse at the folder ``warehouse`` is continued by later runs.
+    """
+    wh = Warehouse(spark, warehouse or warehouse_folder(spark, folder) + "-monthly")
+    reviews = _reviews(spark, folder).withColumn("batch_id", F.lit(None).cast("int"))
+    return load_monthly_feed(wh, reviews, _countries(spark, folder), _checks(spark, folder)).fact()
 
 
 def upsert_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,12 +529,11 @@ def duplicate_review_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
-    """Run one job by name on a landing folder and print its rows."""
+    """Run one job by name on a landing folder and print its rows; loads also take a warehouse folder."""
     from reviewhouse.session import build_session
 
-    name, folder = argv[1], argv[2]
     spark = build_session()
-    df = globals()[name](spark, folder)
+    df = globals()[argv[1]](spark, *argv[2:])
     df.show(50, truncate=60)
 
 

@@ -61,21 +61,22 @@ def clean_countries(countries: DataFrame) -> DataFrame:
     ])
 
 
-def latest_products(reviews: DataFrame) -> DataFrame:
-    """Each product's attributes from its newest review within ``reviews``.
+def product_order() -> list[Column]:
+    """Order of a product's versions within a batch: the newest, then the smallest attributes."""
+    return [F.col("review_date").desc_nulls_last(), F.col("product_parent").asc_nulls_last(),
+            F.col("product_title").asc_nulls_last(), F.col("category_code").asc_nulls_last()]
+
+
+def latest_products(reviews: DataFrame, dated: bool = False) -> DataFrame:
+    """Each product's attributes from its newest review within ``reviews``, with its date if ``dated``.
 
     Ties on the date fall to the smallest parent, title and category.
     """
     rows = (reviews.where(F.col("product_id").isNotNull())
             .select("product_id", "product_parent", "product_title",
                     F.col("product_category").alias("category_code"), "review_date"))
-    picked = keep_first(rows, ["product_id"], [
-        F.col("review_date").desc_nulls_last(),
-        F.col("product_parent").asc_nulls_last(),
-        F.col("product_title").asc_nulls_last(),
-        F.col("category_code").asc_nulls_last(),
-    ])
-    return picked.select("product_id", "product_parent", "product_title", "category_code")
+    picked = keep_first(rows, ["product_id"], product_order())
+    return picked if dated else picked.drop("review_date")
 
 
 def unknown_marketplaces(marketplaces: DataFrame, countries: DataFrame) -> DataFrame:

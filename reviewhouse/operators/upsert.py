@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.mart import facts_on_dates, product_rating_day
-from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.operators.staging import (
     category_name,
+    keep_first,
     keep_latest_review,
     placeholder_countries,
+    product_order,
 )
 from reviewhouse.sources.schemas import DIM_COUNTRY_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS, MART_COLUMNS
 
@@ -36,7 +37,7 @@ def upsert_reviews(fact: DataFrame, batch: DataFrame) -> DataFrame:
     right when a late part of a batch arrives after it.
     """
     cols = FACT_COLUMNS + ["batch_id"]
-    ids = broadcast_if_small(batch.select("review_id").distinct())
+    ids = batch.select("review_id").distinct()
     contested = fact.join(ids, "review_id", "left_semi").select(*cols).unionByName(batch.select(*cols))
     settled = fact.join(ids, "review_id", "left_anti").select(*cols)
     return settled.unionByName(keep_latest_review(contested))
@@ -49,8 +50,15 @@ def upsert_customers(dim: DataFrame, batch_customers: DataFrame) -> DataFrame:
 
 
 def upsert_products(dim: DataFrame, batch_products: DataFrame) -> DataFrame:
-    """Replace or add products by id with the batch's newest attributes."""
-    return upsert(dim.select(*DIM_PRODUCT_COLUMNS), batch_products.select(*DIM_PRODUCT_COLUMNS), "product_id")
+    """Replace or add products by id with the batch's newest attributes.
+
+    Both sides carry the ``batch_id`` and ``review_date`` of the attributes.
+    The highest batch wins, so a late part of an earlier batch changes only
+    products that no later batch has described.
+    """
+    cols = [*DIM_PRODUCT_COLUMNS, "batch_id", "review_date"]
+    return keep_first(dim.select(*cols).unionByName(batch_products.select(*cols)), ["product_id"],
+                      [F.col("batch_id").desc(), *product_order()])
 
 
 def upsert_categories(dim: DataFrame, batch_categories: DataFrame) -> DataFrame:

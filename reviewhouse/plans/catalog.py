@@ -59,13 +59,17 @@ def replace_table(df: DataFrame, table: str) -> None:
 def create_warehouse(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
     """Create the warehouse at ``root`` and register its namespaces and tables.
 
-    Existing namespaces are kept unless ``reset`` is set, which drops them
-    (catalog entries only; files under ``root`` are left in place) before
-    creating them again. The calendar and rating dimensions are (re)filled.
+    Existing tables are kept unless ``reset`` is set, which drops the
+    warehouse's own tables and views (catalog entries only; files under ``root``
+    are left in place) before creating them again. Other tables in these
+    namespaces stay. The calendar and rating dimensions are (re)filled.
     """
     if reset:
-        for ns in NAMESPACES:
-            spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
+        for table in [f"stg.{entity}" for entity in STAGING_SCHEMAS] + ["dds.dim_rating", "dds.dim_calendar"]:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        for view in ["dds.fct_review", *(f"dds.{name}" for name in DIMENSION_SCHEMAS), "dm.product_rating_day",
+                     "etl.check_dq"]:
+            spark.sql(f"DROP VIEW IF EXISTS {view}")
     wh = Warehouse(spark, root, publish_catalog=True)
     for ns in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
@@ -84,7 +88,7 @@ def create_warehouse(spark: SparkSession, root: str, reset: bool = False) -> War
 
 def _fact_view_sql(wh: Warehouse) -> str:
     cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS + ["batch_id"])
-    base_unit, delta_units = wh._fact_layout(None)
+    base_unit, delta_units = wh._fact_layout()
     if base_unit is None and not delta_units:
         return _empty_select(T.StructType([f for f in FACT_TABLE_SCHEMA.fields if f.name in FACT_COLUMNS]))
     order = ", ".join(c._jc.toString() for c in review_order(by_batch=True))
@@ -110,7 +114,8 @@ def publish(wh: Warehouse) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW dds.fct_review AS {_fact_view_sql(wh)}")
     for name, schema in DIMENSION_SCHEMAS.items():
         units = wh._units("dds", name)
-        body = (f"SELECT * FROM parquet.`{wh.path('dds', name, f'load={units[-1]}')}`" if units
+        cols = ", ".join(f"`{c}`" for c in schema.names)
+        body = (f"SELECT {cols} FROM parquet.`{wh.path('dds', name, f'load={units[-1]}')}`" if units
                 else _empty_select(schema))
         spark.sql(f"CREATE OR REPLACE VIEW dds.{name} AS {body}")
     mart_cols = ", ".join(f"`{f.name}`" for f in MART_TABLE_SCHEMA.fields if f.name != "year")

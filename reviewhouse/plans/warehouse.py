@@ -9,39 +9,40 @@ Layout under a warehouse root folder::
     dds/dim_rating/, dds/dim_calendar/   fixed dimensions
     dm/product_rating_day/year=Y/  the daily ratings mart
     etl/check_dq/batch_id=B/       quality-log rows of batch B
-    _work/load=L/                  per-unit scratch: touched days, merged rows
-
-A load unit is one landing batch (or, in a stream, the part of a batch that
-arrived in one micro-batch); units are numbered in load order, by batch id
-unless the caller names them.
-
-Plain Parquet has no transactions, so each batch is made repeatable instead.
-The fact is kept merge-on-read: a load writes only its own rows as a new
-delta, and readers resolve each review id to its row from the highest batch
-(ties by the batch's own order) by combining the latest compacted base with
-the deltas after it. Loading a batch therefore writes O(batch) data, not
-O(fact); every ``compact_every`` loads the resolved fact is written as a new
-base. The days a batch touches are saved before its delta is written, mart
-partitions are rebuilt in scratch and swapped in with dynamic partition
-overwrite, dimensions get a new snapshot per load, and a batch is marked done
-at the end. A rerun after a stop resumes from what was completed; replaying a
-finished batch changes nothing.
+    _work/load=L/                  per-load scratch: touched days, merged mart rows
+    _loads/                        one marker per load started, one per load finished
+
+Every attempt to load rows gets the next load number, whatever its batch. A
+batch is loaded again, whole, when more of its rows have landed; content that
+has been loaded before changes nothing.
+
+Plain Parquet has no transactions, so loads are made repeatable instead, and
+no table depends on the order of loads. The fact is kept merge-on-read: a load
+writes only its own rows as a new delta, and readers resolve each review id to
+its row from the highest batch (ties by the batch's own order) by combining
+the latest compacted base with the deltas after it; every ``compact_every``
+loads the resolved fact is written as a new base. Products keep the batch and
+date they were taken from. The days a load touches are saved before its delta
+is written, and their mart rows are always recomputed from the current fact,
+then swapped in with dynamic partition overwrite. After a stop, the next load
+finishes an interrupted swap and takes over the days the stopped one touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewhouse.operators import quality as Q
 from reviewhouse.operators import upsert as U
 from reviewhouse.operators.generated import calendar_dimension, rating_dimension
-from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.operators.staging import (
     clean_countries,
     distinct_customers,
@@ -85,7 +86,7 @@ def stage_batch(reviews: DataFrame, countries: DataFrame | None = None) -> dict[
     return {
         "review": reviews,
         "customer": distinct_customers(reviews),
-        "product": latest_products(reviews),
+        "product": latest_products(reviews, dated=True),
         "product_category": product_categories(reviews),
         "marketplace": distinct_marketplaces(reviews),
         "country": country,
@@ -162,27 +163,25 @@ class Warehouse:
         """The current review fact (13 columns, plus the loading ``batch_id`` when asked)."""
         return self._fact_with_year().select(*(FACT_STORED if with_batch else FACT_COLUMNS))
 
-    def _fact_layout(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest complete base below ``before`` and the complete deltas after it."""
+    def _fact_layout(self) -> tuple[int | None, list[int]]:
+        """The newest complete base and the complete deltas after it."""
         bases, deltas = [], []
         for sub in storage.list_subfolders(self.spark, self.fact_path):
             kind, _, value = sub.partition("=")
             if kind in ("base", "load") and storage.is_complete(self.spark, f"{self.fact_path}/{sub}"):
-                unit = int(value)
-                if before is None or unit < before:
-                    (bases if kind == "base" else deltas).append(unit)
+                (bases if kind == "base" else deltas).append(int(value))
         base = max(bases) if bases else None
         return base, sorted(u for u in deltas if base is None or u > base)
 
-    def _fact_with_year(self, before: int | None = None) -> DataFrame:
-        """The fact resolved from the latest base and later deltas (units below ``before``).
+    def _fact_with_year(self) -> DataFrame:
+        """The fact resolved from the latest base and later deltas.
 
         Base rows whose id has no newer delta row are final; they are found
-        with an anti join against the delta ids (broadcast when the deltas
-        since the last compaction are small), so the base is read without a
-        shuffle. Only the contested ids are resolved with a window.
+        with an anti join against the delta ids, which Spark broadcasts when
+        their measured size allows. Only the contested ids are resolved with a
+        window.
         """
-        base_unit, delta_units = self._fact_layout(before)
+        base_unit, delta_units = self._fact_layout()
         base = None
         if base_unit is not None:
             base = (self.spark.read.schema(FACT_TABLE_SCHEMA)
@@ -195,7 +194,7 @@ class Warehouse:
                   .select(*FACT_TABLE_SCHEMA.names))
         if base is None:
             return keep_latest_review(deltas)
-        ids = broadcast_if_small(deltas.select("review_id").distinct())
+        ids = deltas.select("review_id").distinct()
         settled = base.join(ids, "review_id", "left_anti")
         contested = base.join(ids, "review_id", "left_semi").unionByName(deltas)
         return settled.unionByName(keep_latest_review(contested))
@@ -205,14 +204,12 @@ class Warehouse:
 
         The first load is compacted at once; later loads compact after
         ``compact_every`` deltas, so the full rewrite is paid once per that
-        many batches. Between compactions, reads resolve
-        base and deltas with a broadcast of the delta ids when they are small
-        enough, and with one shuffle on the review id otherwise.
+        many batches.
         """
         out = f"{self.fact_path}/base={unit}"
         if storage.is_complete(self.spark, out):
             return
-        resolved = self._fact_with_year(before=unit + 1)
+        resolved = self._fact_with_year()
         (_sorted_for_write(resolved, "review_year", "review_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("review_year").parquet(out))
 
@@ -233,14 +230,19 @@ class Warehouse:
                 found.append(int(sub.split("=", 1)[1]))
         return sorted(found)
 
-    def dimension(self, name: str, before: int | None = None) -> DataFrame:
-        """Latest snapshot of a dimension (written by a unit below ``before`` when given)."""
-        units = [u for u in self._units("dds", name) if before is None or u < before]
+    def dimension(self, name: str) -> DataFrame:
+        """The current rows of a dimension."""
+        return self._snapshot(name).drop("batch_id", "review_date")
+
+    def _snapshot(self, name: str) -> DataFrame:
+        """Latest snapshot of a dimension; products with the batch and date they come from."""
+        units = self._units("dds", name)
         if units:
             return self.spark.read.parquet(self.path("dds", name, f"load={units[-1]}"))
         schemas = {
             "dim_customer": "customer_id bigint",
-            "dim_product": "product_id string, product_parent bigint, product_title string, category_code string",
+            "dim_product": "product_id string, product_parent bigint, product_title string, category_code string, "
+                           "batch_id int, review_date date",
             "dim_product_category": "category_code string, category_name string",
             "dim_country": "country_code string, country_name string, continent_code string, continent_name string",
         }
@@ -276,70 +278,91 @@ class Warehouse:
             t["stg.review"] = self.staged("review")
         return t
 
-    def is_loaded(self, unit: int) -> bool:
-        return storage.exists(self.spark, self.work(unit, "_DONE"))
-
-    def has_countries(self, before: int) -> bool:
-        """True when a unit before ``before`` loaded the country list."""
-        return any(u < before for u in self._units("_countries"))
+    def has_countries(self) -> bool:
+        """True when a load brought the country list."""
+        return bool(self._units("_countries"))
+
+    def _ledger(self) -> tuple[set[str], list[int], int]:
+        """Contents loaded so far, loads stopped since the last finished one, and the next load number."""
+        started, finished = [0], {0: ""}
+        for name in storage.list_files(self.spark, self.path("_loads")):
+            unit, _, content = name.partition(".")
+            if content == "started":
+                started.append(int(unit))
+            else:
+                finished[int(unit)] = content
+        return set(finished.values()), sorted(u for u in started if u > max(finished)), max(started) + 1
+
+    def holds(self, batch_id: int, content: str) -> bool:
+        """True when the batch has been loaded with exactly this content."""
+        return f"{batch_id}.{content}" in self._ledger()[0]
 
     # ----- loading ---------------------------------------------------------------
     def load_batch(self, batch_id: int, reviews: DataFrame | None = None, countries: DataFrame | None = None,
                    checks: DataFrame | list[dict] | None = None, run_ts: dt.datetime | None = None,
-                   load_id: int | None = None) -> None:
+                   content: str | None = None, part: str | None = None) -> None:
         """Load one batch: stage, upsert fact and dimensions, refresh the mart, log checks.
 
-        Either input may be absent; with neither, nothing happens. ``load_id``
-        names the load unit (the batch id by default); steps that already
-        completed for the unit (per its scratch folder) are reused.
+        Either input may be absent; with neither, nothing happens. ``content``
+        is the batch's entry of :func:`landed_contents`, if already known.
+        ``reviews`` are all landed rows of the batch, or, where ``part`` names
+        the delivery, rows that add to the parts loaded before. Reviews that
+        were loaded before, without a country list, are skipped.
         """
         if reviews is None and countries is None:
             return
-        unit = batch_id if load_id is None else load_id
-        self.create()
-        run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if reviews is None:
             reviews = self.spark.createDataFrame([], REVIEW_SCHEMA)
-        self._stage(batch_id, reviews, countries)
+        if content is None:
+            content = landed_contents(reviews, F.lit(batch_id)).get(batch_id, "empty")
+        entry = f"{batch_id}.{content}" + (f".{part}" if part else "")
+        loaded, stopped, unit = self._ledger()
+        if entry in loaded and countries is None:
+            return
+        self.create()
+        run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+        storage.write_marker(self.spark, self.path("_loads", f"{unit}.started"))
+        self._stage(reviews, countries)
         batch = self.staged("review")
         batch_fact = keep_latest_review(fact_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("int"))))
-        touched = self._record_touched(unit, batch_fact)
-        self._upsert_fact(unit, batch_fact, touched)
+        for u in stopped:
+            self._finish_swap(u)
+        touched = self._record_touched(unit, batch_fact, stopped)
+        self._upsert_fact(unit, batch_fact)
         # Dimensions and the mart depend only on the staged sets and the fact: load them side by side.
-        run_together([lambda: self._upsert_dimensions(unit, countries is not None),
+        run_together([lambda: self._upsert_dimensions(unit, batch_id, countries is not None),
                       lambda: self._refresh_mart(unit, touched)])
         if countries is not None:
             storage.write_marker(self.spark, self.path("_countries", f"load={unit}", "_SUCCESS"))
-        if checks is not None:
-            self._log_checks(batch_id, unit, checks, run_ts)
-        storage.write_marker(self.spark, self.work(unit, "_DONE"), str(unit))
+        if checks is not None and entry not in loaded:
+            self._log_checks(batch_id, unit, checks, run_ts, stopped, adds=part is not None)
+        storage.write_marker(self.spark, self.path("_loads", f"{unit}.{entry}"))
         if self.publish_catalog:
             from reviewhouse.plans.catalog import publish
 
             publish(self)
 
-    def _stage(self, batch_id: int, reviews: DataFrame, countries: DataFrame | None) -> None:
+    def _stage(self, reviews: DataFrame, countries: DataFrame | None) -> None:
         """Replace all six staging tables with this batch's sets (truncate and load)."""
         run_together([
             (lambda df=df, entity=entity: df.write.mode("overwrite").parquet(self.path("stg", entity)))
             for entity, df in stage_batch(reviews, countries).items()])
 
-    def _record_touched(self, unit: int, batch_fact: DataFrame) -> DataFrame:
-        """Save the days and years this batch touches, before its rows are written.
+    def _record_touched(self, unit: int, batch_fact: DataFrame, stopped: list[int]) -> DataFrame:
+        """Save the days and years this load must refresh, before its rows are written.
 
-        Touched are the days of the batch's kept rows and the current days of
-        the rows they replace. A retry reuses the saved list, since the old
-        days cannot be told apart from new ones once the batch is written.
+        These are the days of the batch's kept rows, the current days of the
+        rows they replace, and the days that stopped loads left to refresh.
         """
         out = self.work(unit, "touched")
-        if not storage.is_complete(self.spark, out):
-            ids = batch_fact.select("review_id")
-            old = (self._fact_with_year(before=unit).select("review_id", "review_date", "review_year")
-                   .join(ids, "review_id", "left_semi"))
-            new = batch_fact.select("review_id", "review_date", F.year("review_date").alias("review_year"))
-            touched = (old.unionByName(new).select(F.col("review_date").alias("cdate"), "review_year")
-                       .distinct())
-            touched.coalesce(1).write.mode("overwrite").parquet(out)
+        old = (self._fact_with_year().select("review_id", "review_date")
+               .join(batch_fact.select("review_id"), "review_id", "left_semi"))
+        days = old.select("review_date").unionByName(batch_fact.select("review_date"))
+        touched = days.select(F.col("review_date").alias("cdate"), F.year("review_date").alias("review_year"))
+        for u in stopped:
+            if storage.is_complete(self.spark, self.work(u, "touched")):
+                touched = touched.unionByName(self.spark.read.parquet(self.work(u, "touched")))
+        touched.distinct().coalesce(1).write.mode("overwrite").parquet(out)
         return self.spark.read.parquet(out)
 
     @staticmethod
@@ -372,28 +395,25 @@ class Warehouse:
                 name = "__HIVE_DEFAULT_PARTITION__" if y is None else str(y)
                 empty.write.mode("overwrite").parquet(f"{target}/{part}={name}")
 
-    def _upsert_fact(self, unit: int, batch_fact: DataFrame, touched: DataFrame) -> None:
-        """Write the batch's kept rows as this unit's delta; compact every few loads.
-
-        A rerun of the unit overwrites its own delta with the same rows.
-        """
+    def _upsert_fact(self, unit: int, batch_fact: DataFrame) -> None:
+        """Write the batch's kept rows as this load's delta; compact every few loads."""
         out = f"{self.fact_path}/load={unit}"
         rows = batch_fact.select(*FACT_STORED).withColumn("review_year", F.year("review_date"))
         (_sorted_for_write(rows, "review_year", "review_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("review_year").parquet(out))
-        base_unit, delta_units = self._fact_layout(before=unit + 1)
+        base_unit, delta_units = self._fact_layout()
         # The first load becomes the base at once (it is usually the bulk of the data),
         # so later loads resolve against it with small id sets.
         if base_unit is None or len(delta_units) >= self.compact_every:
             self.compact(unit)
 
-    def _upsert_dimensions(self, unit: int, with_countries: bool) -> None:
+    def _upsert_dimensions(self, unit: int, batch_id: int, with_countries: bool) -> None:
         """Write this batch's snapshot of the four dimensions from the previous ones."""
         staged = {e: self.staged(e) for e in STAGED_ENTITIES}
-        prev = {name: self.dimension(name, before=unit) for name in DIMENSIONS}
+        prev = {name: self._snapshot(name) for name in DIMENSIONS}
 
         customers = U.upsert_customers(prev["dim_customer"], staged["customer"])
-        products = U.upsert_products(prev["dim_product"], staged["product"])
+        products = U.upsert_products(prev["dim_product"], staged["product"].withColumn("batch_id", F.lit(batch_id)))
         categories = U.upsert_categories(prev["dim_product_category"], staged["product_category"])
         countries = U.upsert_countries(prev["dim_country"], staged["country"] if with_countries else None,
                                        staged["marketplace"])
@@ -406,39 +426,60 @@ class Warehouse:
     def _refresh_mart(self, unit: int, touched: DataFrame) -> None:
         """Recompute the touched days from the whole fact; other days stay as they are."""
         days = touched.select("cdate").where(F.col("cdate").isNotNull()).distinct()
-        years, _ = self._years(days.select(F.year("cdate").alias("y")), "y")
-        scratch = self.work(unit, "mart")
-        if not storage.is_complete(self.spark, scratch):
-            fact = self._fact_with_year(before=unit + 1).where(self._in_years("review_year", years, False))
-            mart = self._mart_with_year().where(self._in_years("year", years, False))
-            refreshed = U.refresh_rating_mart(mart, fact, days)
-            merged = refreshed.withColumn("year", F.year("cdate"))
-            (_sorted_for_write(merged, "year", "cdate").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("year").parquet(scratch))
-        self._overwrite_partitions(scratch, self.mart_path, "year", years, False, self.spark.read.parquet(scratch))
-
-    def _log_checks(self, batch_id: int, unit: int, checks: DataFrame | list[dict], run_ts: dt.datetime) -> None:
-        """Append this batch's non-zero findings to the quality log (replacing a rerun's)."""
-        declared = declared_checks(checks)
-        tables = self.tables()
-        findings = Q.run_checks(declared, tables).where(F.col("row_number") > 0)
+        years, _ = self._years(touched.where(F.col("cdate").isNotNull()), "review_year")
+        fact = self._fact_with_year().where(self._in_years("review_year", years, False))
+        mart = self._mart_with_year().where(self._in_years("year", years, False))
+        merged = U.refresh_rating_mart(mart, fact, days).withColumn("year", F.year("cdate"))
+        (_sorted_for_write(merged, "year", "cdate").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("year").parquet(self.work(unit, "mart")))
+        self._swap_mart(unit, years)
+
+    def _swap_mart(self, unit: int, years: list[int]) -> None:
+        scratch = self.spark.read.schema(MART_TABLE_SCHEMA).parquet(self.work(unit, "mart"))
+        self._overwrite_partitions(self.work(unit, "mart"), self.mart_path, "year", years, False, scratch)
+
+    def _finish_swap(self, unit: int) -> None:
+        """Repeat the last step of a stopped load's mart refresh, which may have been cut off halfway."""
+        if storage.is_complete(self.spark, self.work(unit, "mart")):
+            touched = self.spark.read.parquet(self.work(unit, "touched"))
+            self._swap_mart(unit, self._years(touched, "review_year")[0])
+
+    def _log_checks(self, batch_id: int, unit: int, checks: DataFrame | list[dict], run_ts: dt.datetime,
+                    stopped: list[int], adds: bool) -> None:
+        """Write the batch's non-zero findings to the quality log, in place of its earlier ones.
+
+        A finding keeps its id. Where the staged rows add to earlier parts of
+        the batch (``adds``), so do the counts taken on them; the log as it was
+        before is saved first, so that a repeat after a stop adds them once.
+        The findings are one row per declared check.
+        """
         log = self.quality_log()
-        base = log.where(F.col("batch_id") < batch_id).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        # One row per declared check: numbering them needs no partitioning.
-        rows = (findings.withColumn("_r", F.row_number().over(Window.orderBy("check_id")))
-            .select(
-                (base + F.col("_r")).cast("bigint").alias("id"),
-                F.lit(batch_id).cast("int").alias("batch_id"),
-                F.col("check_id").cast("int"),
-                F.lit(run_ts).cast("timestamp").alias("cdate"),
-                F.col("check_type").cast("smallint"),
-                "check_name", "query",
-                F.to_json(F.struct("check_type", "table_name", "column_name", "ref_table", "ref_column")).alias("param"),
-                "row_number"))
-        scratch = self.work(unit, "check_dq")
-        rows.coalesce(1).write.mode("overwrite").parquet(scratch)
-        (self.spark.read.parquet(scratch).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log_path))
+        earlier = log.where(F.col("batch_id") == batch_id)
+        if adds:
+            saved = [p for p in (self.work(u, f"log_of_{batch_id}") for u in stopped)
+                     if storage.is_complete(self.spark, p)]
+            if saved:
+                earlier = self.spark.read.parquet(saved[0])
+            earlier.coalesce(1).write.mode("overwrite").parquet(self.work(unit, f"log_of_{batch_id}"))
+        known = {r["check_id"]: r for r in earlier.collect()}
+        last_id = log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        rows = []
+        for f in sorted(Q.run_checks(declared_checks(checks), self.tables()).collect(), key=lambda f: f["check_id"]):
+            before = known.get(f["check_id"])
+            count = f["row_number"]
+            if adds and before and f["table_name"].startswith("stg."):
+                count += before["row_number"]
+            if not count:
+                continue
+            if not before:
+                last_id += 1
+            param = {k: f[k] for k in ("check_type", "table_name", "column_name", "ref_table", "ref_column")
+                     if f[k] is not None}
+            rows.append((before["id"] if before else last_id, batch_id, f["check_id"], run_ts, f["check_type"],
+                         f["check_name"], f["query"], json.dumps(param, ensure_ascii=False), count))
+        found = self.spark.createDataFrame(rows, QUALITY_LOG_SCHEMA).coalesce(1)
+        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.log_path))
 
 
 def declared_checks(checks: DataFrame | list[dict]) -> list[dict]:
@@ -448,26 +489,66 @@ def declared_checks(checks: DataFrame | list[dict]) -> list[dict]:
     return [r.asDict() for r in Q.unique_checks(checks).collect()]
 
 
-def batch_ids(reviews: DataFrame) -> list[int]:
-    """Landing batch numbers present in ``reviews``, in load order (a short list)."""
-    return sorted(r[0] for r in reviews.select("batch_id").distinct().collect() if r[0] is not None)
+def batch_number() -> Column:
+    """The batch of a landed row; rows of a feed without numbers form batch 0."""
+    return F.coalesce("batch_id", F.lit(0))
+
+
+def rows_of_batch(batch_id: int) -> Column:
+    """Condition for the landed rows of a batch, in a form that reaches the Parquet reader."""
+    same = F.col("batch_id") == batch_id
+    return same if batch_id else same | F.col("batch_id").isNull()
+
+
+def landed_contents(reviews: DataFrame, number: Column) -> dict[int, str]:
+    """Per batch ``number``, the count and a digest of its landed rows (one entry per batch).
+
+    The digest reads no long text: rows that land later always change the count.
+    """
+    narrow = [c for c in reviews.columns if c not in ("product_title", "review_headline", "review_body")]
+    found = reviews.groupBy(number.alias("number")).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*narrow).cast("decimal(28,0)")).alias("digest"))
+    return {r["number"]: f"{r['n']}.{r['digest']}" for r in found.collect()}
 
 
 def load_review_batches(warehouse: Warehouse, reviews: DataFrame, countries: DataFrame | None,
-                        checks: DataFrame | None, run_ts: dt.datetime | None = None,
-                        replay: bool = False) -> Warehouse:
-    """Load every landing batch in order; the country list goes with the first batch.
+                        checks: DataFrame | None, run_ts: dt.datetime | None = None) -> Warehouse:
+    """Load every landing batch in order; the country list goes with the first load.
+
+    Batches that the warehouse holds are skipped, so a stopped run resumes
+    where it stopped; a batch of which more rows have landed since is loaded
+    again. Rows without a batch number form batch 0.
+    """
+    return _load_changed(warehouse, reviews, batch_number(), rows_of_batch, countries, checks, run_ts)
+
+
+def load_monthly_feed(warehouse: Warehouse, reviews: DataFrame, countries: DataFrame | None,
+                      checks: DataFrame | None, run_ts: dt.datetime | None = None) -> Warehouse:
+    """Load a feed without batch numbers: the rows that landed in one UTC month are one batch.
 
-    Batches already marked done are skipped unless ``replay`` is set, so a
-    stopped run resumes where it stopped.
+    Batches are numbered ``yyyymm``; rows without an arrival time form batch 0.
     """
+    def rows_of_month(month: int) -> Column:
+        if not month:
+            return F.col("landed_at").isNull()
+        year, number = divmod(month, 100)
+        start, end = dt.date(year, number, 1), dt.date(year + number // 12, number % 12 + 1, 1)
+        return ((F.col("landed_at") >= F.lit(f"{start} 00:00:00 UTC").cast("timestamp"))
+                & (F.col("landed_at") < F.lit(f"{end} 00:00:00 UTC").cast("timestamp")))
+
+    arrived = F.to_utc_timestamp("landed_at", F.current_timezone())
+    month = F.coalesce(F.year(arrived) * 100 + F.month(arrived), F.lit(0))
+    return _load_changed(warehouse, reviews, month, rows_of_month, countries, checks, run_ts)
+
+
+def _load_changed(warehouse: Warehouse, reviews: DataFrame, number: Column, rows_of: Callable[[int], Column],
+                  countries: DataFrame | None, checks: DataFrame | None, run_ts: dt.datetime | None) -> Warehouse:
+    """Load, in order of ``number``, the batches whose landed rows the warehouse doesn't hold yet."""
     warehouse.create()
-    ids = batch_ids(reviews)
     if checks is not None:
         checks = declared_checks(checks)
-    for i, b in enumerate(ids):
-        if warehouse.is_loaded(b) and not replay:
-            continue
-        warehouse.load_batch(b, reviews.where(F.col("batch_id") == b), countries if i == 0 else None,
-                             checks, run_ts)
+    for b, content in sorted(landed_contents(reviews, number).items()):
+        if not warehouse.holds(b, content):
+            warehouse.load_batch(b, reviews.where(rows_of(b)), None if warehouse.has_countries() else countries,
+                                 checks, run_ts, content)
     return warehouse

@@ -8,9 +8,11 @@ file twice and landing files are never deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from reviewhouse.sources import storage
 from reviewhouse.sources.landing import conform_reviews
+from reviewhouse.sources.schemas import REVIEW_SCHEMA
 
 
 def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,8 +20,8 @@ def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
     ``landing`` is a folder of review files or a single file (then its folder
     is watched for files of that name). A file stream needs its schema up
-    front; it is taken from the files already landed, and the staging casts
-    are applied to the streamed rows.
+    front: all columns of the files already landed, and the staging columns
+    that none of them has, since a later file may.
     """
     fs, path = storage._fs_and_path(spark, landing)
     reader = spark.readStream
@@ -28,7 +30,9 @@ def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
         reader = reader.option("pathGlobFilter", path.getName())
     else:
         folder = landing
-    schema = spark.read.parquet(landing).schema
+    landed = spark.read.option("mergeSchema", "true").parquet(landing).schema
+    schema = T.StructType([REVIEW_SCHEMA[f.name] if f.name == "product_category" else f for f in landed.fields]
+                          + [f for f in REVIEW_SCHEMA.fields if f.name not in landed.names])
     reader = reader.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -1,10 +1,11 @@
 """Continuous warehouse loading: each micro-batch of landed files is loaded batch by batch.
 
 Inside a micro-batch the landing batches it holds are applied in batch order,
-each as one unit through :meth:`Warehouse.load_batch`, with no lateness bound:
-an old review still updates its day and a correction still moves it. A unit
-is named after the micro-batch and the landing batch, so when Spark replays a
-micro-batch after a failure the same units resume from their saved steps.
+each through :meth:`Warehouse.load_batch`, with no lateness bound: an old
+review still updates its day and a correction still moves it. A landing batch
+may arrive over several micro-batches; the tables end as if it had come in one.
+When Spark replays a micro-batch after a failure, the parts of it that were
+loaded are skipped.
 """
 
 from __future__ import annotations
@@ -14,22 +15,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.plans.warehouse import Warehouse, batch_ids, declared_checks
+from reviewhouse.plans.warehouse import (
+    Warehouse,
+    batch_number,
+    declared_checks,
+    landed_contents,
+    rows_of_batch,
+)
 from reviewhouse.streaming.landing_stream import review_stream
 from reviewhouse.streaming.monitoring import latest_epoch_folder
 
-# Load units of one micro-batch are numbered below this stride.
-UNIT_STRIDE = 1_000_000
-
-
 def load_micro_batch(warehouse: Warehouse, rows: DataFrame, epoch_id: int, countries: DataFrame | None,
                      checks: list[dict] | None, run_ts: dt.datetime | None = None) -> None:
     """Load the landing batches of one micro-batch in batch order."""
-    for b in batch_ids(rows):
-        unit = (epoch_id + 1) * UNIT_STRIDE + b
-        first = countries is not None and not warehouse.has_countries(before=unit)
-        warehouse.load_batch(b, rows.where(F.col("batch_id") == b), countries if first else None, checks,
-                             run_ts, load_id=unit)
+    for b, content in sorted(landed_contents(rows, batch_number()).items()):
+        warehouse.load_batch(b, rows.where(rows_of_batch(b)), None if warehouse.has_countries() else countries,
+                             checks, run_ts, content, part=str(epoch_id))
 
 
 def load_new_files(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,

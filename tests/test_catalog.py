@@ -20,7 +20,7 @@ def test_catalog_tables_follow_the_loads(spark, small):
     assert spark.sql("SELECT count(*) FROM dds.dim_calendar").first()[0] == 10958
     wh.compact_every = 3
     load_review_batches(wh, reviews, read_countries(spark, area.countries), read_table(spark, area.quality_checks))
-    assert wh._fact_layout(None) == (1, [2, 3])
+    assert wh._fact_layout() == (1, [2, 3])
     assert spark_rows(spark.table("dds.fct_review")) == spark_rows(wh.fact())
     assert spark_rows(spark.table("dm.product_rating_day")) == spark_rows(wh.mart())
     assert spark_rows(spark.table("dds.dim_product")) == spark_rows(wh.dimension("dim_product"))

@@ -28,7 +28,7 @@ def test_operators_batch_by_batch(spark, small):
     fact = fact_rows(empty)
     mart = product_rating_day(fact)
     customers = distinct_customers(empty)
-    products = latest_products(empty)
+    products = latest_products(empty, dated=True).withColumn("batch_id", F.lit(0))
     categories = product_categories(empty).where("category_code IS NOT NULL")
     dim_countries = countries.limit(0)
     touched = batch_touched_dates(reviews).cache()
@@ -37,7 +37,7 @@ def test_operators_batch_by_batch(spark, small):
         fact = U.upsert_reviews(fact, keep_latest_review(fact_rows(batch))).cache()
         mart = U.refresh_rating_mart(mart, fact, touched.where(F.col("batch_id") == b)).cache()
         customers = U.upsert_customers(customers, distinct_customers(batch))
-        products = U.upsert_products(products, latest_products(batch))
+        products = U.upsert_products(products, latest_products(batch, dated=True).withColumn("batch_id", F.lit(b)))
         categories = U.upsert_categories(categories, product_categories(batch))
         dim_countries = U.upsert_countries(dim_countries, countries if b == 1 else None,
                                            distinct_marketplaces(batch))
@@ -45,6 +45,6 @@ def test_operators_batch_by_batch(spark, small):
     assert spark_rows(fact.drop("batch_id")) == spark_rows(final)
     assert spark_rows(mart) == spark_rows(product_rating_day(final))
     assert spark_rows(customers) == spark_rows(distinct_customers(reviews))
-    assert spark_rows(products) == spark_rows(current_products(reviews))
+    assert spark_rows(products.drop("batch_id", "review_date")) == spark_rows(current_products(reviews))
     assert spark_rows(categories) == spark_rows(product_categories(reviews))
     assert spark_rows(dim_countries) == spark_rows(countries_with_placeholders(countries, distinct_marketplaces(reviews)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.mart import product_rating_day
 from reviewhouse.operators.staging import current_fact
-from reviewhouse.plans.warehouse import Warehouse, load_review_batches
+from reviewhouse.plans.warehouse import Warehouse, declared_checks, load_monthly_feed, load_review_batches
 from reviewhouse.sources.landing import LandingArea, read_countries, read_reviews, read_table
 from reviewhouse.sources.schemas import COUNTRY_SCHEMA, REVIEW_SCHEMA
+from reviewhouse.streaming.warehouse_stream import load_micro_batch
 from tests.helpers import spark_rows
 
 D = dt.date
@@ -161,3 +162,71 @@ def test_incremental_load_equals_the_direct_end_state(spark, small):
                        (wh.dimension("dim_country"), ["country_code"]),
                        (wh.mart(), ["cdate", "product_id", "marketplace"])]:
         assert table.count() == table.select(*key).distinct().count()
+
+
+def loaded_tables(wh):
+    """Every table that a load changes, without the run times and ids of the log."""
+    log = wh.quality_log().select("batch_id", "check_id", "row_number")
+    return [spark_rows(t) for t in (wh.fact(), wh.mart(), wh.dimension("dim_product"), wh.dimension("dim_customer"),
+                                    wh.dimension("dim_country"), wh.dimension("dim_product_category"), log)]
+
+
+def test_late_rows_of_a_loaded_batch_are_loaded(spark, golden):
+    reviews, countries, checks = golden
+    late = reviews.where("review_id IN ('r2', 'r4')")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(wh, reviews.exceptAll(late), countries, checks)
+    assert wh.fact().count() == 5
+    load_review_batches(wh, reviews, countries, checks)
+    whole = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(whole, reviews, countries, checks)
+    # Batch 1 is checked again after batch 2, so its counts of whole tables differ.
+    assert loaded_tables(wh)[:-1] == loaded_tables(whole)[:-1]
+    assert spark_rows(wh.dimension("dim_product")) == [("p1", None, "Stale", "Gift_Card"),
+                                                       ("p2", None, "Case v2", "Luggage")]
+
+
+def test_replaying_an_earlier_batch_changes_nothing(spark, golden):
+    reviews, countries, checks = golden
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(wh, reviews, countries, checks)
+    before = loaded_tables(wh), spark_rows(wh.quality_log())
+    wh.load_batch(1, reviews.where("batch_id = 1"), countries, checks)
+    assert (loaded_tables(wh), spark_rows(wh.quality_log())) == before
+
+
+def test_a_feed_without_batch_numbers_is_loaded(spark, golden):
+    reviews, countries, checks = golden
+    feed = reviews.withColumn("batch_id", F.lit(None).cast("int"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(wh, feed, countries, checks)
+    assert {r[0]: r[1] for r in wh.fact().select("review_id", "customer_id").collect()} == {
+        "r1": 1, "r2": 2, "r3": 1, "r4": 3, "r5": 4, "r6": 2, "r7": 5}
+
+
+def test_a_monthly_feed_continues_its_warehouse(spark, golden):
+    reviews, countries, checks = golden
+    feed = (reviews.withColumn("landed_at", F.when(F.col("batch_id") == 1, F.lit("2015-12-31 23:59:59").cast("timestamp"))
+                               .otherwise(F.lit("2016-01-01 00:00:00").cast("timestamp")))
+            .withColumn("number", F.col("batch_id")).withColumn("batch_id", F.lit(None).cast("int")))
+    root = tempfile.mkdtemp(prefix="wh-")
+    load_monthly_feed(Warehouse(spark, root), feed.where("number = 1").drop("number"), countries, checks)
+    again = load_monthly_feed(Warehouse(spark, root), feed.drop("number"), countries, checks)
+    numbered = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(numbered, reviews, countries, checks)
+    assert loaded_tables(again)[:-1] == loaded_tables(numbered)[:-1]
+    assert {r[0] for r in again.quality_log().select("batch_id").collect()} == {201512, 201601}
+
+
+def test_a_batch_split_over_micro_batches_equals_the_whole(spark, golden):
+    reviews, countries, checks = golden
+    second = reviews.where("review_id IN ('r1', 'r4', 'r5') AND batch_id = 1")
+    declared = declared_checks(checks)
+    split = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_micro_batch(split, reviews.where("batch_id = 1").exceptAll(second), 0, countries, declared)
+    for _ in range(2):  # the second time stands for a repeat after a failure
+        load_micro_batch(split, second, 1, countries, declared)
+    load_micro_batch(split, reviews.where("batch_id = 2"), 2_147_483_648, countries, declared)
+    whole = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(whole, reviews, countries, checks)
+    assert loaded_tables(split) == loaded_tables(whole)
