@@ -64,8 +64,13 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return S.current_fact(_reviews(spark, folder))
 
 
+def _ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The current fact without its texts, for jobs that don't read them."""
+    return S.current_ratings(_reviews(spark, folder))
+
+
 def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_day(_fact(spark, folder))
+    return rating_day(_ratings(spark, folder))
 
 
 def _country_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,7 +389,7 @@ def product_title_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Rated count, mean stars and star histogram by verified flag, marketplace and category."""
-    return A.rating_breakdown(_fact(spark, folder))
+    return A.rating_breakdown(_ratings(spark, folder))
 
 
 def rating_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,37 +404,37 @@ def yearly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
     """Helpful and total votes per star rating."""
-    return A.rating_helpfulness(_fact(spark, folder), rating_dimension(spark))
+    return A.rating_helpfulness(_ratings(spark, folder), rating_dimension(spark))
 
 
 def reviewer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """Per reviewer: volume, breadth, mean stars, verified share and active period."""
-    return A.reviewer_behaviour(_fact(spark, folder))
+    return A.reviewer_behaviour(_ratings(spark, folder))
 
 
 def country_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per country and continent of the marketplace."""
-    return A.country_ratings(_fact(spark, folder), _country_dimension(spark, folder))
+    return A.country_ratings(_ratings(spark, folder), _country_dimension(spark, folder))
 
 
 def category_monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly reviews, ratings and verified share per category."""
-    return A.category_monthly_ratings(_fact(spark, folder))
+    return A.category_monthly_ratings(_ratings(spark, folder))
 
 
 def day_of_week_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews and ratings by ISO weekday of the review date."""
-    return A.day_of_week_ratings(_fact(spark, folder), calendar_dimension(spark))
+    return A.day_of_week_ratings(_ratings(spark, folder), calendar_dimension(spark))
 
 
 def verified_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: verified against unverified mean stars."""
-    return A.verified_rating_gap(_fact(spark, folder))
+    return A.verified_rating_gap(_ratings(spark, folder))
 
 
 def vine_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: paid-programme against ordinary mean stars."""
-    return A.vine_rating_gap(_fact(spark, folder))
+    return A.vine_rating_gap(_ratings(spark, folder))
 
 
 def product_cumulative_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,22 +449,22 @@ def product_rolling_30_day_ratings(spark: SparkSession, folder: str) -> DataFram
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most-rated products of each category."""
-    return A.top_products_per_category(_fact(spark, folder))
+    return A.top_products_per_category(_ratings(spark, folder))
 
 
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most prolific reviewers."""
-    return A.top_reviewers(_fact(spark, folder))
+    return A.top_reviewers(_ratings(spark, folder))
 
 
 def product_rating_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Spread of stars for products with at least twenty ratings."""
-    return A.product_rating_volatility(_fact(spark, folder))
+    return A.product_rating_volatility(_ratings(spark, folder))
 
 
 def review_burst_days(spark: SparkSession, folder: str) -> DataFrame:
     """Product days with an abnormal burst of reviews."""
-    return A.review_burst_days(_fact(spark, folder))
+    return A.review_burst_days(_ratings(spark, folder))
 
 
 def marketplace_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,17 +484,17 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct reviewers per category."""
-    return A.approx_distinct_reviewers(_fact(spark, folder))
+    return A.approx_distinct_reviewers(_ratings(spark, folder))
 
 
 def approx_helpful_votes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate helpful-vote percentiles per star rating."""
-    return A.approx_helpful_votes_quantiles(_fact(spark, folder))
+    return A.approx_helpful_votes_quantiles(_ratings(spark, folder))
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products drawing at least one per cent of all reviews."""
-    return A.frequent_products(_fact(spark, folder))
+    return A.frequent_products(_ratings(spark, folder))
 
 
 def sample_reviews_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,7 +504,7 @@ def sample_reviews_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def helpful_vote_ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of the helpful share of votes per star rating."""
-    return A.helpful_vote_ratio_histogram(_fact(spark, folder))
+    return A.helpful_vote_ratio_histogram(_ratings(spark, folder))
 
 
 def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -593,14 +598,14 @@ def reviewer_product_components(spark: SparkSession, folder: str) -> DataFrame:
     from reviewhouse.plans.graph import reviewer_product_components as components
 
     checkpoint_root(spark)
-    return components(_fact(spark, folder))
+    return components(_ratings(spark, folder))
 
 
 def co_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs reviewed by the same customers."""
     from reviewhouse.plans.graph import co_reviewed_products as pairs
 
-    return pairs(_fact(spark, folder))
+    return pairs(_ratings(spark, folder))
 
 
 def reviewer_trust_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -608,7 +613,7 @@ def reviewer_trust_scores(spark: SparkSession, folder: str) -> DataFrame:
     from reviewhouse.plans.graph import reviewer_trust_scores as trust
 
     checkpoint_root(spark)
-    return trust(_fact(spark, folder))
+    return trust(_ratings(spark, folder))
 
 
 def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:

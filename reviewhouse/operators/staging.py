@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from reviewhouse.sources.schemas import FACT_COLUMNS
 
 
+REVIEW_TEXTS = ["review_headline", "review_body"]
+
+
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys``: the first in ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -128,21 +131,23 @@ def fact_rows(reviews: DataFrame, keep_batch: bool = True) -> DataFrame:
     return reviews.where(F.col("review_id").isNotNull()).select(*cols)
 
 
-def review_order(by_batch: bool) -> list[Column]:
+def review_order(by_batch: bool, columns: list[str] = FACT_COLUMNS) -> list[Column]:
     """Total order deciding which row of a review id is kept.
 
     Highest batch first (when batches count), then the newest date, then the
-    smallest value of each fact column in table order, NULLs last.
+    smallest value of each other fact column among ``columns``, in table order,
+    NULLs last.
     """
     order = [F.col("batch_id").desc()] if by_batch else []
     order.append(F.col("review_date").desc_nulls_last())
-    order += [F.col(c).asc_nulls_last() for c in FACT_COLUMNS if c not in ("review_id", "review_date")]
+    order += [F.col(c).asc_nulls_last() for c in FACT_COLUMNS
+              if c in columns and c not in ("review_id", "review_date")]
     return order
 
 
 def keep_latest_review(rows: DataFrame, by_batch: bool = True) -> DataFrame:
     """One row per ``review_id`` of fact-shaped rows, by :func:`review_order`."""
-    return keep_first(rows, ["review_id"], review_order(by_batch))
+    return keep_first(rows, ["review_id"], review_order(by_batch, rows.columns))
 
 
 def review_facts(reviews: DataFrame) -> DataFrame:
@@ -150,6 +155,16 @@ def review_facts(reviews: DataFrame) -> DataFrame:
     return keep_latest_review(fact_rows(reviews, keep_batch=False), by_batch=False).select(*FACT_COLUMNS)
 
 
+def current_ratings(reviews: DataFrame) -> DataFrame:
+    """The current fact without headline and body, which are neither read nor shuffled.
+
+    The texts come last in the order that picks a review's row: rows still
+    tied before them agree in every other column, so any of them will do.
+    """
+    rows = fact_rows(reviews).drop(*REVIEW_TEXTS)
+    return keep_latest_review(rows).drop("batch_id")
+
+
 def current_fact(reviews: DataFrame, keep_batch: bool = False) -> DataFrame:
     """The review fact after applying every landed batch in order.
 
