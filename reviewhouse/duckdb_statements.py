@@ -2,7 +2,7 @@
 
 Each statement runs over the landing tables registered as views under their
 names (``reviews``, ``countries``, ``category_presets``, ``sentiment_lexicon``,
-``quality_checks``). The statements live beside the code they restate; this
+``quality_checks``, ``review_votes``). The statements live beside the code they restate; this
 module only names them. Jobs with approximate, random or time-stamped results
 have no statement.
 """
@@ -13,7 +13,9 @@ from reviewhouse.operators import staging as S
 from reviewhouse.operators.mart import rating_day_sql
 from reviewhouse.plans import analyses as A
 from reviewhouse.plans import batches as B
+from reviewhouse.plans import history as H
 from reviewhouse.plans import text as X
+from reviewhouse.streaming.reader_votes import READER_VOTES_SQL
 
 _REVIEWS_SQL = """
 SELECT marketplace, CAST(customer_id AS BIGINT) AS customer_id, review_id, product_id,
@@ -154,6 +156,10 @@ def statements() -> dict[str, str]:
         "category_preset_sizes": B.CATEGORY_PRESET_SIZES_SQL,
         "marketplace_spellings": B.MARKETPLACE_SPELLINGS_SQL,
         "product_title_variants": B.PRODUCT_TITLE_VARIANTS_SQL,
+        "product_history": H.PRODUCT_HISTORY_SQL,
+        "review_star_extract": H.REVIEW_STAR_EXTRACT_SQL,
+        "reviewer_retention": H.REVIEWER_RETENTION_SQL,
+        "stream_reader_votes": READER_VOTES_SQL,
         "rating_breakdown": A.RATING_BREAKDOWN_SQL,
         "rating_trend": A.RATING_TREND_SQL,
         "yearly_rating_trend": A.YEARLY_RATING_TREND_SQL,

@@ -28,6 +28,7 @@ from reviewhouse.operators.mart import facts_on_dates as select_facts_on_dates
 from reviewhouse.operators.mart import product_rating_day as rating_day
 from reviewhouse.plans import analyses as A
 from reviewhouse.plans import batches as B
+from reviewhouse.plans import history as H
 from reviewhouse.plans import text as X
 from reviewhouse.plans.warehouse import Warehouse, load_monthly_feed
 from reviewhouse.plans.warehouse import load_review_batches as load_batches
@@ -385,6 +386,27 @@ def product_title_variants(spark: SparkSession, folder: str) -> DataFrame:
     return B.product_title_variants(_reviews(spark, folder))
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each product's attributes across landing batches."""
+    return H.product_history(_reviews(spark, folder))
+
+
+def mart_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart rows that each landing batch inserts, updates or deletes."""
+    return H.mart_change_feed(_reviews(spark, folder))
+
+
+def review_star_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every review with its dimensions' attributes as one wide table, and return that table."""
+    reviews = _reviews(spark, folder)
+    categories = S.product_categories(reviews).where("category_code IS NOT NULL")
+    out = scratch_folder(spark, "review-extract")
+    H.review_star_extract(S.current_ratings(reviews), B.current_products(reviews), categories,
+                          _country_dimension(spark, folder), rating_dimension(spark),
+                          calendar_dimension(spark)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ----- analyses of the current fact and mart ------------------------------------------------
 
 def rating_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,6 +434,11 @@ def reviewer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     return A.reviewer_behaviour(_ratings(spark, folder))
 
 
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reviewers keep writing in the years after their first review."""
+    return H.reviewer_retention(_ratings(spark, folder))
+
+
 def country_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per country and continent of the marketplace."""
     return A.country_ratings(_ratings(spark, folder), _country_dimension(spark, folder))
@@ -591,6 +618,15 @@ def stream_late_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
                               scratch_folder(spark, "late-alerts"))
 
 
+def stream_reader_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Readers' votes per review, kept current from the streams of reviews and votes."""
+    from reviewhouse.streaming.reader_votes import reader_votes
+
+    area = _area(spark, folder)
+    return reader_votes(spark, area.reviews, area.review_votes, scratch_folder(spark, "stream-checkpoint"),
+                        scratch_folder(spark, "reader-votes"))
+
+
 # ----- graph and similarity -----------------------------------------------------------------
 
 def reviewer_product_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A landing area is a folder holding ``reviews.parquet`` (a file or a folder of
 files, possibly split into ``product_category=<x>`` sub-folders),
 ``countries.parquet`` or ``countries.json``, and the small control tables
-``category_presets``, ``sentiment_lexicon`` and ``quality_checks``.
+``category_presets``, ``sentiment_lexicon`` and ``quality_checks``. Readers' votes
+on reviews land in ``review_votes.parquet``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ class LandingArea:
     category_presets: str
     sentiment_lexicon: str
     quality_checks: str
+    review_votes: str
 
     @classmethod
     def at(cls, folder: str) -> "LandingArea":
@@ -37,6 +39,7 @@ class LandingArea:
             category_presets=f"{folder}/category_presets.parquet",
             sentiment_lexicon=f"{folder}/sentiment_lexicon.parquet",
             quality_checks=f"{folder}/quality_checks.parquet",
+            review_votes=f"{folder}/review_votes.parquet",
         )
 
 

@@ -15,25 +15,29 @@ from reviewhouse.sources.landing import conform_reviews
 from reviewhouse.sources.schemas import REVIEW_SCHEMA
 
 
-def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed review rows, cast to the staging types.
+def file_stream(spark: SparkSession, landing: str, schema: T.StructType | str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of Parquet files as they land.
 
-    ``landing`` is a folder of review files or a single file (then its folder
-    is watched for files of that name). A file stream needs its schema up
-    front: all columns of the files already landed, and the staging columns
-    that none of them has, since a later file may.
+    ``landing`` is a folder of files or a single file (then its folder is
+    watched for files of that name).
     """
     fs, path = storage._fs_and_path(spark, landing)
-    reader = spark.readStream
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.exists(path) and fs.getFileStatus(path).isFile():
-        folder = path.getParent().toString()
-        reader = reader.option("pathGlobFilter", path.getName())
-    else:
-        folder = landing
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    return reader.parquet(landing)
+
+
+def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed review rows, cast to the staging types.
+
+    A file stream needs its schema up front: all columns of the files already
+    landed, and the staging columns that none of them has, since a later file may.
+    """
     landed = spark.read.option("mergeSchema", "true").parquet(landing).schema
     schema = T.StructType([REVIEW_SCHEMA[f.name] if f.name == "product_category" else f for f in landed.fields]
                           + [f for f in REVIEW_SCHEMA.fields if f.name not in landed.names])
-    reader = reader.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform_reviews(reader.parquet(folder))
+    return conform_reviews(file_stream(spark, landing, schema, max_files_per_trigger))

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-LANDING_TABLES = ["reviews", "countries", "category_presets", "sentiment_lexicon", "quality_checks"]
+LANDING_TABLES = ["reviews", "countries", "category_presets", "sentiment_lexicon", "quality_checks", "review_votes"]
 
 
 def normalise(value):
