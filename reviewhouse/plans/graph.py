@@ -93,14 +93,15 @@ def co_reviewed_products(fact: DataFrame, max_reviews: int = 500, min_shared: in
                     .alias("jaccard")))
 
 
-def reviewer_trust_scores(fact: DataFrame, rounds: int = 10, tolerance: float = 1e-4,
+def reviewer_trust_scores(fact: DataFrame, rounds: int = 100, tolerance: float = 1e-4,
                           min_reviews: int = 1) -> DataFrame:
     """Trust per reviewer from agreement with trust-weighted product consensus.
 
     Each round, a product's consensus is the trust-weighted mean of its
     stars; a reviewer's error is the mean absolute distance of their stars
     from those consensus values, and trust is ``1 - error / 4`` (stars span
-    1 to 5). Rounds stop when no trust moves by more than ``tolerance``.
+    1 to 5). Rounds go on until no trust moves by more than ``tolerance``, which
+    usually takes about ten; scores that have not settled after ``rounds`` are an error.
     Returns ``customer_id, rated_reviews, mean_abs_error, trust_score,
     rounds``.
     """
@@ -131,6 +132,8 @@ def reviewer_trust_scores(fact: DataFrame, rounds: int = 10, tolerance: float =
         trust = trust.select("customer_id", "trust")
         if moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"trust scores still move by {moved} after {rounds} rounds")
     return (counts.where(F.col("rated_reviews") >= min_reviews).join(trust, "customer_id").join(errors, "customer_id")
             .select("customer_id", "rated_reviews", "mean_abs_error", F.col("trust").alias("trust_score"),
                     F.lit(done).alias("rounds")))

@@ -15,7 +15,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     Normalizer,
     OneHotEncoder,
@@ -79,22 +78,21 @@ def star_rating_from_text(fact: DataFrame, model_path: str | None = None) -> Dat
 
 
 def helpful_label() -> F.Column:
-    """1 when at least half of a review's votes call it helpful."""
-    return (F.col("helpful_votes") * 2 >= F.col("total_votes")).cast("double")
+    """1 when at least half of a review's votes call it helpful; NULL without votes or with impossible ones."""
+    voted = (F.col("total_votes") >= 1) & (F.col("helpful_votes") <= F.col("total_votes"))
+    return F.when(voted, (F.col("helpful_votes") * 2 >= F.col("total_votes")).cast("double"))
 
 
 def helpfulness_from_text(fact: DataFrame, model_path: str | None = None) -> DataFrame:
     """Probability that readers find a review helpful, from its text and star rating.
 
-    Reviews with at least one vote and no more helpful votes than votes are
-    labelled helpful when at least half of the votes say so. A logistic
-    regression on TF-IDF text features plus the one-hot star rating is
-    trained on reviews written before 2016 and applied to 2016-2024 reviews.
+    A logistic regression on TF-IDF text features plus the one-hot star rating
+    is trained on the reviews with votes written before 2016 and applied to all
+    rated reviews of 2016-2024, most of which nobody has voted on yet.
     Returns ``review_id, star_rating, helpful_probability, predicted_helpful,
-    actually_helpful``.
+    actually_helpful`` (NULL where no votes tell, see :func:`helpful_label`).
     """
-    rows = (fact.where(rated() & (F.col("total_votes") >= 1) & F.col("helpful_votes").isNotNull()
-                       & (F.col("helpful_votes") <= F.col("total_votes")))
+    rows = (fact.where(rated())
             .select("review_id", "review_headline", "review_body", "review_date", "star_rating",
                     "helpful_votes", "total_votes")
             .withColumn("label", helpful_label())
@@ -104,7 +102,7 @@ def helpfulness_from_text(fact: DataFrame, model_path: str | None = None) -> Dat
               OneHotEncoder(inputCols=["stars"], outputCols=["stars_vec"], handleInvalid="keep"),
               VectorAssembler(inputCols=["text_features", "stars_vec"], outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50)]
-    model = Pipeline(stages=stages).fit(review_text(train))
+    model = Pipeline(stages=stages).fit(review_text(train.where("label IS NOT NULL")))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(review_text(test))
@@ -115,12 +113,11 @@ def helpfulness_from_text(fact: DataFrame, model_path: str | None = None) -> Dat
         F.col("label").cast("boolean").alias("actually_helpful"))
 
 
-def review_topic_clusters(fact: DataFrame, topics: int = 8, top_words: int = 8, seed: int = 11,
-                          vocabulary: int = 20_000) -> DataFrame:
+def review_topic_clusters(fact: DataFrame, topics: int = 8, top_words: int = 8, seed: int = 11) -> DataFrame:
     """Topics of review text, summarised per category.
 
-    Reviews are embedded as L2-normalised TF-IDF vectors over a vocabulary
-    of frequent non-stop words and clustered with k-means (so distance
+    Reviews are embedded as L2-normalised TF-IDF vectors over all their
+    non-stop words, hashed to a fixed number of features, and clustered with k-means (so distance
     follows cosine similarity). For every category and topic the job reports
     how many of the category's reviews fall in it, that share, and the topic's
     most frequent words within the category.
@@ -130,7 +127,7 @@ def review_topic_clusters(fact: DataFrame, topics: int = 8, top_words: int = 8,
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="raw_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         StopWordsRemover(inputCol="raw_tokens", outputCol="tokens"),
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocabulary, minDF=3),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 17),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30),

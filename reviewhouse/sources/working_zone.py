@@ -2,14 +2,16 @@
 
 Writer and reader share one set of options so that a round trip loses
 nothing: ``;`` between fields, a header line, ``"`` as quote and escape, the
-NULL marker ``\\N``, no trimming, records spanning lines, microsecond
-timestamps, and a reader that fails on a malformed row instead of dropping it.
+NULL marker ``\\N`` (text that reads like it gets one more backslash), no
+trimming, records spanning lines, microsecond timestamps, and a reader that
+fails on a malformed row instead of dropping it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -29,6 +31,13 @@ _SHARED = {
 }
 
 
+def _marked_text(df: DataFrame, like_marker: str, change) -> DataFrame:
+    """Apply ``change`` to the texts that match ``like_marker``."""
+    texts = {f.name for f in df.schema.fields if f.dataType == StringType()}
+    return df.select(*[F.when(F.col(c).rlike(like_marker), change(F.col(c))).otherwise(F.col(c)).alias(c)
+                       if c in texts else F.col(c) for c in df.columns])
+
+
 def write_delimited(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` to the folder ``path`` as delimited text (``files`` output files when given).
 
@@ -36,7 +45,8 @@ def write_delimited(df: DataFrame, path: str, files: int | None = None, mode: st
     replaced; pass ``mode="overwrite"`` to replace a working-zone folder the
     caller owns.
     """
-    out = df.coalesce(files) if files else df
+    out = _marked_text(df, r"^\\+N\z", lambda text: F.concat(F.lit("\\"), text))
+    out = out.coalesce(files) if files else out
     writer = out.write.mode(mode)
     for k, v in _SHARED.items():
         writer = writer.option(k, v)
@@ -54,5 +64,5 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
         if k == "emptyValue":
             v = ""
         reader = reader.option(k, v)
-    return (reader.option("multiLine", "true").option("mode", "FAILFAST")
-            .option("enforceSchema", "true").csv(path))
+    rows = reader.option("multiLine", "true").option("mode", "FAILFAST").option("enforceSchema", "true").csv(path)
+    return _marked_text(rows, r"^\\{2,}N\z", lambda text: F.substring(text, 2, F.length(text)))

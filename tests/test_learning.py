@@ -36,6 +36,10 @@ def test_helpfulness_model_outputs_probabilities(spark, small):
     out = helpfulness_from_text(fact)
     assert out.count() > 0
     assert out.where(~F.col("helpful_probability").between(0.0, 1.0)).count() == 0
+    later = fact.where("star_rating BETWEEN 1 AND 5 AND review_date BETWEEN DATE'2016-01-01' AND DATE'2024-12-31'")
+    unvoted = later.where("total_votes = 0")
+    assert out.count() == later.count() and unvoted.count() > 0
+    assert out.join(unvoted, "review_id").where("actually_helpful IS NOT NULL").count() == 0
 
 
 def test_topics_cover_every_review_once(spark, small):

@@ -17,6 +17,7 @@ TS = dt.datetime(2016, 1, 4, 1, 2, 3, 456789)
 AWKWARD_TEXT = [
     "", " ", "  leading and trailing  ", 'a "quoted" word', "semi;colon;s", "line\nbreak",
     "crlf\r\nline", "tab\tseparated", "trailing backslash \\", "Ωμέγα и кириллица 漢字 😀", '";"', "\\N?",
+    "\\N", "\\\\N", "\\N\n",
 ]
 
 
