@@ -1,7 +1,8 @@
 """Find leaked credentials: a cheap pattern proposes, a random forest rejects false positives.
 
-Candidates are long runs of characters that keys are made of. The forest
-learns from labelled findings how secrets differ from card numbers, names of
+Candidates are long runs of characters that keys are made of, and values of
+any characters that are assigned to a credential's name or stand as a URL's
+password. The forest learns from labelled findings how secrets differ from card numbers, names of
 files, identifiers and words: by length, by how the characters change from one
 to the next, by how much of them a dictionary explains, by signs of a path,
 and by the words around.
@@ -17,10 +18,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
+# An equals sign belongs to a value only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=\-]))?")
 #: Labelled findings that training reads at most, and frequent words in the dictionary.
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
@@ -28,20 +30,44 @@ DICTIONARY_WORDS = 5_000
 AROUND = 40
 # Words that name credentials.
 NAMING = ("token", "secret", "passw", "pwd", "credential", "apikey", "api_key", "api-key", "access_key", "private", "auth")
+_NAME = f"(?:{'|'.join(NAMING)})[a-z0-9_-]*"
+#: Values after a credential's name, quoted or up to the next blank, and passwords in URLs.
+ASSIGNED = re.compile(rf"""{_NAME}["']?\s*(?:=>|[=:])\s*(?:"([^"\n]{{6,200}})"|'([^'\n]{{6,200}})'|([^\s"']\S{{5,}}))"""
+                      r"""|://[^\s:/@]*:([^\s/@]{6,})@""", re.I)
+# Keys that their first characters tell.
+_KNOWN_KEYS = "^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
 REPLACEMENT = "[REDACTED]"
 _FINDING = "start int, value string, before string, after string"
 _KINDS = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"),
                         **dict.fromkeys("0123456789", "9")})
 
 
+def _assigned(text: str) -> Iterator[tuple[int, int]]:
+    """Where values stand that a credential's name or a URL introduces."""
+    for x in ASSIGNED.finditer(text):
+        start, end = x.span(x.lastindex)
+        if x.lastindex == 3:
+            # In a query string the next parameter ends the value; in prose and code, closing marks aren't part of it.
+            name = re.search(r"[?&][\w.-]*$", text[max(0, x.start() - AROUND):x.start() + 1])
+            value = re.split("[&#]", x[3])[0] if name else x[3]
+            end = start + len(re.split("[\"'<]", value)[0].rstrip(".,;:)]}"))
+        if end - start >= 6:
+            yield start, end
+
+
 def candidates(text: str) -> list[tuple[int, str, str, str]]:
-    """(place, value, text before, text after) of each run with a digit or mixed case inside."""
-    found = []
+    """(place, value, text before, text after) of assigned values, and of other runs with a digit or mixed case inside."""
+    spans = list(_assigned(text))
+    inside, k = [], 0
     for x in CANDIDATE.finditer(text):
-        value = x[0]
-        if any(c.isdigit() for c in value) or not (value[1:].islower() or value.isupper()):
-            found.append((x.start(), value, text[max(0, x.start() - AROUND):x.start()], text[x.end():x.end() + AROUND]))
-    return found
+        while k < len(spans) and spans[k][1] <= x.start():
+            k += 1
+        if k < len(spans) and spans[k][0] < x.end():
+            continue
+        if any(c.isdigit() for c in x[0]) or not (x[0][1:].islower() or x[0].isupper()):
+            inside.append(x.span())
+    return [(start, text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND])
+            for start, end in sorted(spans + inside)]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -81,19 +107,38 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     return findings.withColumn("features", array_to_vector(view("value", "before", "after")))
 
 
+def _undoubted() -> Column:
+    """Whether a finding is surely a secret: a known form of key, or letters and digits given to a credential's name."""
+    named = F.lower("before").rlike(f"{_NAME}[\"']?\\s*(=>|[=:])\\s*[\"']?$") | F.col("before").rlike("://[^\\s:/@]*:$")
+    # Tokens may be counted, so a mere number is sure only as a password.
+    mixed = F.col("value").rlike("[0-9]") & (F.col("value").rlike("[A-Za-z]")
+                                             | F.lower("before").rlike("(passw|pwd)[a-z0-9_-]*[\"']?\\s*(=>|[=:])\\s*[\"']?$"))
+    # Calls, lookups and placeholders stand for a value elsewhere.
+    elsewhere = ~F.col("before").rlike("[\"']$") & F.col("value").rlike("^[$<{%]|[A-Za-z0-9_][(\\[]")
+    return F.coalesce((named & mixed & ~elsewhere) | F.col("value").rlike(_KNOWN_KEYS), F.lit(False))
+
+
 def label_findings(found: DataFrame) -> DataFrame:
-    """Label findings whose surroundings leave no doubt: ``value, before, after, secret``.
+    """Label findings that leave no doubt: ``value, before, after, secret``.
 
-    A quoted value with digits that is assigned to a credential's name is a
-    secret; numbers, words and values that nothing assigns or names are not.
-    The rest stays unlabelled.
+    Values with letters and digits that are assigned to a credential's name and
+    keys of a known form are secrets. Numbers, words and names of things are
+    not, where nothing names a credential. The rest stays unlabelled, above all
+    bare values that look like keys. Each secret is also given without its
+    surroundings, so that the forest learns to know keys that stand bare.
     """
     near = F.lower("before")
-    named = near.rlike(f"({'|'.join(NAMING)})[a-z_-]*\\s*[=:]\\s*[\"']?$")
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     free = ~near.rlike("[=:]\\s*[\"']?$") & ~near.rlike("|".join(NAMING))
-    secret = F.when(named & mixed, 1).when(free | ~mixed, 0)
-    return found.select("value", "before", "after", secret.alias("secret")).where("secret IS NOT NULL")
+    # Keys change often between letters and digits, or between small and capital letters.
+    hops = F.regexp_count("value", F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"))
+    humps = F.regexp_count("value", F.lit("[a-z](?=[A-Z])"))
+    plain = (hops < 2) & (humps * 6 < F.length("value")) & ~(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z0-9]{20}"))
+    number = ~F.col("value").rlike("[A-Za-z]")
+    secret = F.when(_undoubted(), 1).when(free & (number | plain), 0)
+    labelled = found.select("value", "before", "after", secret.alias("secret")).where("secret IS NOT NULL")
+    bare = F.struct(F.lit("").alias("before"), F.lit("").alias("after"))
+    views = F.when(F.col("secret") == 1, F.array(F.struct("before", "after"), bare)).otherwise(F.array(F.struct("before", "after")))
+    return labelled.select("value", F.explode(views).alias("view"), "secret").select("value", "view.*", "secret")
 
 
 class SecretScanner:
@@ -126,11 +171,12 @@ class SecretScanner:
         return cls(forest.fit(_described(chosen, dictionary)), dictionary)
 
     def judge(self, found: DataFrame) -> DataFrame:
-        """Add ``probability`` that a finding is a secret."""
+        """Add ``probability`` that a finding is a secret; the forest is asked where there is doubt."""
         if self.forest is None:
             return found.withColumn("probability", F.lit(1.0))
         judged = self.forest.transform(_described(found, self.dictionary))
-        return judged.select(*found.columns, vector_to_array("probability")[1].alias("probability"))
+        return judged.select(*found.columns, F.when(_undoubted(), 1.0).otherwise(
+            vector_to_array("probability")[1]).alias("probability"))
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, least: float = 0.5) -> DataFrame:
