@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noembed", "noframes", "xmp"}
 UNSEEN = {"script", "style", "title", "head", "template", "noscript", "noembed", "noframes", "datalist", "object",
-          "iframe", "audio", "video", "canvas", "svg", "math"}
+          "iframe", "audio", "video", "canvas"}
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = {"head", "base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
+#: Parts of drawings and formulas that only describe or define.
+DEFINING = {"desc", "defs", "metadata", "symbol", "clippath", "mask", "pattern", "marker", "annotation", "annotation-xml"}
+#: Elements that hold rows and cells, and what may stand in them; other content moves in front of the table.
+GRID = {"table", "thead", "tbody", "tfoot", "tr"}
+IN_GRID = {"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup", "col", "script", "style", "template"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol", "dl", "pre", "table", "figure", "hr"}
 BLOCKS = PARAGRAPHS | {"html", "body", "div", "section", "article", "aside", "header", "footer", "nav", "main", "form",
                        "fieldset", "legend", "address", "li", "dt", "dd", "tr", "caption", "figcaption", "details",
@@ -56,6 +63,21 @@ def _hidden(attributes: str) -> bool:
     return bool(found and (found[0].lstrip()[:5].lower() == "style" or _HIDDEN.search(_QUOTED.sub("=", attributes))))
 
 
+def _add(stack: list[Element], node: Element | str) -> None:
+    """Put a node into the innermost open element, or in front of the table where it can't stand between cells."""
+    here = stack[-1]
+    stray = node.strip() if isinstance(node, str) else node.name not in IN_GRID
+    if isinstance(node, str) and stray and here.name == "head":
+        stack.pop()
+        here = stack[-1]
+    table = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == "table"), 0) if stray and here.name in GRID else 0
+    if table:
+        # An open table is its parent's last child.
+        stack[table - 1].children.insert(-1, node)
+    else:
+        here.children.append(node)
+
+
 def build_tree(html: str) -> Element:
     """Parse a page, ending elements where browsers would."""
     root = Element("html")
@@ -63,22 +85,29 @@ def build_tree(html: str) -> Element:
     while at < len(html):
         tag = _MARKUP.search(html, at)
         if not tag:
-            stack[-1].children.append(unescape(html[at:]))
+            _add(stack, unescape(html[at:]))
             break
         if tag.start() > at:
-            stack[-1].children.append(unescape(html[at:tag.start()]))
+            _add(stack, unescape(html[at:tag.start()]))
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
             continue
         if tag[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            # An end tag doesn't reach out of its table cell.
-            if depth and not any(x.name in ("td", "th") for x in stack[depth + 1:] if name not in ("table", "tr", "tbody")):
+            # An end tag doesn't reach out of its table or cell.
+            if depth and not any(x.name in ("td", "th", "table") for x in stack[depth + 1:] if name not in GRID):
                 del stack[depth:]
             elif name == "br":
-                stack[-1].children.append(Element("br"))
+                _add(stack, Element("br"))
             continue
+        if stack[-1].name == "head" and name not in IN_HEAD:
+            stack.pop()
+        if stack[-1].name in GRID:
+            if name == "form":
+                continue
+            if name == "table":
+                del stack[max(i for i, x in enumerate(stack) if x.name == "table"):]
         ends, within = IMPLIED_ENDS.get(name, (None, None))
         if name in BLOCKS and name not in ("td", "th", "tr"):
             for i in range(len(stack) - 1, 0, -1):
@@ -96,8 +125,18 @@ def build_tree(html: str) -> Element:
                     low = i
             if low is not None:
                 del stack[low:]
-        element = Element(name, tag[3])
-        stack[-1].children.append(element)
+        if name in IN_GRID and name not in UNSEEN:
+            # Stray elements between cells end where the grid goes on.
+            grid = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in GRID or stack[i].name in ("td", "th")), 0)
+            if grid and stack[grid].name in GRID:
+                del stack[grid + 1:]
+                if name in ("td", "th") and stack[-1].name != "tr":
+                    row = Element("tr")
+                    stack[-1].children.append(row)
+                    stack.append(row)
+        defining = name in DEFINING and any(x.name in ("svg", "math") for x in stack)
+        element = Element(name, " hidden" if defining else tag[3])
+        _add(stack, element)
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             if name == "textarea":
@@ -215,7 +254,7 @@ def render(root: Element, depth: int = 0) -> str:
             continue
         if name == "input" or name == "img":
             continue
-        gap = (2 if name in PARAGRAPHS and not (name in ("ul", "ol") and indent) else 1) if name in BLOCKS else 0
+        gap = (2 if name in PARAGRAPHS and not (name in ("ul", "ol") and indent) else 1) if name in BLOCKS or name == "text" else 0
         if gap:
             out.end(gap)
         if name == "table" and depth < DEEPEST_TABLE:
