@@ -26,9 +26,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
-    first = similar_groups(docs, words=5, similarity=0.8).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group that shares four fifths of its five-word shingles.
+
+    That is the row with the smallest ``doc_id``, also where ids repeat. Rows
+    without an id come last: one stays only if its group has no row with an id.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, similarity=0.8)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(first).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,11 +45,14 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace leaked credentials in the texts."""
+    """Replace leaked credentials in the texts, also in rows without a ``doc_id``."""
     checkpoint_root(spark)
-    found = written(find_candidates(docs), "candidates")
+    # What to replace depends on the text alone, so its hash serves as the key.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("_others")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text", others)
+    found = written(find_candidates(texts), "candidates")
     secrets = SecretScanner.fit(label_findings(found)).judge(found).where("probability >= 0.5")
-    return redact(docs, secrets).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return redact(texts, secrets).select("text", "_others.*").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

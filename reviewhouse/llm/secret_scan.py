@@ -189,7 +189,10 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, least: float = 0.5) ->
 
 
 def redact(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """``docs(doc_id, text, ...)`` with every found value replaced, all columns and rows kept."""
+    """``docs(doc_id, text, ...)`` with every found value replaced, all columns and rows kept.
+
+    Findings are matched by ``doc_id``; rows without one stay as they are.
+    """
     values = (secrets.where("doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values")))
     text = F.aggregate(F.coalesce("_values", F.array().cast("array<string>")), F.col("text"),

@@ -57,13 +57,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: int = 3, seed: i
 
     Returns two tables. The first has a row per document: ``doc_id, source,
     size, source_size, target``. The second is the mix: ``shard, slot, source,
-    doc_id, first_word, n_words``, a run of words (from 0) for each document in
+    doc_id, text_hash, first_word, n_words``, a run of words (from 0) for each document in
     a slot's block. No word is used more than ``most_uses`` times. Null and
     blank texts have no words; documents without a source are a source of
     their own. One row per source passes through the driver.
     """
     spark = docs.sparkSession
-    sizes = written(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+    sizes = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").cast("string").alias("source"),
                                 F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                     "sizes")
     targets = source_targets(sizes, weights, most_uses)
@@ -73,23 +73,23 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: int = 3, seed: i
           min(round(r["target"] / block_words), most_uses * -(-r["source_size"] // block_words)))
          for i, r in enumerate(plan)], "number int, source string, source_size long, blocks long, quota long")
     described = sizes.join(F.broadcast(targets.withColumnRenamed("source", "_source")),
-                           F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+                           F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "text_hash")
 
     # Lay each source's documents end to end.
     placed = (sizes.where("size > 0").join(F.broadcast(numbers.withColumnRenamed("source", "_source")),
                                            F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("lane", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(LANES))))
+              .withColumn("lane", F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash"), F.lit(seed)), F.lit(LANES))))
     lanes = placed.groupBy("number", "lane").agg(F.sum("size").alias("words"))
     lanes = lanes.select("number", "lane", (F.sum("words").over(Window.partitionBy("number").orderBy("lane"))
                                             - F.col("words")).alias("lane_start"))
-    within = Window.partitionBy("number", "lane").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("number", "lane").orderBy("doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     laid = (placed.withColumn("end", F.sum("size").over(within)).join(lanes, ["number", "lane"])
             .withColumn("start", F.col("lane_start") + F.col("end") - F.col("size"))
             .withColumn("past", F.col("start") + F.col("size")))
     block_start = F.col("block") * block_words
-    pieces = (laid.select("number", "source", "doc_id", "start", "past", F.explode(F.sequence(
+    pieces = (laid.select("number", "source", "doc_id", "text_hash", "start", "past", F.explode(F.sequence(
                   F.floor(F.col("start") / block_words), F.floor((F.col("past") - 1) / block_words))).alias("block"))
-              .select("number", "source", "doc_id", "block",
+              .select("number", "source", "doc_id", "text_hash", "block",
                       (F.greatest("start", block_start) - F.col("start")).alias("first_word"),
                       (F.least("past", block_start + block_words) - F.greatest("start", block_start)).alias("n_words")))
 
@@ -124,13 +124,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: int = 3, seed: i
              .select("shard", "slot", "number", F.pmod(
                  (F.col("turn") % F.col("blocks")) * (F.lit(_STEP) % F.col("blocks"))
                  + F.pmod(F.xxhash64("number", "round", F.lit(seed)), F.col("blocks")), F.col("blocks")).alias("block")))
-    mix = visit.join(pieces, ["number", "block"]).select("shard", "slot", "source", "doc_id", "first_word", "n_words")
+    mix = visit.join(pieces, ["number", "block"]).select("shard", "slot", "source", "doc_id", "text_hash",
+                                                            "first_word", "n_words")
     return described, mix
 
 
 def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The text of each run of words in ``mix``, single-spaced: ``shard, slot, source, doc_id, text``."""
-    words = docs.select("doc_id", F.regexp_extract_all("text", F.lit(f"({WORD})")).alias("words"))
-    return mix.join(words, "doc_id").select(
+    """The text of each run of words in ``mix``, single-spaced: ``shard, slot, source, doc_id, text``.
+
+    Texts are found by ``doc_id``, null or not, and hash; of equal rows one is read.
+    """
+    key = lambda text_hash: F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
+    words = (docs.select(key(F.xxhash64("text")), "text").groupBy("key").agg(F.first("text").alias("text"))
+             .select("key", F.regexp_extract_all("text", F.lit(f"({WORD})")).alias("words")))
+    return mix.withColumn("key", key(F.col("text_hash"))).join(words, "key").select(
         "shard", "slot", "source", "doc_id",
         F.array_join(F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), " ").alias("text"))
