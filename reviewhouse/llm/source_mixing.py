@@ -1,7 +1,7 @@
 """Mix sources to target weights: fixed-length blocks of words dealt to output shards.
 
 Each source's documents are laid end to end, in hashed order, and cut into
-blocks of equally many words. Every slot of an output shard draws its source,
+blocks of equally many words, smaller ones for tiny sources. Every slot of an output shard draws its source,
 so a shard's source counts are a multinomial draw; slots drawn beyond a
 source's total go to sources still short, which makes the totals exact. A
 source's slots run through its blocks in a pseudorandom order, a new one for
@@ -51,6 +51,17 @@ def source_targets(sizes: DataFrame, weights: DataFrame, most_uses: int = 3) ->
                     .otherwise(0.0).alias("target")))
 
 
+def source_blocks(size: int, target: float, most_uses: int, block_words: int) -> tuple[int, int, int]:
+    """A source's words per block, its blocks, and how many blocks come closest to its target.
+
+    Where a source or its target has only a few blocks' words, its blocks are
+    smaller, so that it misses its target by an eighth at most.
+    """
+    width = min(block_words, max(1, int(min(size, target or size)) // 4))
+    blocks = -(-size // width)
+    return width, blocks, min(round(target * blocks / size), most_uses * blocks)
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: int = 3, seed: int = 7,
                 block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Deal the words of ``docs(doc_id, text, source)`` to output shards by ``weights(source, weight)``.
@@ -69,9 +80,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: int = 3, seed: i
     targets = source_targets(sizes, weights, most_uses)
     plan = targets.where("source_size > 0").orderBy(F.col("source").asc_nulls_last()).collect()
     numbers = spark.createDataFrame(
-        [(i, r["source"], r["source_size"], -(-r["source_size"] // block_words),
-          min(round(r["target"] / block_words), most_uses * -(-r["source_size"] // block_words)))
-         for i, r in enumerate(plan)], "number int, source string, source_size long, blocks long, quota long")
+        [(i, r["source"], r["source_size"], *source_blocks(r["source_size"], r["target"], most_uses, block_words))
+         for i, r in enumerate(plan)], "number int, source string, source_size long, width long, blocks long, quota long")
     described = sizes.join(F.broadcast(targets.withColumnRenamed("source", "_source")),
                            F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "text_hash")
 
@@ -86,12 +96,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: int = 3, seed: i
     laid = (placed.withColumn("end", F.sum("size").over(within)).join(lanes, ["number", "lane"])
             .withColumn("start", F.col("lane_start") + F.col("end") - F.col("size"))
             .withColumn("past", F.col("start") + F.col("size")))
-    block_start = F.col("block") * block_words
-    pieces = (laid.select("number", "source", "doc_id", "text_hash", "start", "past", F.explode(F.sequence(
-                  F.floor(F.col("start") / block_words), F.floor((F.col("past") - 1) / block_words))).alias("block"))
+    block_start = F.col("block") * F.col("width")
+    pieces = (laid.select("number", "source", "doc_id", "text_hash", "width", "start", "past", F.explode(F.sequence(
+                  F.expr("start DIV width"), F.expr("(past - 1) DIV width"))).alias("block"))
               .select("number", "source", "doc_id", "text_hash", "block",
                       (F.greatest("start", block_start) - F.col("start")).alias("first_word"),
-                      (F.least("past", block_start + block_words) - F.greatest("start", block_start)).alias("n_words")))
+                      (F.least("past", block_start + F.col("width")) - F.greatest("start", block_start)).alias("n_words")))
 
     # Draw a source for each slot of each shard.
     quotas = [r["quota"] for r in numbers.orderBy("number").collect()]
