@@ -3,7 +3,8 @@
 The probability of a word is that of its class after the previous word's
 class, times that of the word within its class. Words belong to the class that
 makes the training text likeliest (exchange clustering): each round counts, for
-every word, the classes on its left and right, and moves it to the best class.
+every word, the classes on its left and right, and moves it to the best class,
+until the training text gets no likelier.
 
 The corpus is tokenised once into blocks, each with its own small vocabulary
 and texts as numbers in it. A word's exact count is summed over blocks and sent
@@ -30,6 +31,8 @@ SLOTS = 1 << 22
 #: Words whose classes one task chooses at a time.
 SLOT_RANGE = 1 << 16
 BLOCK_TOKENS = 1_500_000
+#: Exchange ends when a round adds less than this to the mean log-likelihood of a training token.
+SETTLED = 1e-3
 #: The token after the last word of each text; also what stands before the first.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -110,6 +113,20 @@ def _transitions(blocks: DataFrame, classes: np.ndarray) -> np.ndarray:
     return table.reshape(CLASSES, CLASSES)
 
 
+def _likelihood(transitions: np.ndarray) -> float:
+    """Mean log-likelihood of a training token, but for a part that doesn't depend on the classes."""
+    weigh = lambda counts: float((counts * np.log(np.maximum(counts, 1))).sum())
+    return (weigh(transitions) - weigh(transitions.sum(axis=0)) - weigh(transitions.sum(axis=1))) / max(transitions.sum(), 1)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(value: pa.Scalar, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(value.as_buffer(), 4 * n, codec="zstd"), np.uint32)
+
+
 def _neighbours(classes):
     """Per range of slots: (slot and neighbour class, count), left neighbours first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +139,12 @@ def _neighbours(classes):
             counts, keys = np.diff(np.append(first, len(keys))).astype(np.uint32), keys[first]
             cuts = np.searchsorted(keys, np.arange(0, SLOTS + 1, SLOT_RANGE, dtype=np.uint64) * (2 * CLASSES))
             part = np.flatnonzero(np.diff(cuts))
+            steps = lambda x: np.diff(x, prepend=np.uint32(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), pa.array([keys[cuts[p]:cuts[p + 1]].tobytes() for p in part], pa.binary()),
-                 pa.array([counts[cuts[p]:cuts[p + 1]].tobytes() for p in part], pa.binary())],
-                ["part", "keys", "counts"])
+                [pa.array(part.astype(np.int32)), pa.array((cuts[part + 1] - cuts[part]).astype(np.int32)),
+                 pa.array([_packed(steps(keys[cuts[p]:cuts[p + 1]])) for p in part], pa.binary()),
+                 pa.array([_packed(counts[cuts[p]:cuts[p + 1]]) for p in part], pa.binary())],
+                ["part", "n", "steps", "counts"])
     return count
 
 
@@ -153,13 +172,27 @@ def _exchange(transitions: np.ndarray | None):
                     if part is not None:
                         yield choose(part, around)
                     part, around = now, np.zeros(SLOT_RANGE * 2 * CLASSES, np.float32)
-                keys = np.frombuffer(batch.column("keys")[i].as_buffer(), np.uint32).astype(np.int64)
-                around[keys - now * SLOT_RANGE * 2 * CLASSES] += np.frombuffer(batch.column("counts")[i].as_buffer(), np.uint32)
+                n = batch.column("n")[i].as_py()
+                keys = np.cumsum(_unpacked(batch.column("steps")[i], n), dtype=np.int64)
+                around[keys - now * SLOT_RANGE * 2 * CLASSES] += _unpacked(batch.column("counts")[i], n)
         if part is not None:
             yield choose(part, around)
     return assign
 
 
+def _exchanged(blocks: DataFrame, classes: np.ndarray, transitions: np.ndarray | None) -> np.ndarray:
+    """The classes after one round."""
+    shared = blocks.sparkSession.sparkContext.broadcast(classes)
+    better = (blocks.mapInArrow(_neighbours(shared), "part int, n int, steps binary, counts binary")
+              .repartition("part").sortWithinPartitions("part")
+              .mapInArrow(_exchange(transitions), "part int, classes binary").collect())
+    classes = classes.copy()
+    for row in better:
+        at = row["part"] * SLOT_RANGE
+        classes[at:at + SLOT_RANGE] = np.frombuffer(row["classes"], np.uint8)
+    return classes
+
+
 def _by_hash(parts: int):
     """Each block's words and training counts, cut by ranges of word hashes."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +253,7 @@ def _score(classes: np.ndarray, transitions: np.ndarray, per_class: np.ndarray):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, rounds: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text)`` that are not ``held_out`` and score them all.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -241,16 +274,18 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = 2) -> DataFrame
     classes = np.zeros(SLOTS, np.uint8)
     for number, row in enumerate(frequent, 1):
         classes[row["slot"]] = number
-    for turn in range(rounds):
-        table = _transitions(blocks, classes) if turn else None
-        shared = spark.sparkContext.broadcast(classes)
-        better = (blocks.mapInArrow(_neighbours(shared), "part int, keys binary, counts binary")
-                  .repartition("part").sortWithinPartitions("part")
-                  .mapInArrow(_exchange(table), "part int, classes binary").collect())
-        classes = classes.copy()
-        for row in better:
-            at = row["part"] * SLOT_RANGE
-            classes[at:at + SLOT_RANGE] = np.frombuffer(row["classes"], np.uint8)
+    classes = _exchanged(blocks, classes, None)
+    likelihood = -np.inf
+    while True:
+        table = _transitions(blocks, classes)
+        now = _likelihood(table)
+        if now > likelihood:
+            best = classes, table
+        if now - likelihood < SETTLED:
+            break
+        likelihood = now
+        classes = _exchanged(blocks, classes, table)
+    classes, table = best
 
     shared = spark.sparkContext.broadcast(classes)
     counts = written(blocks.mapInArrow(_by_hash(parts), "part int, block long, words binary, counts binary")
@@ -261,7 +296,7 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = 2) -> DataFrame
     totals = (counts.where("block IS NOT NULL").groupBy("block")
               .agg(F.collect_list(F.struct("part", "counts")).alias("totals")))
     return blocks.drop("counts").join(totals, "block").mapInArrow(
-        _score(shared, _transitions(blocks, classes), per_class),
+        _score(shared, table, per_class),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
