@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.llm.class_language_model import score_texts
 from reviewhouse.llm.decontamination import benchmark_report
+from reviewhouse.llm.lexical_search import search
 from reviewhouse.llm.page_text import extract_text
 from reviewhouse.llm.quality_classifier import fit_quality, score_quality
 from reviewhouse.llm.repeated_passages import remove_repeated_passages
@@ -14,6 +15,7 @@ from reviewhouse.llm.secret_scan import SecretScanner, find_candidates, label_fi
 from reviewhouse.llm.shingle_join import similar_groups
 from reviewhouse.llm.source_mixing import mix_sources
 from reviewhouse.llm.tables import written
+from reviewhouse.llm.toxicity import fit_toxicity, score_toxicity
 from reviewhouse.session import checkpoint_root
 
 
@@ -95,3 +97,19 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     scanner = SecretScanner.fit(label_findings(found))
     return scanner.judge(found).where("probability >= 0.5").select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    checkpoint_root(spark)
+    return search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=50)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a classifier learnt from four fifths of the labelled ones."""
+    checkpoint_root(spark)
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold() != 0)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label"))))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

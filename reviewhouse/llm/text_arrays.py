@@ -30,8 +30,12 @@ _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 WORD_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(_BASE))
 BYTE_CODES = mix(np.arange(256).astype(np.uint64) + np.uint64(_BASE))
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that make up words: all but space and 0x09-0x0D.
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes that make up terms: ASCII letters and digits, and everything beyond ASCII.
+TERM_BYTES = np.zeros(256, bool)
+TERM_BYTES[48:58] = TERM_BYTES[65:91] = TERM_BYTES[97:123] = TERM_BYTES[128:] = True
 
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
@@ -75,9 +79,10 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums), -1)[starts])
 
 
-def word_spans(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and row numbers of the runs of bytes outside space and 0x09-0x0D."""
-    inside = ~_SPACE[content]
+def word_spans(content: np.ndarray, bounds: np.ndarray,
+               letters: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and row numbers of the runs of ``letters``, which by default are all bytes but white space."""
+    inside = letters[content]
     breaks = bounds[1:-1]
     breaks = breaks[(breaks > 0) & (breaks < len(content))]
     joined = np.zeros(len(content) + 1, bool)
@@ -88,7 +93,8 @@ def word_spans(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return starts, ends, np.searchsorted(bounds, starts, "right") - 1
 
 
-def word_hashes(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(content: np.ndarray, bounds: np.ndarray,
+                letters: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """(row number, hash) of each word in order, A-Z read as a-z."""
-    starts, ends, rows = word_spans(content, bounds)
+    starts, ends, rows = word_spans(content, bounds, letters)
     return rows, span_hashes(prefix_hashes(WORD_CODES[content]), starts, ends)
