@@ -23,7 +23,7 @@ from reviewhouse.llm.text_arrays import (TERM_BYTES, WORD_CODES, mix, prefix_has
                                          word_spans)
 
 #: Hashed places for features; the last one is the constant feature.
-PLACES = 1 << 20
+PLACES = 1 << 19
 #: Labelled texts that training reads at most.
 TRAINING_TEXTS = 10_000
 #: Bytes of a longer word that stand for all its forms.
@@ -82,7 +82,7 @@ def _text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [batch.column("turn")[first:end], batch.column("label")[first:end], places], ["turn", "label", "places"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, passes: int = 4) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, passes: int = 2) -> ToxicityModel:
     """Learn from the texts of ``docs(doc_id, text)`` that ``labels(doc_id, label)`` marks with 0 or 1.
 
     At most ``most`` labels are used, chosen and ordered by a hash of the id;
@@ -98,27 +98,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS,
               .orderBy("turn", "label").limit(most))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("turn", "label", "text")
     listed = written(texts.mapInArrow(_text_features, "turn long, label int, places array<int>"), "toxicity-features")
-    state = spark.sparkContext.broadcast((np.zeros(PLACES), np.zeros(PLACES)))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = Learner(*(part.copy() for part in state.value))
-        for batch in batches:
-            lists = batch.column("places")
-            bounds, places = lists.offsets.to_numpy(), lists.values.to_numpy()
-            for row, label in enumerate(batch.column("label").to_pylist()):
-                learner.learn(np.append(places[bounds[row]:bounds[row + 1]], PLACES - 1), label)
-        used = np.flatnonzero(learner.n)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(learner.z[used]), pa.array(learner.n[used])],
-                                         ["place", "z", "n"])
-
+    learner = Learner(np.zeros(PLACES), np.zeros(PLACES))
     for _ in range(passes):
-        # At most one row per place, however many texts there are.
+        state = spark.sparkContext.broadcast((learner.z, learner.n))
+
+        def learn(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
+            learner = Learner(*(part.copy() for part in state.value))
+            for batch in batches:
+                lists = batch.column("places")
+                bounds, places = lists.offsets.to_numpy(), lists.values.to_numpy()
+                for row, label in enumerate(batch.column("label").to_pylist()):
+                    learner.learn(np.append(places[bounds[row]:bounds[row + 1]], PLACES - 1), label)
+            yield pa.RecordBatch.from_arrays([pa.array([learner.z.tobytes()]), pa.array([learner.n.tobytes()])], ["z", "n"])
+
+        # One row of fixed size, however many texts there are.
         after = (listed.repartition(1).sortWithinPartitions("turn", "label", "places")
-                 .mapInArrow(learn, "place long, z double, n double").toPandas())
-        z, n = np.zeros(PLACES), np.zeros(PLACES)
-        z[after.place], n[after.place] = after.z, after.n
-        state = spark.sparkContext.broadcast((z, n))
-    weights = Learner(z, n).weights(slice(None))
+                 .mapInArrow(learn, "z binary, n binary").first())
+        state.destroy()
+        learner = Learner(np.frombuffer(after["z"]), np.frombuffer(after["n"]))
+    weights = learner.weights(slice(None))
     places = np.flatnonzero(weights)
     return ToxicityModel(places, weights[places])
 
