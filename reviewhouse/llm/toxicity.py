@@ -115,6 +115,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS,
         after = (listed.repartition(1).sortWithinPartitions("turn", "label", "places")
                  .mapInArrow(learn, "z binary, n binary").first())
         state.destroy()
+        if after is None:
+            break
         learner = Learner(np.frombuffer(after["z"]), np.frombuffer(after["n"]))
     weights = learner.weights(slice(None))
     places = np.flatnonzero(weights)
