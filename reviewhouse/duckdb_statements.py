@@ -33,6 +33,13 @@ SELECT Continent_Name, Continent_Code, Country_Name, Two_Letter_Country_Code, Th
 
 _MART_SQL = rating_day_sql(S.CURRENT_FACT_SQL)
 
+# The mart had the last but one batch never landed.
+WITHDRAWN_MART_SQL = f"""
+WITH kept AS (SELECT * FROM reviews WHERE batch_id IS DISTINCT FROM (
+    SELECT DISTINCT batch_id FROM reviews ORDER BY batch_id DESC LIMIT 1 OFFSET 1))
+{rating_day_sql(S.CURRENT_FACT_SQL.replace("FROM reviews", "FROM kept"))}
+"""
+
 FACTS_ON_DATES_SQL = f"""
 SELECT * FROM ({S.CURRENT_FACT_SQL})
 WHERE review_date IN (SELECT review_date FROM reviews
@@ -142,6 +149,7 @@ def statements() -> dict[str, str]:
         "stream_category_totals": STREAM_CATEGORY_TOTALS_SQL,
         "stream_arrivals_by_hour": STREAM_ARRIVALS_BY_HOUR_SQL,
         "stream_late_review_alerts": STREAM_LATE_REVIEW_ALERTS_SQL,
+        "withdraw_batch": WITHDRAWN_MART_SQL,
         "rebuild_warehouse": rating_day_sql(S.REVIEW_FACTS_SQL),
         "orphan_counts": ORPHAN_COUNTS_SQL,
         "row_counts": ROW_COUNTS_SQL,

@@ -30,8 +30,9 @@ from reviewhouse.plans import analyses as A
 from reviewhouse.plans import batches as B
 from reviewhouse.plans import history as H
 from reviewhouse.plans import text as X
-from reviewhouse.plans.warehouse import Warehouse, load_monthly_feed
+from reviewhouse.plans.warehouse import Warehouse, batch_number, load_monthly_feed
 from reviewhouse.plans.warehouse import load_review_batches as load_batches
+from reviewhouse.plans.warehouse_tables import WarehouseTables
 from reviewhouse.session import apply_defaults, checkpoint_root, scratch_folder
 from reviewhouse.sources import ingest as I
 from reviewhouse.sources import working_zone as WZ
@@ -219,12 +220,50 @@ def quality_log(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder).quality_log()
 
 
-def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild all tables from the whole landing area as one batch; return the mart."""
-    reviews = _reviews(spark, folder).withColumn("batch_id", F.lit(0).cast("int"))
-    wh = Warehouse(spark, scratch_folder(spark, "rebuild"))
-    wh.load_batch(0, reviews, _countries(spark, folder), _checks(spark, folder))
-    return wh.mart()
+def rebuild_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Overwrite the tables of a warehouse with the whole landing area taken as one batch; return the mart.
+
+    The tables are those of the databases ``rebuilt_dds`` and so on, in the
+    folder ``warehouse``.
+    """
+    tables = WarehouseTables.create(spark, warehouse or warehouse_folder(spark, folder) + "-rebuilt", "rebuilt_")
+    tables.fill(_reviews(spark, folder).withColumn("batch_id", F.lit(0)), _countries(spark, folder), _checks(spark, folder))
+    return tables.table("dm.product_rating_day").drop("year")
+
+
+def bootstrap_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None, preset: str = "moderate") -> DataFrame:
+    """Set up the warehouse from nothing with the reviews of a preset's categories; return the size of each table.
+
+    The reviews and the country list, as JSON records, land in a folder of
+    their own and are loaded from there as the first batch into the databases
+    ``stg``, ``dds``, ``dm`` and ``etl``.
+    """
+    area = _area(spark, folder)
+    landing = scratch_folder(spark, "landing")
+    landed = I.ingest_categories(spark, _reviews(spark, folder), read_table(spark, area.category_presets), preset,
+                                 f"{landing}/reviews.parquet")
+    _countries(spark, folder).write.json(f"{landing}/countries.json")
+    tables = WarehouseTables.create(spark, warehouse or warehouse_folder(spark, folder) + "-tables")
+    tables.fill(landed.withColumn("batch_id", F.lit(1)), read_country_list(spark, f"{landing}/countries.json"),
+                _checks(spark, folder))
+    return Q.row_counts(tables.tables())
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch_id: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Load all batches, then back one out again (the last but one by default); return the mart.
+
+    The tables are those of the databases ``corrected_dds`` and so on, in the
+    folder ``warehouse``.
+    """
+    reviews = _reviews(spark, folder)
+    tables = WarehouseTables.create(spark, warehouse or warehouse_folder(spark, folder) + "-corrected", "corrected_")
+    tables.fill(reviews, _countries(spark, folder), _checks(spark, folder))
+    if batch_id is None:
+        last_two = [r[0] for r in reviews.select(batch_number().alias("b")).distinct().orderBy(F.desc("b")).limit(2).collect()]
+        batch_id = last_two[1] if len(last_two) == 2 else None
+    if batch_id is not None:
+        tables.withdraw_batch(reviews, batch_id)
+    return tables.table("dm.product_rating_day").drop("year")
 
 
 def orphan_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tests.helpers import duckdb_rows, spark_rows
 
 # Jobs that run the full batch-by-batch load are covered in test_warehouse.py.
 LOADING_JOBS = {"load_review_batches", "upsert_reviews", "upsert_customers", "upsert_products",
-                "upsert_categories", "upsert_countries", "refresh_rating_mart", "rebuild_warehouse",
+                "upsert_categories", "upsert_countries", "refresh_rating_mart",
                 "orphan_counts", "row_counts"}
 CHECKED = sorted(n for n in statements() if n not in LOADING_JOBS)
 
