@@ -18,17 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a file, or a folder holding at least one data file."""
+    """True when ``path``, which may be a pattern, is a data file or a folder holding at least one."""
     fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    if fs.getFileStatus(hpath).isFile():
-        return True
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+    for status in fs.globStatus(hpath) or []:
+        if status.isFile():
             return True
+        files = fs.listFiles(status.getPath(), True)
+        while files.hasNext():
+            if not files.next().getPath().getName().startswith(("_", ".")):
+                return True
     return False
 
 

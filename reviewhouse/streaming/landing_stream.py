@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewhouse.sources import storage
-from reviewhouse.sources.landing import conform_reviews
+from reviewhouse.sources.landing import conform_reviews, landed_schema
 from reviewhouse.sources.schemas import REVIEW_SCHEMA
 
 
@@ -34,10 +34,32 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType | str,
 def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed review rows, cast to the staging types.
 
-    A file stream needs its schema up front: all columns of the files already
-    landed, and the staging columns that none of them has, since a later file may.
+    The stream can start before the first file lands, in a folder that is
+    created if need be. Files may differ as in :func:`read_reviews`.
     """
-    landed = spark.read.option("mergeSchema", "true").parquet(landing).schema
-    schema = T.StructType([REVIEW_SCHEMA[f.name] if f.name == "product_category" else f for f in landed.fields]
-                          + [f for f in REVIEW_SCHEMA.fields if f.name not in landed.names])
-    return conform_reviews(file_stream(spark, landing, schema, max_files_per_trigger))
+    fs, path = storage._fs_and_path(spark, landing)
+    if not fs.globStatus(path) and not set(landing) & set("*?[{"):
+        fs.mkdirs(path)
+    return conform_reviews(file_stream(spark, landing, landed_schema(spark, landing, for_later_files=True), max_files_per_trigger))
+
+
+def unify_landed_files(spark: SparkSession, landing: str, uniform: str, checkpoint: str) -> DataFrame:
+    """Copy the rows of newly landed review files into a uniform landing area, and return all its rows.
+
+    The area has one layout: the staging columns with their types, in
+    ``product_category`` folders. Each run takes the files that landed since
+    the last one, many small files together, and leaves them as they are. A
+    stopped run is completed by the next without losing or repeating rows. A
+    number that doesn't fit its type stops the run.
+    """
+    with_errors = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        (review_stream(spark, landing).writeStream.format("parquet").partitionBy("product_category")
+         .option("path", uniform).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", with_errors)
+    if not storage.has_data_files(spark, uniform):
+        return spark.createDataFrame([], REVIEW_SCHEMA)
+    return spark.read.schema(REVIEW_SCHEMA).parquet(uniform).select(*REVIEW_SCHEMA.names)
