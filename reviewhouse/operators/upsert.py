@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.mart import facts_on_dates, product_rating_day
+from reviewhouse.operators.mart import product_rating_day
+from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.operators.staging import (
     category_name,
     keep_first,
@@ -18,7 +19,7 @@ from reviewhouse.operators.staging import (
     placeholder_countries,
     product_order,
 )
-from reviewhouse.sources.schemas import DIM_COUNTRY_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS, MART_COLUMNS
+from reviewhouse.sources.schemas import DIM_COUNTRY_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS, MART_COLUMNS, MART_KEY
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
@@ -82,8 +83,14 @@ def upsert_countries(dim: DataFrame, countries: DataFrame | None, marketplaces:
     return out.unionByName(placeholder_countries(missing))
 
 
-def refresh_rating_mart(mart: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Replace the mart rows of ``dates.cdate`` with a recomputation from the whole fact."""
-    days = dates.select("cdate").where(F.col("cdate").isNotNull()).distinct()
-    kept = mart.join(F.broadcast(days), "cdate", "left_anti").select(*MART_COLUMNS)
-    return kept.unionByName(product_rating_day(facts_on_dates(fact, days)))
+def refresh_rating_mart(mart: DataFrame, fact: DataFrame, touched: DataFrame) -> DataFrame:
+    """Replace the mart rows that ``touched`` names with a recomputation from the whole fact.
+
+    ``touched`` has ``cdate``, and may have ``product_id`` and ``marketplace``
+    to name single rows instead of whole days; NULLs match each other there.
+    """
+    keys = [c for c in MART_KEY if c in touched.columns]
+    touched = broadcast_if_small(touched.select(*keys).where("cdate IS NOT NULL").distinct())
+    kept = mart.join(touched, [mart[c].eqNullSafe(touched[c]) for c in keys], "left_anti")
+    same = [fact["review_date" if c == "cdate" else c].eqNullSafe(touched[c]) for c in keys]
+    return kept.select(*MART_COLUMNS).unionByName(product_rating_day(fact.join(touched, same, "left_semi")))

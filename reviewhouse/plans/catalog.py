@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from reviewhouse.operators.generated import calendar_dimension, rating_dimension
 from reviewhouse.operators.staging import review_order
-from reviewhouse.plans.warehouse import Warehouse
+from reviewhouse.plans.warehouse import DIMENSIONS, Warehouse
 from reviewhouse.sources import storage
 from reviewhouse.sources.schemas import FACT_COLUMNS, FACT_TABLE_SCHEMA, MART_TABLE_SCHEMA, QUALITY_LOG_SCHEMA, REVIEW_SCHEMA
 
@@ -115,8 +115,10 @@ def publish(wh: Warehouse) -> None:
     for name, schema in DIMENSION_SCHEMAS.items():
         units = wh._units("dds", name)
         cols = ", ".join(f"`{c}`" for c in schema.names)
-        body = (f"SELECT {cols} FROM parquet.`{wh.path('dds', name, f'load={units[-1]}')}`" if units
-                else _empty_select(schema))
+        loads = " UNION ALL ".join(f"SELECT {cols}, {u} AS load FROM parquet.`{wh.path('dds', name, f'load={u}')}`"
+                                   for u in units)
+        body = (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {DIMENSIONS[name]} ORDER BY load DESC) "
+                f"AS _pick FROM ({loads})) WHERE _pick = 1" if units else _empty_select(schema))
         spark.sql(f"CREATE OR REPLACE VIEW dds.{name} AS {body}")
     mart_cols = ", ".join(f"`{f.name}`" for f in MART_TABLE_SCHEMA.fields if f.name != "year")
     mart = (f"SELECT {mart_cols} FROM parquet.`{wh.mart_path}`" if storage.has_data_files(spark, wh.mart_path)

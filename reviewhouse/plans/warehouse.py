@@ -5,11 +5,11 @@ Layout under a warehouse root folder::
     stg/<entity>/                  staged sets of the batch being loaded
     dds/fct_review/load=L/review_year=Y/   rows written by load unit L (a delta)
     dds/fct_review/base=L/review_year=Y/   compacted fact as of load unit L
-    dds/dim_<name>/load=L/         dimension snapshot written by load unit L
+    dds/dim_<name>/load=L/         dimension rows that load unit L added or changed
     dds/dim_rating/, dds/dim_calendar/   fixed dimensions
     dm/product_rating_day/year=Y/  the daily ratings mart
     etl/check_dq/batch_id=B/       quality-log rows of batch B
-    _work/load=L/                  per-load scratch: touched days, merged mart rows
+    _work/load=L/                  per-load scratch: touched mart rows, merged mart rows
     _loads/                        one marker per load started, one per load finished
 
 Every attempt to load rows gets the next load number, whatever its batch. A
@@ -22,10 +22,11 @@ writes only its own rows as a new delta, and readers resolve each review id to
 its row from the highest batch (ties by the batch's own order) by combining
 the latest compacted base with the deltas after it; every ``compact_every``
 loads the resolved fact is written as a new base. Products keep the batch and
-date they were taken from. The days a load touches are saved before its delta
-is written, and their mart rows are always recomputed from the current fact,
+date they were taken from, and a dimension's current row is the one of the
+newest load. Which mart rows a load touches is saved before its delta is
+written, and these rows are always recomputed from the current fact,
 then swapped in with dynamic partition overwrite. After a stop, the next load
-finishes an interrupted swap and takes over the days the stopped one touched.
+finishes an interrupted swap and takes over the mart rows the stopped one touched.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ from reviewhouse.operators.staging import (
     distinct_customers,
     distinct_marketplaces,
     fact_rows,
+    keep_first,
     keep_latest_review,
     latest_products,
     product_categories,
@@ -67,7 +69,9 @@ FACT_STORED = FACT_COLUMNS + ["batch_id"]
 
 
 STAGED_ENTITIES = ["review", "customer", "product", "product_category", "marketplace", "country"]
-DIMENSIONS = ["dim_customer", "dim_product", "dim_product_category", "dim_country"]
+#: Dimensions that loads change, and their keys.
+DIMENSIONS = {"dim_customer": "customer_id", "dim_product": "product_id", "dim_product_category": "category_code",
+              "dim_country": "country_code"}
 
 
 def stage_batch(reviews: DataFrame, countries: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -235,10 +239,12 @@ class Warehouse:
         return self._snapshot(name).drop("batch_id", "review_date")
 
     def _snapshot(self, name: str) -> DataFrame:
-        """Latest snapshot of a dimension; products with the batch and date they come from."""
+        """A dimension's rows, each as its newest load left it; products with the batch and date they come from."""
         units = self._units("dds", name)
         if units:
-            return self.spark.read.parquet(self.path("dds", name, f"load={units[-1]}"))
+            rows = (self.spark.read.option("basePath", self.path("dds", name))
+                    .parquet(*[self.path("dds", name, f"load={u}") for u in units]))
+            return keep_first(rows, [DIMENSIONS[name]], [F.col("load").desc()]).drop("load")
         schemas = {
             "dim_customer": "customer_id bigint",
             "dim_product": "product_id string, product_parent bigint, product_title string, category_code string, "
@@ -326,7 +332,7 @@ class Warehouse:
         batch = self.staged("review")
         batch_fact = keep_latest_review(fact_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("int"))))
         for u in stopped:
-            self._finish_swap(u)
+            self._swap_mart(u)
         touched = self._record_touched(unit, batch_fact, stopped)
         self._upsert_fact(unit, batch_fact)
         # Dimensions and the mart depend only on the staged sets and the fact: load them side by side.
@@ -349,51 +355,28 @@ class Warehouse:
             for entity, df in stage_batch(reviews, countries).items()])
 
     def _record_touched(self, unit: int, batch_fact: DataFrame, stopped: list[int]) -> DataFrame:
-        """Save the days and years this load must refresh, before its rows are written.
+        """Save which mart rows this load must refresh, before its reviews are written.
 
-        These are the days of the batch's kept rows, the current days of the
-        rows they replace, and the days that stopped loads left to refresh.
+        These are the (day, product, marketplace) groups of the batch's kept
+        rows, those of the rows they replace, and those that stopped loads
+        left to refresh.
         """
         out = self.work(unit, "touched")
-        old = (self._fact_with_year().select("review_id", "review_date")
+        columns = ["review_date", "product_id", "marketplace"]
+        old = (self._fact_with_year().select("review_id", *columns)
                .join(batch_fact.select("review_id"), "review_id", "left_semi"))
-        days = old.select("review_date").unionByName(batch_fact.select("review_date"))
-        touched = days.select(F.col("review_date").alias("cdate"), F.year("review_date").alias("review_year"))
+        groups = old.select(*columns).unionByName(batch_fact.select(*columns)).withColumnRenamed("review_date", "cdate")
+        touched = groups.withColumn("review_year", F.year("cdate"))
         for u in stopped:
             if storage.is_complete(self.spark, self.work(u, "touched")):
                 touched = touched.unionByName(self.spark.read.parquet(self.work(u, "touched")))
-        touched.distinct().coalesce(1).write.mode("overwrite").parquet(out)
+        touched.where("cdate IS NOT NULL").distinct().write.mode("overwrite").parquet(out)
         return self.spark.read.parquet(out)
 
     @staticmethod
-    def _years(touched: DataFrame, column: str) -> tuple[list[int], bool]:
+    def _years(touched: DataFrame) -> list[int]:
         # At most one row per calendar year: a bounded list for partition filters.
-        years = [r[0] for r in touched.select(column).distinct().collect()]
-        return sorted(y for y in years if y is not None), any(y is None for y in years)
-
-    @staticmethod
-    def _in_years(column: str, years: list[int], with_null: bool):
-        cond = F.col(column).isin(years) if years else F.lit(False)
-        return cond | F.col(column).isNull() if with_null else cond
-
-    def _overwrite_partitions(self, scratch: str, target: str, part: str, years: list[int], with_null: bool,
-                              schema_source: DataFrame) -> None:
-        """Swap the scratch partitions into ``target``; empty the touched ones left without rows."""
-        merged = self.spark.read.parquet(scratch)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target)
-        present = set()
-        for sub in storage.list_subfolders(self.spark, scratch):
-            if sub.startswith(f"{part}="):
-                value = sub.split("=", 1)[1]
-                present.add(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
-        emptied = [y for y in years if y not in present]
-        if with_null and None not in present:
-            emptied.append(None)
-        if emptied:
-            empty = self.spark.createDataFrame([], schema_source.drop(part).schema)
-            for y in emptied:
-                name = "__HIVE_DEFAULT_PARTITION__" if y is None else str(y)
-                empty.write.mode("overwrite").parquet(f"{target}/{part}={name}")
+        return sorted(r[0] for r in touched.select("review_year").distinct().collect())
 
     def _upsert_fact(self, unit: int, batch_fact: DataFrame) -> None:
         """Write the batch's kept rows as this load's delta; compact every few loads."""
@@ -408,41 +391,59 @@ class Warehouse:
             self.compact(unit)
 
     def _upsert_dimensions(self, unit: int, batch_id: int, with_countries: bool) -> None:
-        """Write this batch's snapshot of the four dimensions from the previous ones."""
+        """Write the rows of the four dimensions that this batch adds or changes."""
         staged = {e: self.staged(e) for e in STAGED_ENTITIES}
-        prev = {name: self._snapshot(name) for name in DIMENSIONS}
-
-        customers = U.upsert_customers(prev["dim_customer"], staged["customer"])
-        products = U.upsert_products(prev["dim_product"], staged["product"].withColumn("batch_id", F.lit(batch_id)))
-        categories = U.upsert_categories(prev["dim_product_category"], staged["product_category"])
-        countries = U.upsert_countries(prev["dim_country"], staged["country"] if with_countries else None,
-                                       staged["marketplace"])
-
+        # What the dimensions know of the batch's keys; countries are few.
+        known = {name: self._snapshot(name) for name in DIMENSIONS}
+        for entity in ("customer", "product", "product_category"):
+            name, key = f"dim_{entity}", DIMENSIONS[f"dim_{entity}"]
+            known[name] = known[name].join(staged[entity].select(key).distinct(), key, "left_semi")
+
+        after = {
+            "dim_customer": U.upsert_customers(known["dim_customer"], staged["customer"]),
+            "dim_product": U.upsert_products(known["dim_product"], staged["product"].withColumn("batch_id", F.lit(batch_id))),
+            "dim_product_category": U.upsert_categories(known["dim_product_category"], staged["product_category"]),
+            "dim_country": U.upsert_countries(known["dim_country"], staged["country"] if with_countries else None,
+                                              staged["marketplace"]),
+        }
         run_together([
-            (lambda df=df, name=name: df.write.mode("overwrite").parquet(self.path("dds", name, f"load={unit}")))
-            for name, df in [("dim_customer", customers), ("dim_product", products),
-                             ("dim_product_category", categories), ("dim_country", countries)]])
+            (lambda name=name, rows=rows: rows.join(known[name], [rows[c].eqNullSafe(known[name][c]) for c in rows.columns],
+                                                    "left_anti")
+             .write.mode("overwrite").parquet(self.path("dds", name, f"load={unit}")))
+            for name, rows in after.items()])
 
     def _refresh_mart(self, unit: int, touched: DataFrame) -> None:
-        """Recompute the touched days from the whole fact; other days stay as they are."""
-        days = touched.select("cdate").where(F.col("cdate").isNotNull()).distinct()
-        years, _ = self._years(touched.where(F.col("cdate").isNotNull()), "review_year")
-        fact = self._fact_with_year().where(self._in_years("review_year", years, False))
-        mart = self._mart_with_year().where(self._in_years("year", years, False))
-        merged = U.refresh_rating_mart(mart, fact, days).withColumn("year", F.year("cdate"))
-        (_sorted_for_write(merged, "year", "cdate").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("year").parquet(self.work(unit, "mart")))
-        self._swap_mart(unit, years)
-
-    def _swap_mart(self, unit: int, years: list[int]) -> None:
-        scratch = self.spark.read.schema(MART_TABLE_SCHEMA).parquet(self.work(unit, "mart"))
-        self._overwrite_partitions(self.work(unit, "mart"), self.mart_path, "year", years, False, scratch)
-
-    def _finish_swap(self, unit: int) -> None:
-        """Repeat the last step of a stopped load's mart refresh, which may have been cut off halfway."""
-        if storage.is_complete(self.spark, self.work(unit, "mart")):
-            touched = self.spark.read.parquet(self.work(unit, "touched"))
-            self._swap_mart(unit, self._years(touched, "review_year")[0])
+        """Recompute the touched mart rows from the whole fact and rewrite the years they lie in."""
+        years = self._years(touched)
+        fact = self._fact_with_year().where(F.col("review_year").isin(years))
+        mart = self._mart_with_year()
+        self._write_mart(U.refresh_rating_mart(mart.where(F.col("year").isin(years)), fact, touched), self.work(unit, "mart"))
+        had = {int(f.removeprefix("year=")) for f in storage.list_subfolders(self.spark, self.mart_path) if f[:5] == "year="}
+        has = {int(f.removeprefix("year=")) for f in storage.list_subfolders(self.spark, self.work(unit, "mart"))}
+        if had & set(years) - has:
+            # Only writing the whole mart leaves no partition of a year without rows.
+            rest = mart.where(~F.col("year").isin(years)).select(*MART_COLUMNS)
+            refreshed = self.spark.read.schema(MART_TABLE_SCHEMA).parquet(self.work(unit, "mart")).select(*MART_COLUMNS)
+            self._write_mart(rest.unionByName(refreshed), self.work(unit, "whole_mart"))
+        self._swap_mart(unit)
+
+    @staticmethod
+    def _write_mart(rows: DataFrame, path: str) -> None:
+        # Dealt by week, a year is written by many tasks, into few files if it is small.
+        (rows.withColumn("year", F.year("cdate")).repartition(F.date_trunc("week", "cdate"))
+         .sortWithinPartitions("year", "cdate", "product_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
+
+    def _swap_mart(self, unit: int) -> None:
+        """Put a load's mart rows in place, if it got so far: the years it touched, or the whole mart.
+
+        This repeats the last step of a stopped load, which may have been cut off halfway.
+        """
+        for part, overwrite in [("whole_mart", "static"), ("mart", "dynamic")]:
+            if storage.is_complete(self.spark, self.work(unit, part)):
+                (self.spark.read.schema(MART_TABLE_SCHEMA).parquet(self.work(unit, part)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", overwrite).partitionBy("year").parquet(self.mart_path))
+                return
 
     def _log_checks(self, batch_id: int, unit: int, checks: DataFrame | list[dict], run_ts: dt.datetime,
                     stopped: list[int], adds: bool) -> None:

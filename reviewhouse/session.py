@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock and adaptive execution with skew
-# splitting. Writes that swap single partitions ask for dynamic overwrite
+# Settings every job relies on: UTC wall clock, adaptive execution with skew
+# splitting, and a state store on disk, since some streams keep state for good. Writes that swap single partitions ask for dynamic overwrite
 # themselves; other writes keep static overwrite, which marks finished output
 # with a _SUCCESS file.
 SESSION_DEFAULTS = {
@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

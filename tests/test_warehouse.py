@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.mart import product_rating_day
 from reviewhouse.operators.staging import current_fact
-from reviewhouse.plans.warehouse import Warehouse, declared_checks, load_monthly_feed, load_review_batches
+from reviewhouse.plans.warehouse import DIMENSIONS, Warehouse, declared_checks, load_monthly_feed, load_review_batches
+from reviewhouse.sources import storage
 from reviewhouse.sources.landing import LandingArea, read_countries, read_reviews, read_table
 from reviewhouse.sources.schemas import COUNTRY_SCHEMA, REVIEW_SCHEMA
 from reviewhouse.streaming.warehouse_stream import load_micro_batch
@@ -112,6 +113,20 @@ def test_golden_batches(spark, golden):
     assert log2 == {7: 1, 8: 7}
     ids = [r["id"] for r in wh.quality_log().orderBy("id").collect()]
     assert ids == list(range(1, len(ids) + 1))
+    # The only review of 2014 has moved to another year.
+    assert storage.list_subfolders(spark, wh.mart_path) == ["year=2015"]
+
+
+def test_a_load_writes_only_new_and_changed_dimension_rows(spark, golden):
+    reviews, countries, checks = golden
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.load_batch(1, reviews.where("batch_id = 1"), countries, checks)
+    wh.load_batch(2, reviews.where("batch_id = 2"), None, checks)
+    written = lambda load: {name: spark.read.parquet(wh.path("dds", name, f"load={load}")).count() for name in DIMENSIONS}
+    assert written(1) == {"dim_customer": 3, "dim_product": 2, "dim_product_category": 2, "dim_country": 4}
+    assert written(2) == {"dim_customer": 2, "dim_product": 2, "dim_product_category": 0, "dim_country": 0}
+    wh.load_batch(1, reviews.where("batch_id = 1"), countries, checks)  # the same again
+    assert set(written(3).values()) == {0}
 
 
 def test_replaying_a_batch_changes_nothing(spark, golden):
