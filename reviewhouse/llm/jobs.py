@@ -9,7 +9,7 @@ from reviewhouse.llm.class_language_model import score_texts
 from reviewhouse.llm.decontamination import benchmark_report
 from reviewhouse.llm.lexical_search import search
 from reviewhouse.llm.page_text import extract_text
-from reviewhouse.llm.quality_classifier import fit_quality, score_quality
+from reviewhouse.llm.quality_classifier import TRAINING_TEXTS, fit_quality, score_quality
 from reviewhouse.llm.repeated_passages import remove_repeated_passages
 from reviewhouse.llm.secret_scan import SecretScanner, find_candidates, label_findings
 from reviewhouse.llm.shingle_join import similar_groups
@@ -71,9 +71,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """The labelled texts that classifiers may learn from: four fifths of them."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold() != 0)
-    return docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").select("text", "label")
+    """The labelled texts that the quality classifier learns from, out of four fifths of the labels.
+
+    They are chosen by a hash of their ids, before any text is read.
+    """
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold() != 0).where("quality IS NOT NULL")
+    chosen = (labels.select("doc_id", F.col("quality").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_TEXTS))
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
