@@ -41,7 +41,8 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     ``messages(conv_id, id, parent, score)``; a parent that does not exist
     makes a root. Branches rank by mean score, null as 0, ties by the leaf's
     id; positions count from 0 at the root. Ids are unique and not null
-    within a conversation, and replies form no circle.
+    within a conversation. Messages that reply to each other in a circle, and
+    replies to them, have no root and are on no path.
     """
     checkpoint_root(messages.sparkSession)
     nodes = messages.select("conv_id", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
@@ -49,7 +50,9 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     jump = nodes.join(own, ["conv_id", "parent"], "left").select(
         "conv_id", "id", F.when(F.col("exists"), F.col("parent")).alias("up"), F.lit(1).alias("depth"), "total").checkpoint()
     jumps = [jump]
-    while jump.where("up IS NOT NULL").limit(1).count():
+    # No path is longer than all messages; whoever still has someone above then is in a circle or below one.
+    steps = jump.count().bit_length()
+    while len(jumps) <= steps and jump.where("up IS NOT NULL").limit(1).count():
         above = jump.select("conv_id", F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
                             F.col("total").alias("_total"))
         jump = jump.join(above, ["conv_id", "up"], "left").select(
@@ -57,15 +60,16 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
             (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")).checkpoint()
         jumps.append(jump)
     parents = jumps[0].where("up IS NOT NULL").select("conv_id", F.col("up").alias("id")).distinct()
-    leaves = jump.join(parents, ["conv_id", "id"], "left_anti")
+    leaves = jump.where("up IS NULL").join(parents, ["conv_id", "id"], "left_anti")
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("depth")), "id")
     paths = (leaves.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= best)
              .select("conv_id", "branch", (F.col("depth") - 1).alias("position"), "id"))
     # From the longest jump to the shortest, each doubles the messages found of a path.
     for power in range(len(jumps) - 2, -1, -1):
         step = jumps[power].where("up IS NOT NULL").select("conv_id", "id", "up")
+        # Both sides of the union read the paths, so a plan of all steps would double with each.
         paths = paths.union(paths.join(step, ["conv_id", "id"]).select(
-            "conv_id", "branch", F.col("position") - (1 << power), F.col("up").alias("id")))
+            "conv_id", "branch", F.col("position") - (1 << power), F.col("up").alias("id"))).checkpoint()
     return paths
 
 
