@@ -55,9 +55,10 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     while len(jumps) <= steps and jump.where("up IS NOT NULL").limit(1).count():
         above = jump.select("conv_id", F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
                             F.col("total").alias("_total"))
-        jump = jump.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "id", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")).checkpoint()
+        # Messages that have reached their root stay as they are.
+        jump = jump.where("up IS NULL").unionByName(jump.where("up IS NOT NULL").join(above, ["conv_id", "up"]).select(
+            "conv_id", "id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+            (F.col("total") + F.col("_total")).alias("total"))).checkpoint()
         jumps.append(jump)
     parents = jumps[0].where("up IS NOT NULL").select("conv_id", F.col("up").alias("id")).distinct()
     leaves = jump.where("up IS NULL").join(parents, ["conv_id", "id"], "left_anti")
