@@ -17,7 +17,8 @@ Every linked pair therefore shares a signature. Sets that share one without
 being alike are mostly told apart by a 256-bit sketch, loose enough to miss a
 link with a chance of one in a thousand million; the exact Jaccard index
 decides. Sets are compared in blocks of bounded size, and a block returns only
-the links that hold its groups together, never all pairs.
+the links that hold its groups together, never all pairs. A family of near
+copies is joined through a few of its members, so that its cost grows with its size.
 """
 
 from __future__ import annotations
@@ -32,12 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.components import connected_components
-from reviewhouse.llm.tables import partitions
+from reviewhouse.llm.tables import written
 from reviewhouse.llm.text_arrays import mix, text_chunks, word_hashes
 from reviewhouse.session import checkpoint_root
 
-#: Sets compared with each other in one block; two blocks meet in one task.
+#: Sets compared exactly with each other in one block, and about how many of a cluster visit all its blocks.
 BLOCK = 256
+LEADERS = 16
+#: Sets whose sketches are compared in one block.
+MEETING = 16_384
+#: Shingles whose signatures one task compares, about 60 MB.
+SHARE_SHINGLES = 12_000_000
 _SEED = np.uint64(0xA0761D6478BD642F)
 _ORDERS = mix(np.arange(1, 65).astype(np.uint64)) | np.uint64(1)
 _NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
@@ -50,7 +56,7 @@ def shingle_sets(content: np.ndarray, bounds: np.ndarray, words: int) -> list[np
     factors = mix(np.arange(1, words + 1).astype(np.uint64))
     full = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
-        full += hashes[k:len(hashes) - words + 1 + k] * factors[k]
+        full += hashes[k:k + len(full)] * factors[k]
     full = mix(full)
     sets = []
     for first, end in zip(firsts[:-1], firsts[1:], strict=True):
@@ -104,8 +110,9 @@ def _profiles(words: int):
                 sets = shingle_sets(content, bounds, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_digest(s) if len(s) else None for s in sets], pa.int64())],
-                    ["doc_id", "n_shingles", "digest"])
+                     pa.array([set_digest(s) if len(s) else None for s in sets], pa.int64()),
+                     pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                    ["doc_id", "n_shingles", "digest", "sketch"])
     return profile
 
 
@@ -136,30 +143,63 @@ def most_unlike(similarity: float, missed: float = 1e-9) -> int:
 
 
 def _signature_rows(words: int, similarity: float, shares: int):
-    """The signatures of many sets in one row for each share of the signature space; sets are listed once a row."""
+    """Signatures with the digests of their sets, one row for each share of the signature space.
+
+    Signatures that several sets of a chunk hold are known to be shared. They
+    go to shares of their own, dealt by chunk, and only one of their sets goes
+    where signatures are compared, so that a frequent one is no single task's work.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = size_bands(similarity, 1 << 40)
         for batch in batches:
             for _, _, content, bounds in text_chunks(batch.column("text")):
-                sets = [s for s in shingle_sets(content, bounds, words) if len(s)]
+                sets = {set_digest(s): s for s in shingle_sets(content, bounds, words) if len(s)}
                 if not sets:
                     continue
-                signed = [signatures(s, ends, similarity) for s in sets]
-                owners = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(s) for s in signed])
+                signed = [signatures(s, ends, similarity) for s in sets.values()]
+                owners = np.repeat(np.array(list(sets), np.int64), [len(s) for s in signed])
                 keys = np.concatenate(signed)
-                share = ((keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.uint16)
-                order = np.argsort(share, kind="stable")
-                cuts = np.searchsorted(share[order], np.arange(1, shares))
-                pack = lambda values: pa.array([x.tobytes() for x in np.split(values[order], cuts)], pa.binary())
-                nodes = np.array([set_digest(s) for s in sets]).tobytes()
-                sketches = np.array([sketch(s) for s in sets]).tobytes()
+                order = np.argsort(keys)
+                keys, owners = keys[order], owners[order]
+                again = np.append(False, keys[1:] == keys[:-1])
+                known = again | np.append(again[1:], False)
+                rows = [(shares + int(mix(owners[:1].view(np.uint64))[0] % np.uint64(shares)), keys[known], owners[known])]
+                keys, owners = keys[~again], owners[~again]
+                cuts = np.searchsorted(_share(keys, shares), np.arange(1, shares))
+                rows += zip(range(shares), np.split(keys.astype(np.uint32), cuts), np.split(owners, cuts), strict=True)
+                share, keys, owners = zip(*[row for row in rows if len(row[1])], strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(shares, dtype=np.int32)), pack(keys.astype(np.uint32)), pack(owners),
-                     pa.array([nodes] * shares, pa.binary()), pa.array([sketches] * shares, pa.binary())],
-                    ["share", "signatures", "owners", "nodes", "sketches"])
+                    [pa.array(share, pa.int32()), pa.array([k.tobytes() for k in keys], pa.binary()),
+                     pa.array([o.tobytes() for o in owners], pa.binary())], ["share", "signatures", "digests"])
     return sign
 
 
+def _share(keys: np.ndarray, shares: int) -> np.ndarray:
+    """The share of each signature: equal ranges, so that sorted signatures are in order of their shares."""
+    return (keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
+
+
+def _shared_signatures(shares: int):
+    """``signature, digest`` of the signatures that more than one set holds, for one share."""
+    def shared(key: tuple, rows: pa.Table) -> pa.Table:
+        share, known = key[0].as_py(), key[0].as_py() >= shares
+        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)])
+        keys, digests = read("signatures", np.uint64 if known else np.uint32), read("digests", np.int64)
+        if known:
+            keys = _share(keys, shares) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+        else:
+            order = np.lexsort((digests, keys))
+            keys, digests = keys[order], digests[order]
+            same = keys[1:] == keys[:-1]
+            fresh = np.append(True, ~same | (digests[1:] != digests[:-1]))
+            keys, digests = keys[fresh], digests[fresh]
+            same = keys[1:] == keys[:-1]
+            several = np.append(same, False) | np.append(False, same)
+            keys, digests = keys[several] | np.uint64(share << 32), digests[several]
+        return pa.table({"signature": keys.view(np.int64), "digest": digests})
+    return shared
+
+
 def _alike(nodes: np.ndarray, sketches: np.ndarray, unlike: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that hold together the sets of one signature whose sketches are close."""
     while len(nodes) > 1:
@@ -188,28 +228,24 @@ def holding_together(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes[groups[other]], nodes[other]
 
 
-def _shared_signatures(unlike: int):
-    """Links between sets that share a signature and have close sketches, for one share of the signatures."""
-    def share(rows: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)]
-        nodes, owners = read("nodes", np.int64), read("owners", np.uint32)
-        start = np.cumsum([0, *map(len, nodes)])
-        nodes, sketches = np.concatenate(nodes), np.concatenate(read("sketches", np.uint64)).reshape(-1, 4)
-        owners = np.concatenate([x + np.uint32(at) for x, at in zip(owners, start, strict=False)])
-        keys = np.concatenate(read("signatures", np.uint32))
-        order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], owners[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        sizes = np.diff(np.append(first, len(keys)))
-        a, b = owners[first[sizes == 2]], owners[first[sizes == 2] + 1]
-        close = unlike_members(sketches[a], sketches[b]) <= unlike
-        found = [(nodes[a[close]], nodes[b[close]])]
+def _close_sketches(unlike: int):
+    """Links between sets that meet and have close sketches, for many meetings at once."""
+    def close(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        meeting, nodes = rows.column("meeting").to_numpy(), rows.column("digest").to_numpy()
+        sketches = np.frombuffer(b"".join(x.as_buffer() for x in rows.column("sketch")), np.uint64).reshape(-1, 4)
+        order = np.lexsort((nodes, meeting))
+        meeting, nodes, sketches = meeting[order], nodes[order], sketches[order]
+        first = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1]))
+        sizes = np.diff(np.append(first, len(meeting)))
+        pairs = first[sizes == 2]
+        pairs = pairs[unlike_members(sketches[pairs], sketches[pairs + 1]) <= unlike]
+        found = [(nodes[pairs], nodes[pairs + 1])]
         for at, size in zip(first[sizes > 2], sizes[sizes > 2], strict=True):
-            own = owners[at:at + size]
-            found.extend(_alike(nodes[own], sketches[own], unlike))
+            found.extend(_alike(nodes[at:at + size], sketches[at:at + size], unlike))
         heads, others = holding_together(*(np.concatenate(x) for x in zip(*found, strict=True)))
         return pa.table({"a": heads, "b": others})
-    return share
+    return close
 
 
 def linked_groups(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -245,14 +281,76 @@ def _sets(words: int):
         for batch in batches:
             for first, end, content, bounds in text_chunks(batch.column("text")):
                 found = shingle_sets(content, bounds, words)
-                rows = [batch.column(c).slice(first, end - first) for c in ("cluster", "pieces", "piece", "digest")]
+                rows = [batch.column(c).slice(first, end - first) for c in ("cluster", "pieces", "digest")]
                 yield pa.RecordBatch.from_arrays(
                     [*rows, pa.array([set_digest(s) if len(s) else None for s in found], pa.int64()),
                      pa.array([s.tobytes() for s in found], pa.binary())],
-                    ["cluster", "pieces", "piece", "digest", "found", "shingles"])
+                    ["cluster", "pieces", "digest", "found", "shingles"])
     return sets_of
 
 
+def _candidate_links(docs: DataFrame, profiles: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``a, b``: digests of sets that share a signature and have close sketches, as few as hold them together."""
+    shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    shares = min(1 << 20, max(8, shingles // SHARE_SHINGLES))
+    shared = written(
+        docs.where("doc_id IS NOT NULL").mapInArrow(_signature_rows(words, similarity, shares),
+                                                    "share int, signatures binary, digests binary")
+        .groupBy("share").applyInArrow(_shared_signatures(shares), "signature long, digest long"), "signatures")
+    # Sets that share a frequent signature meet in blocks.
+    frequent = (shared.groupBy("signature").agg(F.count("*").alias("holders")).where(F.col("holders") > MEETING)
+                .select("signature", F.ceil(F.col("holders") / MEETING).cast("int").alias("pieces")))
+    sketches = profiles.where("digest IS NOT NULL").groupBy("digest").agg(F.first("sketch").alias("sketch"))
+    piece = F.pmod(F.xxhash64("digest"), F.col("pieces")).cast("int")
+    blocks = F.when(F.col("pieces").isNull(), F.array("signature")).otherwise(
+        F.transform(F.sequence(F.lit(0), F.col("pieces") - 1),
+                    lambda other: F.xxhash64("signature", F.least(piece, other), F.greatest(piece, other))))
+    meetings = (shared.join(frequent, "signature", "left").select("digest", F.explode(blocks).alias("meeting"))
+                .join(sketches, "digest"))
+    return (meetings.groupBy(F.pmod(F.xxhash64("meeting"), F.lit(shares)).alias("share"))
+            .applyInArrow(_close_sketches(most_unlike(similarity)), "a long, b long"))
+
+
+def _exact_links(sets: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: links that hold together what is linked within each cluster of ``sets(cluster, pieces, digest, shingles)``.
+
+    Each piece of a cluster is compared within itself and with about
+    ``LEADERS`` sets that visit all pieces, which joins most families at once.
+    Only what then stands apart from a cluster's largest group is compared with
+    everything else in it.
+    """
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("digest")
+        groups = linked_groups([np.frombuffer(s, np.uint64) for s in rows["shingles"]], similarity)
+        digests = rows["digest"].to_numpy()
+        other = groups != np.arange(len(groups))
+        return pd.DataFrame({"a": digests[groups[other]], "b": digests[other]})
+
+    piece = lambda pieces: F.pmod(F.xxhash64("digest"), pieces).cast("int")
+    up_to = lambda first, end: F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<int>"))
+    leads = F.pmod(F.xxhash64("digest", F.lit(1)), F.col("pieces") * (BLOCK // LEADERS)) == 0
+    own = sets.select("cluster", "digest", "shingles", F.explode(
+        F.when(leads, up_to(F.lit(0), F.col("pieces"))).otherwise(F.array(piece(F.col("pieces"))))).alias("piece"))
+    links = written(own.groupBy("cluster", "piece").applyInPandas(compare, "a long, b long"), "links")
+
+    large = sets.where("pieces > 1").select("cluster", "digest")
+    grouped = large.join(connected_components(links), F.col("digest") == F.col("node"), "left").select(
+        "cluster", "digest", F.coalesce("component", "digest").alias("linked"))
+    counted = grouped.groupBy("cluster", "linked").agg(F.count("*").alias("n"))
+    rest = (counted.groupBy("cluster").agg(F.max_by("linked", F.struct("n", "linked")).alias("largest"),
+                                           F.max("n").alias("within"), F.sum("n").alias("n"))
+            .where("n > within")
+            .select("cluster", "largest", F.ceil((F.col("n") - F.col("within")) / BLOCK).cast("int").alias("apart"),
+                    F.ceil(F.col("within") / BLOCK).cast("int").alias("together")))
+    # Pieces of what stands apart come first; those of the largest group follow and need not meet each other.
+    placed = grouped.join(rest, "cluster").select("digest", "apart", "together", (F.col("linked") == F.col("largest")).alias("inside"))
+    at = F.when(F.col("inside"), F.col("apart") + piece(F.col("together"))).otherwise(piece(F.col("apart")))
+    others = up_to(F.lit(0), F.when(F.col("inside"), F.col("apart")).otherwise(F.col("apart") + F.col("together")))
+    blocks = sets.join(placed, "digest").select("cluster", "digest", "shingles", F.explode(F.transform(
+        others, lambda other: F.struct(F.least(at, other).alias("low"), F.greatest(at, other).alias("high")))).alias("block"))
+    return links.union(blocks.groupBy("cluster", "block").applyInPandas(compare, "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id``.
 
@@ -264,41 +362,21 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    profiles = docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, digest long").checkpoint()
-    shared = (docs.where("doc_id IS NOT NULL")
-              .mapInArrow(_signature_rows(words, similarity, max(8, partitions(docs) // 4)),
-                          "share int, signatures binary, owners binary, nodes binary, sketches binary")
-              .groupBy("share").applyInArrow(_shared_signatures(most_unlike(similarity)), "a long, b long"))
-    clusters = connected_components(shared)
-
-    # A cluster of candidates is cut into pieces by its digests; each pair of pieces is one block.
-    pieces = (clusters.groupBy("component").agg(F.count("*").alias("sets"))
-              .select("component", F.ceil(F.col("sets") / BLOCK).cast("int").alias("pieces")))
-    readers = profiles.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"))
-    members = (clusters.join(pieces, "component").join(readers, F.col("node") == F.col("digest"))
-               .select("doc_id", "digest", F.col("component").alias("cluster"), "pieces",
-                       F.pmod(F.xxhash64("digest"), F.col("pieces")).cast("int").alias("piece")))
-    sets = (docs.join(members, "doc_id").select("cluster", "pieces", "piece", "digest", "text")
-            .mapInArrow(_sets(words), "cluster long, pieces int, piece int, digest long, found long, shingles binary")
-            .where("digest = found"))
-    blocks = sets.select(
-        "cluster", "digest", "shingles",
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("pieces") - 1),
-                              lambda other: F.struct(F.least("piece", other).alias("low"),
-                                                     F.greatest("piece", other).alias("high")))).alias("block"))
+    profiles = written(docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, digest long, sketch binary"), "profiles")
+    named = profiles.where("doc_id IS NOT NULL AND digest IS NOT NULL")
+    clusters = connected_components(_candidate_links(docs, named, words, similarity))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("digest")
-        groups = linked_groups([np.frombuffer(s, np.uint64) for s in rows["shingles"]], similarity)
-        digests = rows["digest"].to_numpy()
-        other = groups != np.arange(len(groups))
-        return pd.DataFrame({"a": digests[groups[other]], "b": digests[other]})
-
-    links = blocks.groupBy("cluster", "block").applyInPandas(compare, "a long, b long")
-    groups = connected_components(links)
-    named = profiles.join(groups, F.col("digest") == F.col("node"), "left").select(
+    # Of equal sets one is read again.
+    pieces = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("pieces"))
+    readers = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    members = (clusters.join(pieces, "component").join(readers, F.col("node") == F.col("digest"))
+               .select("doc_id", "digest", F.col("component").alias("cluster"), "pieces"))
+    sets = written(docs.join(members, "doc_id").select("cluster", "pieces", "digest", "text")
+                   .mapInArrow(_sets(words), "cluster long, pieces int, digest long, found long, shingles binary")
+                   .where("digest = found").drop("found"), "sets")
+    groups = connected_components(_exact_links(sets, similarity))
+    found = profiles.join(groups, F.col("digest") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "digest").alias("component"))
-    firsts = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
-    return named.join(firsts, "component", "left").select(
+    firsts = found.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
+    return found.join(firsts, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("component_id"))
