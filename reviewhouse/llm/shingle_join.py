@@ -23,6 +23,7 @@ copies is joined through a few of its members, so that its cost grows with its s
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from reviewhouse.llm.components import connected_components
 from reviewhouse.llm.tables import written
 from reviewhouse.llm.text_arrays import mix, text_chunks, word_hashes
+from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.session import checkpoint_root
 
 #: Sets compared exactly with each other in one block, and about how many of a cluster visit all its blocks.
@@ -44,6 +46,8 @@ LEADERS = 16
 MEETING = 16_384
 #: Shingles whose signatures one task compares, about 60 MB.
 SHARE_SHINGLES = 12_000_000
+#: The columns that hold a set's sketch.
+SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _SEED = np.uint64(0xA0761D6478BD642F)
 _ORDERS = mix(np.arange(1, 65).astype(np.uint64)) | np.uint64(1)
 _NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
@@ -108,11 +112,12 @@ def _profiles(words: int):
         for batch in batches:
             for first, end, content, bounds in text_chunks(batch.column("text")):
                 sets = shingle_sets(content, bounds, words)
+                sketches = np.array([sketch(s) for s in sets]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([set_digest(s) if len(s) else None for s in sets], pa.int64()),
-                     pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                    ["doc_id", "n_shingles", "digest", "sketch"])
+                     *[pa.array(part) for part in sketches.T]],
+                    ["doc_id", "n_shingles", "digest", *SKETCH])
     return profile
 
 
@@ -233,15 +238,17 @@ def _close_sketches(unlike: int):
     def close(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         meeting, nodes = rows.column("meeting").to_numpy(), rows.column("digest").to_numpy()
-        sketches = np.frombuffer(b"".join(x.as_buffer() for x in rows.column("sketch")), np.uint64).reshape(-1, 4)
+        sketches = np.stack([rows.column(part).to_numpy() for part in SKETCH], axis=1).view(np.uint64)
         order = np.lexsort((nodes, meeting))
         meeting, nodes, sketches = meeting[order], nodes[order], sketches[order]
         first = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1]))
         sizes = np.diff(np.append(first, len(meeting)))
-        pairs = first[sizes == 2]
-        pairs = pairs[unlike_members(sketches[pairs], sketches[pairs + 1]) <= unlike]
-        found = [(nodes[pairs], nodes[pairs + 1])]
-        for at, size in zip(first[sizes > 2], sizes[sizes > 2], strict=True):
+        found = []
+        for low, high in itertools.combinations(range(6), 2):
+            at = first[(sizes > high) & (sizes <= 6)]
+            at = at[unlike_members(sketches[at + low], sketches[at + high]) <= unlike]
+            found.append((nodes[at + low], nodes[at + high]))
+        for at, size in zip(first[sizes > 6], sizes[sizes > 6], strict=True):
             found.extend(_alike(nodes[at:at + size], sketches[at:at + size], unlike))
         heads, others = holding_together(*(np.concatenate(x) for x in zip(*found, strict=True)))
         return pa.table({"a": heads, "b": others})
@@ -300,7 +307,7 @@ def _candidate_links(docs: DataFrame, profiles: DataFrame, words: int, similarit
     # Sets that share a frequent signature meet in blocks.
     frequent = (shared.groupBy("signature").agg(F.count("*").alias("holders")).where(F.col("holders") > MEETING)
                 .select("signature", F.ceil(F.col("holders") / MEETING).cast("int").alias("pieces")))
-    sketches = profiles.where("digest IS NOT NULL").groupBy("digest").agg(F.first("sketch").alias("sketch"))
+    sketches = profiles.where("digest IS NOT NULL").groupBy("digest").agg(*[F.min(part).alias(part) for part in SKETCH])
     piece = F.pmod(F.xxhash64("digest"), F.col("pieces")).cast("int")
     blocks = F.when(F.col("pieces").isNull(), F.array("signature")).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("pieces") - 1),
@@ -362,16 +369,18 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    profiles = written(docs.mapInArrow(_profiles(words), "doc_id long, n_shingles long, digest long, sketch binary"), "profiles")
+    columns = ", ".join(f"{name} long" for name in ("doc_id", "n_shingles", "digest", *SKETCH))
+    profiles = written(docs.mapInArrow(_profiles(words), columns), "profiles")
     named = profiles.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     clusters = connected_components(_candidate_links(docs, named, words, similarity))
 
     # Of equal sets one is read again.
     pieces = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("pieces"))
     readers = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    members = (clusters.join(pieces, "component").join(readers, F.col("node") == F.col("digest"))
-               .select("doc_id", "digest", F.col("component").alias("cluster"), "pieces"))
-    sets = written(docs.join(members, "doc_id").select("cluster", "pieces", "digest", "text")
+    members = written(clusters.join(pieces, "component").join(readers, F.col("node") == F.col("digest"))
+                      .select("doc_id", "digest", F.col("component").alias("cluster"), "pieces"), "members")
+    # While the candidates are few, the texts need no shuffle.
+    sets = written(docs.join(broadcast_if_small(members), "doc_id").select("cluster", "pieces", "digest", "text")
                    .mapInArrow(_sets(words), "cluster long, pieces int, digest long, found long, shingles binary")
                    .where("digest = found").drop("found"), "sets")
     groups = connected_components(_exact_links(sets, similarity))
