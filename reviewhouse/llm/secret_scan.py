@@ -36,6 +36,8 @@ ASSIGNED = re.compile(rf"""{_NAME}["']?\s*(?:=>|[=:])\s*(?:"([^"\n]{{6,200}})"|'
                       r"""|://[^\s:/@]*:([^\s/@]{6,})@""", re.I)
 # Keys that their first characters tell.
 _KNOWN_KEYS = "^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
+# Commit hashes, SHA-256 checksums and UUIDs.
+_PUBLIC_IDS = "(?i)^([0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 REPLACEMENT = "[REDACTED]"
 _FINDING = "start int, value string, before string, after string"
 _KINDS = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"),
@@ -126,6 +128,10 @@ def label_findings(found: DataFrame) -> DataFrame:
     not, where nothing names a credential. The rest stays unlabelled, above all
     bare values that look like keys. Each secret is also given without its
     surroundings, so that the forest learns to know keys that stand bare.
+
+    Commit hashes, checksums and UUIDs look like keys, but are harmless unless
+    a credential's name introduces them. Each secret is therefore joined by
+    such ids, made from its hash, as examples of what to leave alone.
     """
     near = F.lower("before")
     free = ~near.rlike("[=:]\\s*[\"']?$") & ~near.rlike("|".join(NAMING))
@@ -136,9 +142,17 @@ def label_findings(found: DataFrame) -> DataFrame:
     number = ~F.col("value").rlike("[A-Za-z]")
     secret = F.when(_undoubted(), 1).when(free & (number | plain), 0)
     labelled = found.select("value", "before", "after", secret.alias("secret")).where("secret IS NOT NULL")
-    bare = F.struct(F.lit("").alias("before"), F.lit("").alias("after"))
-    views = F.when(F.col("secret") == 1, F.array(F.struct("before", "after"), bare)).otherwise(F.array(F.struct("before", "after")))
-    return labelled.select("value", F.explode(views).alias("view"), "secret").select("value", "view.*", "secret")
+    digest = F.sha2("value", 256)
+    uuid = F.regexp_replace(F.substring(digest, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    view = lambda value, before, after, secret: F.struct(value.alias("value"), before.alias("before"), after.alias("after"),
+                                                         F.lit(secret).alias("secret"))
+    bare = lambda value, secret: view(value, F.lit(" "), F.lit(" "), secret)
+    own = view(F.col("value"), F.col("before"), F.col("after"), 1)
+    harmless = [bare(F.substring(digest, 1, 40), 0), bare(digest, 0), bare(uuid, 0)]
+    views = (F.when(F.col("secret") == 0, F.array(view(F.col("value"), F.col("before"), F.col("after"), 0)))
+             .when(F.col("value").rlike(_PUBLIC_IDS), F.array(own, *harmless))
+             .otherwise(F.array(own, bare(F.col("value"), 1), *harmless)))
+    return labelled.select(F.explode(views).alias("view")).select("view.*")
 
 
 class SecretScanner:
@@ -171,12 +185,11 @@ class SecretScanner:
         return cls(forest.fit(_described(chosen, dictionary)), dictionary)
 
     def judge(self, found: DataFrame) -> DataFrame:
-        """Add ``probability`` that a finding is a secret; the forest is asked where there is doubt."""
+        """Add the forest's ``probability`` that a finding is a secret."""
         if self.forest is None:
             return found.withColumn("probability", F.lit(1.0))
         judged = self.forest.transform(_described(found, self.dictionary))
-        return judged.select(*found.columns, F.when(_undoubted(), 1.0).otherwise(
-            vector_to_array("probability")[1]).alias("probability"))
+        return judged.select(*found.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, least: float = 0.5) -> DataFrame:
