@@ -104,6 +104,18 @@ def test_trust_scores_are_bounded_and_cover_reviewers(spark, small):
     assert len({r.customer_id for r in out}) == len(out)
 
 
+def test_trust_settles_where_a_few_reviewers_take_long(spark):
+    # Invented ratings: reviewers 1 and 2 disagree on one product, and 2 loses all trust ever more slowly.
+    from reviewhouse.plans.graph import reviewer_trust_scores
+
+    rows = [(1, "p", 5), (2, "p", 1), (1, "own", 5), (3, "q", 4), (4, "q", 4)]
+    fact = spark.createDataFrame(rows, "customer_id bigint, product_id string, star_rating smallint")
+    out = {r.customer_id: r for r in reviewer_trust_scores(fact, rounds=30, tolerance=1e-3).collect()}
+    assert out[3].trust_score == out[4].trust_score == 1.0
+    assert out[1].trust_score > 0.95 and out[2].trust_score < 0.05
+    assert out[1].rated_reviews == 2 and out[1].rounds > 30
+
+
 def test_components_of_a_long_chain(spark):
     # Invented reviews linking customers 1..60 into one chain through products p1..p59.
     from reviewhouse.plans.graph import reviewer_product_components
