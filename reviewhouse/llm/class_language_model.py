@@ -9,7 +9,8 @@ until the training text gets no likelier.
 The corpus is tokenised once into blocks, each with its own small vocabulary
 and texts as numbers in it. A word's exact count is summed over blocks and sent
 back to the blocks that hold the word, so no task or driver sees the whole
-vocabulary, and a frequent word costs one entry per block. Classes hang on
+vocabulary, and a frequent word costs one entry per block. A task holds a few
+blocks at a time, however many it goes through. Classes hang on
 ``SLOTS`` hashed places, a table of fixed size that tasks can hold.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.tables import partitions, written
@@ -31,6 +32,8 @@ SLOTS = 1 << 22
 #: Words whose classes one task chooses at a time.
 SLOT_RANGE = 1 << 16
 BLOCK_TOKENS = 1_500_000
+#: Blocks take megabytes each, so tasks read and pass on only this many rows at a time.
+ROWS_AT_ONCE = 4
 #: Exchange ends when a round adds less than this to the mean log-likelihood of a training token.
 SETTLED = 1e-3
 #: The token after the last word of each text; also what stands before the first.
@@ -253,6 +256,17 @@ def _score(classes: np.ndarray, transitions: np.ndarray, per_class: np.ndarray):
     return score
 
 
+def _session_for_blocks(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose tasks take few rows at a time; the caller's own keeps its settings."""
+    own = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.session.timeZone"):
+        own.conf.set(name, spark.conf.get(name))
+    for name in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize",
+                 "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"):
+        own.conf.set(name, str(ROWS_AT_ONCE))
+    return own
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text)`` that are not ``held_out`` and score them all.
 
@@ -265,8 +279,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     blocks = written(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-                     .mapInArrow(_tokenise, _BLOCK), "tokens")
-    parts = partitions(docs)
+                     .mapInArrow(_tokenise, _BLOCK), "tokens", _session_for_blocks(spark))
+    # A task sums the counts of one range of word hashes; it gets no more words than four blocks may have.
+    parts = max(partitions(docs), blocks.count() // 4)
 
     # Frequent words start as classes of their own: no more than CLASSES - 1 reach the driver.
     frequent = (blocks.mapInArrow(_word_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
@@ -295,9 +310,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         per_class += np.frombuffer(row["counts"]).reshape(2, CLASSES)
     totals = (counts.where("block IS NOT NULL").groupBy("block")
               .agg(F.collect_list(F.struct("part", "counts")).alias("totals")))
-    return blocks.drop("counts").join(totals, "block").mapInArrow(
+    scores = blocks.drop("counts").join(totals, "block").mapInArrow(
         _score(shared, table, per_class),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return written(scores, "scores", spark)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
