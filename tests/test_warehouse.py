@@ -129,6 +129,16 @@ def test_a_load_writes_only_new_and_changed_dimension_rows(spark, golden):
     assert set(written(3).values()) == {0}
 
 
+def test_readers_compare_only_reviews_that_were_known_before(spark, golden):
+    reviews, countries, checks = golden
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    load_review_batches(wh, reviews, countries, checks)
+    assert spark_rows(spark.read.parquet(wh.work(2, "known"))) == [("r5",)]
+    # The first load is written once, as the base.
+    assert storage.list_subfolders(spark, wh.fact_path) == ["base=1", "load=2"]
+    assert {r.customer_id for r in wh.fact().where("review_id = 'r5'").collect()} == {4}
+
+
 def test_replaying_a_batch_changes_nothing(spark, golden):
     reviews, countries, checks = golden
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
