@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.mart import product_rating_day
 from reviewhouse.operators.staging import current_fact
+from reviewhouse.plans.catalog import create_warehouse
 from reviewhouse.plans.warehouse import DIMENSIONS, Warehouse, declared_checks, load_monthly_feed, load_review_batches
 from reviewhouse.sources import storage
 from reviewhouse.sources.landing import LandingArea, read_countries, read_reviews, read_table
@@ -139,6 +140,22 @@ def test_readers_compare_only_reviews_that_were_known_before(spark, golden):
     assert {r.customer_id for r in wh.fact().where("review_id = 'r5'").collect()} == {4}
 
 
+def test_small_loads_leave_the_files_of_the_mart_alone(spark):
+    # Invented reviews: ten days at first, then single ones that are added, moved and taken off a day.
+    first = [review(1, f"r{i}", "US", i, "p1", "Case", "Luggage", 5, 1, "N", "Y", D(2015, 1, i)) for i in range(1, 11)]
+    later = [review(2, "r1", "US", 1, None, "Case", "Luggage", 4, 1, "N", "Y", D(2014, 1, 1)),
+             review(3, "r1", "US", 1, "p1", "Case", "Luggage", 3, 1, "N", "Y", D(2015, 1, 2)),
+             review(4, "r9", "US", 1, "p1", "Case", "Luggage", 3, 1, "N", "Y", None)]
+    wh = create_warehouse(spark, tempfile.mkdtemp(prefix="wh-"), reset=True)
+    merged = []
+    for rows in [first, *([row] for row in later)]:
+        wh.load_batch(rows[0][-2], spark.createDataFrame(rows, REVIEW_SCHEMA))
+        merged.append(spark.read.parquet(wh.mart_path).count())
+        assert spark_rows(wh.mart()) == spark_rows(product_rating_day(wh.fact()))
+        assert spark_rows(spark.table("dm.product_rating_day")) == spark_rows(wh.mart())
+    assert merged == [10, 10, 9, 9]
+
+
 def test_replaying_a_batch_changes_nothing(spark, golden):
     reviews, countries, checks = golden
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
