@@ -3,6 +3,8 @@
 Text features are built on the executors (tokenising into lower-cased letter
 runs, hashing term frequencies, IDF weighting), and models are fitted with
 Spark ML's distributed optimisers, so nothing is gathered on the driver.
+Fitting reads its input many times, so words are counted once and their counts
+stored; texts are read, shuffled and cut into words only for that.
 Models are judged on reviews written after the training period.
 """
 
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.columns import rated
+from reviewhouse.session import scratch_folder
 
 # Reviews written before this day train the models; later ones test them.
 TRAIN_BEFORE = dt.date(2016, 1, 1)
@@ -39,12 +42,33 @@ def review_text(fact: DataFrame) -> DataFrame:
                                                F.coalesce("review_body", F.lit(""))))
 
 
-def _text_stages(features: str = "text_features", num_features: int = 1 << 18) -> list:
-    return [
+def _word_counts(num_features: int = 1 << 18) -> PipelineModel:
+    """Cut ``text`` into words and count them, hashed to ``num_features`` places: ``tf``."""
+    return PipelineModel([
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol=features, minDocFreq=2),
-    ]
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once to the shared work folder and read them from there."""
+    folder = scratch_folder(rows.sparkSession, "word-counts")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _learn_and_predict(rows: DataFrame, words: PipelineModel, stages: list, model_path: str | None) -> DataFrame:
+    """Fit ``stages`` to the word counts of the earlier ``rows`` with a ``label``; apply them to the later rows.
+
+    The fitted pipeline, which starts from ``text``, is saved to ``model_path`` when given.
+    """
+    later = F.col("review_date") >= F.lit(TRAIN_BEFORE)
+    used = review_text(rows.where((later | F.col("label").isNotNull()) & (F.col("review_date") <= F.lit(TEST_UNTIL))))
+    counted = _stored(words.transform(used).drop("text", "tokens", "review_headline", "review_body"))
+    train, test = split_by_date(counted)
+    model = Pipeline(stages=stages).fit(train)
+    if model_path:
+        PipelineModel([*words.stages, *model.stages]).write().overwrite().save(model_path)
+    return model.transform(test)
 
 
 def split_by_date(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,26 +78,19 @@ def split_by_date(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def fit_star_model(train: DataFrame, reg: float = 0.1, iterations: int = 60) -> PipelineModel:
-    """Multinomial logistic regression on TF-IDF of headline and body; label is stars minus one."""
-    lr = LogisticRegression(featuresCol="text_features", labelCol="label", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=iterations)
-    return Pipeline(stages=[*_text_stages(), lr]).fit(
-        review_text(train).withColumn("label", (F.col("star_rating") - 1).cast("double")))
-
-
 def star_rating_from_text(fact: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predicted stars (1-5) of reviews written 2016-2024, from a model trained on earlier reviews.
 
-    Only headline and body are features. The fitted pipeline is saved to
+    The model is a multinomial logistic regression on TF-IDF of headline and
+    body, its label stars minus one. The fitted pipeline is saved to
     ``model_path`` when given.
     """
-    rows = fact.where(rated()).select("review_id", "review_headline", "review_body", "review_date", "star_rating")
-    train, test = split_by_date(rows)
-    model = fit_star_model(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(review_text(test))
+    rows = (fact.where(rated()).select("review_id", "review_headline", "review_body", "review_date", "star_rating")
+            .withColumn("label", (F.col("star_rating") - 1).cast("double")))
+    stages = [IDF(inputCol="tf", outputCol="text_features", minDocFreq=2),
+              LogisticRegression(featuresCol="text_features", labelCol="label", family="multinomial",
+                                 regParam=0.1, elasticNetParam=0.0, maxIter=60)]
+    scored = _learn_and_predict(rows, _word_counts(), stages, model_path)
     return scored.select("review_id", (F.col("prediction") + 1).cast("smallint").alias("predicted_star"))
 
 
@@ -97,15 +114,11 @@ def helpfulness_from_text(fact: DataFrame, model_path: str | None = None) -> Dat
                     "helpful_votes", "total_votes")
             .withColumn("label", helpful_label())
             .withColumn("stars", F.col("star_rating").cast("double")))
-    train, test = split_by_date(rows)
-    stages = [*_text_stages(num_features=1 << 16),
+    stages = [IDF(inputCol="tf", outputCol="text_features", minDocFreq=2),
               OneHotEncoder(inputCols=["stars"], outputCols=["stars_vec"], handleInvalid="keep"),
               VectorAssembler(inputCols=["text_features", "stars_vec"], outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50)]
-    model = Pipeline(stages=stages).fit(review_text(train.where("label IS NOT NULL")))
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(review_text(test))
+    scored = _learn_and_predict(rows, _word_counts(1 << 16), stages, model_path)
     return scored.select(
         "review_id", "star_rating",
         vector_to_array("probability")[1].alias("helpful_probability"),

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -48,3 +49,22 @@ def test_topics_cover_every_review_once(spark, small):
     assert topics.agg(F.sum("reviews")).first()[0] == fact.count()
     shares = topics.groupBy("product_category_code").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
+
+
+@pytest.mark.parametrize("learn", [helpfulness_from_text, star_rating_from_text])
+def test_texts_are_read_once_however_often_a_model_passes_over_them(spark, learn):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(n):
+        read.add(1)
+        return f"invented {'abcdefg'[n % 7] * 4} {'hijkl'[n % 5] * 4}"
+
+    n = F.col("id")
+    fact = spark.range(0, 60, numPartitions=3).select(
+        n.cast("string").alias("review_id"), F.lit("Toys").alias("product_category_code"),
+        F.lit("made up").alias("review_headline"), body(n).alias("review_body"),
+        F.make_date(2014 + n % 4, F.lit(5), F.lit(1)).alias("review_date"), (n % 5 + 1).cast("smallint").alias("star_rating"),
+        (n % 3).cast("int").alias("helpful_votes"), F.lit(2).alias("total_votes"))
+    assert learn(fact).count() > 0
+    assert read.value == 60
