@@ -137,17 +137,17 @@ def review_topic_clusters(fact: DataFrame, topics: int = 8, top_words: int = 8,
     Returns ``product_category_code, topic, reviews, share, top_words``.
     """
     rows = review_text(fact.select("review_id", "product_category_code", "review_headline", "review_body"))
-    pipeline = Pipeline(stages=[
+    words = PipelineModel([
         RegexTokenizer(inputCol="text", outputCol="raw_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         StopWordsRemover(inputCol="raw_tokens", outputCol="tokens"),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 17),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 17)])
+    counted = _stored(words.transform(rows).select("product_category_code", "tokens", "tf"))
+    model = Pipeline(stages=[
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30),
-    ])
-    model = pipeline.fit(rows)
-    assigned = model.transform(rows).select("review_id", "product_category_code", "topic", "tokens")
-    assigned = assigned.checkpoint()
+    ]).fit(counted)
+    assigned = model.transform(counted).select("product_category_code", "topic", "tokens")
     sizes = assigned.groupBy("product_category_code", "topic").agg(F.count("*").alias("reviews"))
     per_category = Window.partitionBy("product_category_code")
     sizes = sizes.withColumn("share", F.col("reviews") / F.sum("reviews").over(per_category))

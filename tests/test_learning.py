@@ -51,7 +51,7 @@ def test_topics_cover_every_review_once(spark, small):
     assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
 
 
-@pytest.mark.parametrize("learn", [helpfulness_from_text, star_rating_from_text])
+@pytest.mark.parametrize("learn", [helpfulness_from_text, star_rating_from_text, review_topic_clusters])
 def test_texts_are_read_once_however_often_a_model_passes_over_them(spark, learn):
     read = spark.sparkContext.accumulator(0)
 
