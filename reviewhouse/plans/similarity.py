@@ -19,9 +19,9 @@ from reviewhouse.functions.minhash import band_keys
 def shingle_hashes(fact: DataFrame, min_words: int = 10, width: int = 3) -> DataFrame:
     """``review_id, shingles``: distinct hashed ``width``-word shingles of bodies with ``min_words`` words."""
     words = fact.select("review_id", letter_words("review_body").alias("w")).where(F.size("w") >= min_words)
-    starts = F.sequence(F.lit(1), F.size("w") - (width - 1))
-    shingles = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, width), " ")))
-    return words.select("review_id", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
+    starts = F.sequence(F.lit(0), F.size("w") - width)
+    shingles = F.transform(starts, lambda i: F.xxhash64(F.concat_ws(" ", *[F.get("w", i + k) for k in range(width)])))
+    return words.select("review_id", F.sort_array(F.array_distinct(shingles)).alias("shingles"))
 
 
 def near_duplicate_reviews(fact: DataFrame, threshold: float = 0.7, bands: int = 20, rows: int = 5) -> DataFrame:
@@ -42,11 +42,11 @@ def near_duplicate_reviews(fact: DataFrame, threshold: float = 0.7, bands: int =
     sets = (reviews.groupBy("set_id", "set_check").agg(F.any_value("shingles").alias("shingles"))
             .checkpoint())
 
-    keyed = sets.select("set_id", "set_check",
-                        F.posexplode(band_keys(F.col("shingles"), bands, rows)).alias("band", "key"))
-    a = keyed.select(F.struct("set_id", "set_check").alias("sa_id"), "band", "key")
-    b = keyed.select(F.struct("set_id", "set_check").alias("sb_id"), "band", "key")
-    candidates = (a.join(b, ["band", "key"]).where(F.col("sa_id") < F.col("sb_id"))
+    # Each band has keys of its own.
+    keyed = sets.select("set_id", "set_check", F.explode(band_keys(F.col("shingles"), bands, rows)).alias("key"))
+    a = keyed.select(F.struct("set_id", "set_check").alias("sa_id"), "key")
+    b = keyed.select(F.struct("set_id", "set_check").alias("sb_id"), "key")
+    candidates = (a.join(b, "key").where(F.col("sa_id") < F.col("sb_id"))
                   .select("sa_id", "sb_id").distinct())
     shingles_a = sets.select(F.struct("set_id", "set_check").alias("sa_id"), F.col("shingles").alias("sa"))
     shingles_b = sets.select(F.struct("set_id", "set_check").alias("sb_id"), F.col("shingles").alias("sb"))

@@ -3,9 +3,12 @@
 import itertools
 from collections import Counter, defaultdict
 
+import numpy as np
 import regex
+from pyspark.sql import functions as F
 
 from reviewhouse import jobs
+from reviewhouse.functions.minhash import band_keys, band_keys_of
 from reviewhouse.operators.staging import current_fact
 from reviewhouse.sources.landing import LandingArea, read_reviews
 
@@ -132,3 +135,12 @@ def test_components_of_a_long_chain(spark):
     assert all(out[c].component_id == 1 and out[c].component_customers == 60 and out[c].component_products == 59
                for c in range(1, 61))
     assert out[100].component_id == 100 and out[100].component_customers == 1
+
+
+def test_band_keys_of_many_sets_at_once_are_those_of_each_alone(spark):
+    draw = np.random.default_rng(3)
+    sets = [draw.integers(-2**63, 2**63 - 1, size).tolist() for size in draw.integers(1, 30, 600)]
+    rows = spark.createDataFrame(list(enumerate(sets)), "n int, hashes array<bigint>").coalesce(1)
+    found = {r.n: r.k for r in rows.select("n", band_keys(F.col("hashes"), 4, 2, 17).alias("k")).collect()}
+    for n, hashes in enumerate(sets):
+        assert found[n] == band_keys_of(np.array(hashes), np.array([0]), 4, 2, 17)[0].tolist()
