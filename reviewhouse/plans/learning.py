@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.columns import rated
-from reviewhouse.session import scratch_folder
+from reviewhouse.session import checkpoint_root, scratch_folder
 
 # Reviews written before this day train the models; later ones test them.
 TRAIN_BEFORE = dt.date(2016, 1, 1)
@@ -136,22 +136,24 @@ def review_topic_clusters(fact: DataFrame, topics: int = 8, top_words: int = 8,
     most frequent words within the category.
     Returns ``product_category_code, topic, reviews, share, top_words``.
     """
+    checkpoint_root(fact.sparkSession)
     rows = review_text(fact.select("review_id", "product_category_code", "review_headline", "review_body"))
     words = PipelineModel([
         RegexTokenizer(inputCol="text", outputCol="raw_tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         StopWordsRemover(inputCol="raw_tokens", outputCol="tokens"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 17)])
-    counted = _stored(words.transform(rows).select("product_category_code", "tokens", "tf"))
+    # K-means starts from sampled rows: a checkpoint keeps their order, so that topics don't depend on how they are stored.
+    counted = words.transform(rows).select("product_category_code", F.array_join("tokens", " ").alias("words"), "tf").checkpoint()
     model = Pipeline(stages=[
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30),
     ]).fit(counted)
-    assigned = model.transform(counted).select("product_category_code", "topic", "tokens")
+    assigned = model.transform(counted).select("product_category_code", "topic", "words")
     sizes = assigned.groupBy("product_category_code", "topic").agg(F.count("*").alias("reviews"))
     per_category = Window.partitionBy("product_category_code")
     sizes = sizes.withColumn("share", F.col("reviews") / F.sum("reviews").over(per_category))
-    words = (assigned.select("product_category_code", "topic", F.explode("tokens").alias("word"))
+    words = (assigned.select("product_category_code", "topic", F.explode(F.split("words", " ")).alias("word")).where("word <> ''")
              .groupBy("product_category_code", "topic", "word").agg(F.count("*").alias("n")))
     rank = Window.partitionBy("product_category_code", "topic").orderBy(F.col("n").desc(), F.col("word").asc())
     top = (words.withColumn("r", F.row_number().over(rank)).where(F.col("r") <= top_words)
