@@ -34,6 +34,7 @@ from reviewhouse.operators import quality as Q
 from reviewhouse.operators import staging as S
 from reviewhouse.operators.generated import calendar_dimension, rating_dimension
 from reviewhouse.operators.mart import product_rating_day
+from reviewhouse.operators.sizing import broadcast_if_small
 from reviewhouse.plans.batches import current_products
 from reviewhouse.plans.warehouse import batch_number, declared_checks, run_together, stage_batch
 from reviewhouse.session import scratch_folder
@@ -180,7 +181,8 @@ class WarehouseTables:
 
     def leave_out(self, gone: DataFrame, rest: DataFrame) -> None:
         """Take the landed rows ``gone`` back out of tables that were filled from them and ``rest``."""
-        ids = gone.select("review_id").where("review_id IS NOT NULL").distinct()
+        # The keys of one batch are sent to the fact and the landed rows, which then need no shuffle.
+        ids = broadcast_if_small(self._written(gone.select("review_id").where("review_id IS NOT NULL").distinct()))
         others = rest.join(ids, "review_id", "left_semi").withColumn("batch_id", batch_number())
         # All versions of these reviews, so that the days to refresh don't depend on what the fact holds by now.
         versions = S.fact_rows(gone, keep_batch=False).unionByName(S.fact_rows(others, keep_batch=False))
@@ -188,7 +190,7 @@ class WarehouseTables:
                            versions.select(_year("review_date").alias("review_year")))
         groups = versions.where("review_date IS NOT NULL").select(
             F.col("review_date").alias("cdate"), "product_id", "marketplace").distinct()
-        self._refresh_mart(groups)
+        self._refresh_mart(broadcast_if_small(self._written(groups)))
 
         customers = S.distinct_customers(gone).join(S.distinct_customers(rest), "customer_id", "left_anti")
         products = gone.select("product_id").where("product_id IS NOT NULL").distinct()
@@ -239,7 +241,7 @@ class WarehouseTables:
                 self.replace(table, _by_year(self._written(self.table(table)), "cdate", "year"))
 
     def _written(self, rows: DataFrame) -> DataFrame:
-        """A copy of ``rows`` outside the tables, since a table can't be read while it is overwritten."""
+        """A copy of ``rows`` outside the tables, which can't be read while they are overwritten."""
         folder = scratch_folder(self.spark, "corrected")
         rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
