@@ -46,6 +46,8 @@ LEADERS = 16
 MEETING = 16_384
 #: Shingles whose signatures one task compares, about 60 MB.
 SHARE_SHINGLES = 12_000_000
+#: Text hashed at once: while words are hashed, each byte takes about a hundred.
+HASHED_BYTES = 256 << 10
 #: The columns that hold a set's sketch.
 SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _SEED = np.uint64(0xA0761D6478BD642F)
@@ -74,6 +76,11 @@ def shingle_sets(content: np.ndarray, bounds: np.ndarray, words: int) -> list[np
     return sets
 
 
+def text_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """The shingle set of each text, hashed a few texts at a time."""
+    return [s for _, _, content, bounds in text_chunks(texts, HASHED_BYTES) for s in shingle_sets(content, bounds, words)]
+
+
 def set_digest(shingles: np.ndarray) -> np.int64:
     """One 64-bit identity for a set; sets with equal digests are taken as the same set."""
     return mix(mix(shingles ^ _SEED).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]
@@ -110,8 +117,8 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, similarity: float) -> np.
 def _profiles(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, content, bounds in text_chunks(batch.column("text")):
-                sets = shingle_sets(content, bounds, words)
+            for first, end, _, _ in text_chunks(batch.column("text")):
+                sets = text_sets(batch.column("text").slice(first, end - first), words)
                 sketches = np.array([sketch(s) for s in sets]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
@@ -157,8 +164,9 @@ def _signature_rows(words: int, similarity: float, shares: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = size_bands(similarity, 1 << 40)
         for batch in batches:
-            for _, _, content, bounds in text_chunks(batch.column("text")):
-                sets = {set_digest(s): s for s in shingle_sets(content, bounds, words) if len(s)}
+            for first, end, _, _ in text_chunks(batch.column("text")):
+                texts = batch.column("text").slice(first, end - first)
+                sets = {set_digest(s): s for s in text_sets(texts, words) if len(s)}
                 if not sets:
                     continue
                 signed = [signatures(s, ends, similarity) for s in sets.values()]
@@ -286,8 +294,8 @@ def linked_groups(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 def _sets(words: int):
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, content, bounds in text_chunks(batch.column("text")):
-                found = shingle_sets(content, bounds, words)
+            for first, end, _, _ in text_chunks(batch.column("text")):
+                found = text_sets(batch.column("text").slice(first, end - first), words)
                 rows = [batch.column(c).slice(first, end - first) for c in ("cluster", "pieces", "digest")]
                 yield pa.RecordBatch.from_arrays(
                     [*rows, pa.array([set_digest(s) if len(s) else None for s in found], pa.int64()),

@@ -1,6 +1,8 @@
 import itertools
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from reviewhouse.llm import shingle_join
@@ -48,6 +50,18 @@ def test_large_families_keep_every_link(spark, monkeypatch, block):
     assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == expected
 
 
+def test_hashing_takes_little_memory():
+    # Invented texts of 2 MB in all, which a task reads at once.
+    texts = [" ".join(f"w{i}x{k}" for k in range(300)) for i in range(900)]
+    batch = pa.record_batch({"doc_id": list(range(900)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in shingle_join._profiles(5)([batch])) == 900
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_documents_and_no_links(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(none).collect() == []
