@@ -33,5 +33,22 @@ def duckdb_rows(folder, sql, columns):
     return sorted_rows(con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall())
 
 
+def shuffled_rows(df):
+    """How many rows the exchanges of a query write, with adaptive execution off."""
+    def written(node):
+        metric = node.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if node.nodeName() == "Exchange" and metric.isDefined() else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled")
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        run = df.select("*")
+        run._jdf.collectToPython()
+        return written(run._jdf.queryExecution().executedPlan())
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def spark_rows(df):
     return sorted_rows(df.collect())

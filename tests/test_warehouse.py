@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.mart import product_rating_day
+from reviewhouse.operators.quality import orphan_count, run_checks
 from reviewhouse.operators.staging import current_fact
 from reviewhouse.plans.catalog import create_warehouse
 from reviewhouse.plans.warehouse import DIMENSIONS, Warehouse, declared_checks, load_monthly_feed, load_review_batches
@@ -14,7 +15,7 @@ from reviewhouse.sources import storage
 from reviewhouse.sources.landing import LandingArea, read_countries, read_reviews, read_table
 from reviewhouse.sources.schemas import COUNTRY_SCHEMA, REVIEW_SCHEMA
 from reviewhouse.streaming.warehouse_stream import load_micro_batch
-from tests.helpers import spark_rows
+from tests.helpers import shuffled_rows, spark_rows
 
 D = dt.date
 TS = dt.datetime(2016, 1, 4, 1, 0, 0)
@@ -130,6 +131,33 @@ def test_a_load_writes_only_new_and_changed_dimension_rows(spark, golden):
     assert set(written(3).values()) == {0}
 
 
+def test_a_load_shuffles_only_dimension_rows_of_its_own_keys(spark):
+    # Invented reviews of a thousand products, of which the second load brings two.
+    first = [review(1, f"r{i}", "US", i, f"p{i}", "Case", "Luggage", 5, 1, "N", "Y", D(2015, 1, 1)) for i in range(1000)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.load_batch(1, spark.createDataFrame(first, REVIEW_SCHEMA))
+    wh.load_batch(2, spark.createDataFrame([review(2, f"s{i}", "US", i, f"p{i}", "Bag", "Luggage", 5, 1, "N", "Y",
+                                                   D(2015, 1, 2)) for i in range(2)], REVIEW_SCHEMA))
+    known = wh._snapshot("dim_product", wh.staged("product").select("product_id"))
+    assert [(r.product_id, r.product_title) for r in known.orderBy("product_id").collect()] == [("p0", "Bag"), ("p1", "Bag")]
+    assert shuffled_rows(known) <= 4
+
+
+def test_orphans_are_counted_per_key_before_the_shuffle(spark):
+    # Invented rows: four customers, one of them without a row in the dimension, and rows without a customer.
+    fact = spark.range(10_000, numPartitions=2).selectExpr("nullif(id % 5, 4) AS customer_id")
+    checks = [{"check_id": 1, "check_type": 2, "check_name": "orphans", "table_name": "fact", "column_name": "customer_id",
+               "ref_table": "dim", "ref_column": "customer_id"}]
+    found = run_checks(checks, {"fact": fact, "dim": spark.createDataFrame([(0,), (1,), (2,)], "customer_id long")})
+    assert [r.row_number for r in found.collect()] == [4000]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = orphan_count(fact, spark.createDataFrame([(0,), (1,), (2,)], "customer_id long"), "customer_id", "customer_id")
+        assert shuffled_rows(counted) < 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_readers_compare_only_reviews_that_were_known_before(spark, golden):
     reviews, countries, checks = golden
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
